@@ -11,28 +11,33 @@ from pyspark.sql import functions as F
 def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with nulls comparing equal; keys appear once in the result.
 
-    The right side's keys are renamed first, so joining a frame with its own
-    aggregate is never ambiguous. For a full outer join the keys are coalesced.
+    Both sides are aliased and the right side's keys renamed, so joining a
+    frame with its own aggregate is never ambiguous. For a full outer join the
+    keys are coalesced.
     """
     keys = list(keys)
     renamed = right
     for i, k in enumerate(keys):
         renamed = renamed.withColumnRenamed(k, f"__rk{i}")
-    cond = [left[k].eqNullSafe(renamed[f"__rk{i}"]) for i, k in enumerate(keys)]
+    lft, rgt = left.alias("__l"), renamed.alias("__r")
+    cond = [F.col(f"__l.`{k}`").eqNullSafe(F.col(f"__r.__rk{i}")) for i, k in enumerate(keys)]
     if not cond:
-        joined = left.crossJoin(renamed) if how in ("inner", "cross") else left.join(renamed, F.lit(True), how)
+        joined = lft.crossJoin(rgt) if how in ("inner", "cross") else lft.join(rgt, F.lit(True), how)
     else:
-        joined = left.join(renamed, cond, how)
+        c = cond[0]
+        for extra in cond[1:]:
+            c = c & extra
+        joined = lft.join(rgt, c, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined
     if how in ("full", "full_outer", "outer", "fullouter"):
-        key_cols = [F.coalesce(left[k], renamed[f"__rk{i}"]).alias(k) for i, k in enumerate(keys)]
+        key_cols = [F.coalesce(F.col(f"__l.`{k}`"), F.col(f"__r.__rk{i}")).alias(k) for i, k in enumerate(keys)]
     elif how in ("right", "right_outer"):
-        key_cols = [renamed[f"__rk{i}"].alias(k) for i, k in enumerate(keys)]
+        key_cols = [F.col(f"__r.__rk{i}").alias(k) for i, k in enumerate(keys)]
     else:
-        key_cols = [left[k] for k in keys]
-    rest_left = [left[c] for c in left.columns if c not in keys]
-    rest_right = [renamed[c] for c in renamed.columns if not c.startswith("__rk")]
+        key_cols = [F.col(f"__l.`{k}`").alias(k) for k in keys]
+    rest_left = [F.col(f"__l.`{c}`").alias(c) for c in left.columns if c not in keys]
+    rest_right = [F.col(f"__r.`{c}`").alias(c) for c in renamed.columns if not c.startswith("__rk")]
     return joined.select(*key_cols, *rest_left, *rest_right)
 
 

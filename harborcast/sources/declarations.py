@@ -28,8 +28,8 @@ NUMBER_COLUMNS = {
     "pnk": "net_kg",
     "vafodo": "fob_usd",
     "flete": "freight_usd",
-    "vacid": "cif_usd",
     "seguros": "insurance_usd",
+    "vacid": "cif_usd",
 }
 TRUSTED_COLUMNS = [
     "archive", "member", "line_no", "month", "office", "origin", "shipped_from",
@@ -82,6 +82,18 @@ def drop_redeliveries(raw: DataFrame) -> DataFrame:
     return tagged.join(F.broadcast(dropped), ["archive", "month_no"], "left_anti").drop("month_no")
 
 
+def comma_dialect() -> Column:
+    """True for rows of packages delivered in a decimal-comma year."""
+    return F.coalesce(C.delivery_year("archive") >= COMMA_DECIMAL_FROM_YEAR, F.lit(False))
+
+
+def _complete(raw: DataFrame) -> DataFrame:
+    for name in list(CODE_COLUMNS) + list(NUMBER_COLUMNS) + ["regimen", "fech"]:
+        if name not in raw.columns:
+            raw = raw.withColumn(name, F.lit(None).cast("string"))
+    return raw
+
+
 def harmonize_declarations(raw: DataFrame) -> DataFrame:
     """Trusted declarations: typed codes, numbers and reference month; re-deliveries dropped.
 
@@ -89,11 +101,18 @@ def harmonize_declarations(raw: DataFrame) -> DataFrame:
     decimal point up to 2020, a decimal comma (dots are thousands marks) after.
     Repeated rows are kept; audits count them.
     """
-    comma = F.coalesce(C.delivery_year("archive") >= COMMA_DECIMAL_FROM_YEAR, F.lit(False))
-    for name in list(CODE_COLUMNS) + list(NUMBER_COLUMNS) + ["regimen", "fech"]:
-        if name not in raw.columns:
-            raw = raw.withColumn(name, F.lit(None).cast("string"))
-    return drop_redeliveries(raw).select(*trusted_projection(comma))
+    return drop_redeliveries(_complete(raw)).select(*trusted_projection(comma_dialect()))
+
+
+def harmonize_with_source(raw: DataFrame) -> DataFrame:
+    """Trusted declarations plus the delivered number text and the row's dialect flag.
+
+    Audits of parse failures need the text each typed value came from.
+    """
+    kept = drop_redeliveries(_complete(raw))
+    comma = comma_dialect()
+    return kept.select(*trusted_projection(comma), *[F.col(c).alias(f"src_{c}") for c in NUMBER_COLUMNS],
+                       comma.alias("decimal_comma"))
 
 
 def office_key(c: str | Column = "office") -> Column:
