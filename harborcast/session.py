@@ -63,3 +63,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage (a reliable checkpoint in the shared folder).
+
+    Used where one small intermediate result, such as a backtest's detail,
+    feeds several reports: later stages read the stored rows instead of
+    recomputing the plan, and a lost executor does not replay the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
