@@ -46,8 +46,8 @@ CROSS_SETS = {
 }
 
 
-def _feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    panel = customs.monthly_series(spark, folder).select("office", "month", "cif_usd")
+def _feature_matrix(spark: SparkSession, folder: str, panel: DataFrame | None = None) -> DataFrame:
+    panel = (panel if panel is not None else customs.monthly_series(spark, folder)).select("office", "month", "cif_usd")
     rate = integration.exchange_rate_monthly(spark, folder)
     oni = integration.climate(spark, folder).select("month", F.col("oni_anomaly").alias("oni"))
     return features.feature_matrix(panel, "cif_usd", OFFICE,
@@ -58,8 +58,8 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return _feature_matrix(spark, folder)
 
 
-def stored_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(_feature_matrix(spark, folder))
+def stored_feature_matrix(spark: SparkSession, folder: str, panel: DataFrame | None = None) -> DataFrame:
+    return materialize(_feature_matrix(spark, folder, panel))
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +96,8 @@ def ridge_backtest(spark: SparkSession, folder: str) -> DataFrame:
 class Evaluation:
     """Backtest detail, metrics and leaderboard of one folder, each computed once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.matrix = stored_feature_matrix(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, panel: DataFrame | None = None):
+        self.matrix = stored_feature_matrix(spark, folder, panel)
         self.detail = materialize(_baselines(self.matrix).unionByName(_ridges(self.matrix)))
 
     def metrics(self) -> DataFrame:
