@@ -81,15 +81,14 @@ def lenient_number(c: str | Column) -> Column:
 def month_from_yymm(c: str | Column) -> Column:
     """A YYMM reference month ('1201' is 2012-01) to the first day of that month.
 
-    The text is trimmed, unquoted and zero-filled to 4; the first two digits are
-    the year in 2000-2099 and the rest the month. Anything else gives null.
+    The text is trimmed, unquoted and zero-filled to 4; it must then be four
+    digits: the first two are the year in 2000-2099, the last two the month.
+    Anything else gives null.
     """
     t = zero_fill(clean_text(c), 4)
-    yy = F.substring(t, 1, 2)
-    mm = F.substring(t, 3, 64)
-    ok = yy.rlike("^[0-9]{2}$") & mm.rlike("^[0-9]+$")
-    year = (F.lit(2000) + yy.try_cast("int"))
-    month = mm.try_cast("int")
+    ok = t.rlike("^[0-9]{4}$")
+    year = F.lit(2000) + F.substring(t, 1, 2).try_cast("int")
+    month = F.substring(t, 3, 2).try_cast("int")
     return F.when(ok & month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 

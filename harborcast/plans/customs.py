@@ -73,3 +73,78 @@ def price_mix_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 def share_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return comp.share_ranking(office_records(spark, folder), "origin", "cif_usd", top=15)
+
+
+# Reference SQL (DuckDB) for the customs queries, over views named like the stored tables.
+_TRUSTED = f"trusted AS ({decl.TRUSTED_DECLARATIONS_SQL})"
+_OFFICE_ROWS = (f"{_TRUSTED}, office_rows AS (SELECT * FROM trusted WHERE office IS NOT NULL AND "
+                f"({decl.OFFICE_KEY_SQL}) = '{MAIN_OFFICE}')")
+
+HARMONIZE_DECLARATIONS_SQL = decl.TRUSTED_DECLARATIONS_SQL
+
+FILTER_BY_CODE_SQL = f"WITH {_OFFICE_ROWS} SELECT * FROM office_rows"
+
+MONTHLY_SERIES_SQL = f"""
+WITH {_TRUSTED}
+SELECT {decl.OFFICE_KEY_SQL} AS office, month,
+  coalesce(sum(cif_usd), 0) AS cif_usd, coalesce(sum(fob_usd), 0) AS fob_usd,
+  coalesce(sum(net_kg), 0) AS net_kg, coalesce(sum(gross_kg), 0) AS gross_kg, count(*) AS n_records,
+  CASE WHEN coalesce(sum(net_kg), 0) > 0 THEN coalesce(sum(cif_usd), 0) / sum(net_kg) END AS unit_value
+FROM trusted WHERE month IS NOT NULL GROUP BY 1, 2
+"""
+
+RECORD_UNIT_VALUE_SQL = f"""
+WITH {_TRUSTED}
+SELECT archive, member, line_no, {decl.OFFICE_KEY_SQL} AS office, month, cif_usd / net_kg AS unit_value
+FROM trusted WHERE cif_usd IS NOT NULL AND net_kg IS NOT NULL AND net_kg > 0
+"""
+
+CHANGE_CONTRIBUTION_SQL = f"""
+WITH {_OFFICE_ROWS},
+cur AS (SELECT max(month) AS m FROM office_rows WHERE month IS NOT NULL),
+prev AS (SELECT max(month) AS m FROM office_rows WHERE month < (SELECT m FROM cur)),
+per AS (
+  SELECT chapter,
+    coalesce(sum(CASE WHEN month = (SELECT m FROM prev) THEN cif_usd END), 0) AS value_previous,
+    coalesce(sum(CASE WHEN month = (SELECT m FROM cur) THEN cif_usd END), 0) AS value_current
+  FROM office_rows WHERE month IN ((SELECT m FROM prev), (SELECT m FROM cur)) GROUP BY chapter
+),
+tot AS (SELECT sum(value_previous) AS p, sum(value_current) - sum(value_previous) AS c FROM per),
+ranked AS (
+  SELECT *, value_current - value_previous AS change,
+    row_number() OVER (ORDER BY abs(value_current - value_previous) DESC, chapter ASC NULLS LAST) AS rank
+  FROM per
+)
+SELECT CAST(rank AS INTEGER) AS rank, chapter, value_previous, value_current, change,
+  100 * change / nullif((SELECT p FROM tot), 0) AS pct_of_previous_total,
+  100 * change / nullif((SELECT c FROM tot), 0) AS pct_of_total_change
+FROM ranked WHERE rank <= 10 AND (SELECT m FROM prev) IS NOT NULL
+"""
+
+SHARE_RANKING_SQL = f"""
+WITH {_OFFICE_ROWS},
+per AS (SELECT origin, coalesce(sum(cif_usd), 0) AS value FROM office_rows GROUP BY origin),
+ranked AS (
+  SELECT origin, value, 100 * value / nullif(sum(value) OVER (), 0) AS share_pct,
+    row_number() OVER (ORDER BY value DESC, origin ASC NULLS LAST) AS rank FROM per
+)
+SELECT origin, value, share_pct,
+  sum(share_pct) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_share_pct,
+  CAST(rank AS INTEGER) AS rank
+FROM ranked QUALIFY rank <= 15
+"""
+
+UNIT_VALUE_BY_CATEGORY_SQL = f"""
+WITH {_OFFICE_ROWS},
+per AS (SELECT chapter, coalesce(sum(cif_usd), 0) AS value, coalesce(sum(net_kg), 0) AS weight,
+          count(*) AS records FROM office_rows GROUP BY chapter),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY value DESC, chapter ASC NULLS LAST) AS rank,
+    100 * value / nullif(sum(value) OVER (), 0) AS value_share_pct,
+    100 * weight / nullif(sum(weight) OVER (), 0) AS weight_share_pct
+  FROM per
+)
+SELECT CAST(rank AS INTEGER) AS rank, chapter, value, weight, records,
+  CASE WHEN weight > 0 THEN value / weight END AS unit_value, value_share_pct, weight_share_pct
+FROM ranked WHERE rank <= 20
+"""

@@ -72,7 +72,8 @@ def availability_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def exogenous_lags(spark: SparkSession, folder: str) -> DataFrame:
     panel = customs.office_panel(spark, folder).select("office", "month", "cif_usd")
-    return integ.exogenous_lags(panel, exchange_rate_monthly(spark, folder), "exchange_rate", keys=["office"])
+    return integ.exogenous_lags(panel, exchange_rate_monthly(spark, folder), "exchange_rate", keys=["office"]).select(
+        "office", "month", "cif_usd", "exchange_rate_lag_1", "exchange_rate_lag_2", "exchange_rate_lag_3")
 
 
 def rebase_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +93,53 @@ def concentration_index(spark: SparkSession, folder: str) -> DataFrame:
                                            "cif_usd")
     port_hhi = comp.concentration_index(port.zone_movements(spark, folder), ["operator"], "value")
     return customs_hhi.unionByName(port_hhi)
+
+
+# Reference SQL (DuckDB) for the official-totals and context queries.
+RESAMPLE_MONTHLY_SQL = """
+WITH daily AS (
+  SELECT rate_date, arg_max_null(rate_cop_usd, published_at) AS rate FROM exchange_rates GROUP BY rate_date
+),
+m AS (
+  SELECT date_trunc('month', rate_date)::DATE AS month,
+    arg_max(rate, rate_date) FILTER (WHERE rate IS NOT NULL) AS end_of_month, avg(rate) AS mean
+  FROM daily GROUP BY 1
+)
+SELECT month, 'end_of_month' AS rule, end_of_month AS rate FROM m
+UNION ALL SELECT month, 'mean', mean FROM m
+"""
+
+OFFICIAL_TOTALS_MERGE_SQL = """
+WITH latest AS (
+  SELECT adua AS office, month, max(vintage) AS vintage FROM official_totals GROUP BY ALL
+),
+cur AS (SELECT o.* FROM official_totals o JOIN latest l ON o.adua = l.office AND o.month = l.month
+        AND o.vintage = l.vintage),
+rev AS (
+  SELECT c.adua AS office, c.month, bool_or(
+    (o.cif_usd IS DISTINCT FROM c.cif_usd) OR (o.fob_usd IS DISTINCT FROM c.fob_usd)
+    OR (o.net_kg IS DISTINCT FROM c.net_kg) OR (o.records IS DISTINCT FROM c.records)) AS revised
+  FROM cur c JOIN official_totals o ON o.adua = c.adua AND o.month = c.month AND o.vintage < c.vintage
+  GROUP BY ALL
+)
+SELECT c.adua AS office, c.month, c.vintage, c.cif_usd, c.fob_usd, c.net_kg, c.records,
+  coalesce(r.revised, false) AS revised
+FROM cur c LEFT JOIN rev r ON r.office = c.adua AND r.month = c.month
+"""
+
+REVISION_DIFF_SQL = """
+WITH b AS (SELECT min(vintage) AS first_v, max(vintage) AS last_v FROM official_totals),
+long AS (
+  SELECT adua AS office, month, vintage, 'cif_usd' AS variable, cif_usd AS v FROM official_totals
+  UNION ALL SELECT adua, month, vintage, 'fob_usd', fob_usd FROM official_totals
+  UNION ALL SELECT adua, month, vintage, 'net_kg', net_kg FROM official_totals
+  UNION ALL SELECT adua, month, vintage, 'records', CAST(records AS DOUBLE) FROM official_totals
+),
+old AS (SELECT office, month, variable, v AS old_value FROM long WHERE vintage = (SELECT first_v FROM b)),
+new AS (SELECT office, month, variable, v AS new_value FROM long WHERE vintage = (SELECT last_v FROM b))
+SELECT coalesce(old.office, new.office) AS office, coalesce(old.month, new.month) AS month,
+  coalesce(old.variable, new.variable) AS variable, old_value, new_value, new_value - old_value AS difference,
+  100 * (new_value - old_value) / nullif(old_value, 0) AS pct,
+  coalesce(abs(new_value - old_value) > 0, false) AS revised
+FROM old FULL JOIN new ON old.office = new.office AND old.month = new.month AND old.variable = new.variable
+"""

@@ -80,3 +80,54 @@ def activity_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def reporting_lifespan(spark: SparkSession, folder: str) -> DataFrame:
     return comp.reporting_lifespan(zone_movements(spark, folder), "operator", "value")
+
+
+# Reference SQL (DuckDB) for the port queries, over a view named ``port_traffic``.
+MOVEMENT_LOAD_SQL = """
+SELECT upper(trim(zona_portuaria)) AS zone, trim(sociedad_portuaria) AS operator, trim(tipo_carga) AS cargo_type,
+  CASE WHEN mes_vigencia BETWEEN 1 AND 12 AND anno_vigencia IS NOT NULL
+       THEN make_date(anno_vigencia, greatest(1, least(12, mes_vigencia)), 1) END AS month,
+  coalesce(CASE WHEN NOT isnan(TRY_CAST(trim(sum_importacion) AS DOUBLE))
+                THEN TRY_CAST(trim(sum_importacion) AS DOUBLE) END, 0) AS imports,
+  coalesce(CASE WHEN NOT isnan(TRY_CAST(trim(sum_exportacion) AS DOUBLE))
+                THEN TRY_CAST(trim(sum_exportacion) AS DOUBLE) END, 0) AS exports,
+  coalesce(CASE WHEN NOT isnan(TRY_CAST(trim(sum_transbordo) AS DOUBLE))
+                THEN TRY_CAST(trim(sum_transbordo) AS DOUBLE) END, 0) AS transshipment
+FROM port_traffic
+"""
+
+_MOVES = f"moves AS ({MOVEMENT_LOAD_SQL})"
+
+FLOW_TOTALS_SQL = f"""
+WITH {_MOVES}
+SELECT zone, month, sum(imports) AS imports, sum(exports) AS exports, sum(transshipment) AS transshipment,
+  sum(imports) + sum(exports) + sum(transshipment) AS total, sum(imports) + sum(exports) AS foreign_trade
+FROM moves GROUP BY zone, month
+"""
+
+ZONE_MOVEMENT_EXTRACT_SQL = f"""
+WITH {_MOVES}
+SELECT CAST(year(month) AS INTEGER) AS year, CAST(month(month) AS INTEGER) AS month_number, cargo_type, operator,
+  sum(imports) AS imports, sum(exports) AS exports, sum(transshipment) AS transshipment
+FROM moves WHERE zone = '{MAIN_ZONE}' GROUP BY ALL
+"""
+
+CATEGORY_FLOW_SHARE_SQL = f"""
+WITH {_MOVES},
+per AS (SELECT zone, month, cargo_type, sum(imports) AS imports, sum(exports) AS exports,
+          sum(transshipment) AS transshipment, sum(imports) + sum(exports) + sum(transshipment) AS total
+        FROM moves GROUP BY ALL)
+SELECT *, 100 * total / nullif(sum(total) OVER (PARTITION BY zone, month), 0) AS share_pct FROM per
+"""
+
+CONCENTRATION_BY_PERIOD_SQL = f"""
+WITH {_MOVES},
+per AS (SELECT month, operator, sum(imports + exports + transshipment) AS s
+        FROM moves WHERE zone = '{MAIN_ZONE}' GROUP BY ALL),
+h AS (SELECT month, count(*) AS n_operators,
+        CASE WHEN sum(s) > 0 THEN 10000 * sum(s * s) / (sum(s) * sum(s)) END AS hhi FROM per GROUP BY month)
+SELECT month, n_operators, hhi,
+  CASE WHEN hhi IS NULL THEN 'no_data' WHEN hhi < 1500 THEN 'low' WHEN hhi <= 2500 THEN 'moderate'
+       ELSE 'high' END AS class
+FROM h
+"""

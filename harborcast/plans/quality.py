@@ -134,3 +134,34 @@ def indicator_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     return qa.forecast_eligibility(indicator_series(spark, folder), read_table(spark, folder, "release_specs"))
+
+
+# Reference SQL (DuckDB) for the trusted-layer audits.
+COMPLETENESS_SQL = f"""
+WITH trusted AS ({decl.TRUSTED_DECLARATIONS_SQL}),
+d AS (SELECT * FROM trusted WHERE month IS NOT NULL)
+SELECT month, variable, rows, nulls, 100.0 * nulls / rows AS null_pct FROM (
+  SELECT month, count(*) AS rows,
+    count(*) - count(cif_usd) AS cif_usd, count(*) - count(fob_usd) AS fob_usd,
+    count(*) - count(net_kg) AS net_kg, count(*) - count(gross_kg) AS gross_kg,
+    count(*) - count(freight_usd) AS freight_usd, count(*) - count(insurance_usd) AS insurance_usd,
+    count(*) - count(origin) AS origin, count(*) - count(tariff_code) AS tariff_code
+  FROM d GROUP BY month
+) UNPIVOT (nulls FOR variable IN (cif_usd, fob_usd, net_kg, gross_kg, freight_usd, insurance_usd, origin,
+                                  tariff_code))
+"""
+
+UNKNOWN_CODES_SQL = f"""
+WITH trusted AS ({decl.TRUSTED_DECLARATIONS_SQL}),
+long AS (
+  SELECT 'origin' AS column_name, origin AS v FROM trusted
+  UNION ALL SELECT 'shipped_from', shipped_from FROM trusted
+  UNION ALL SELECT 'purchase_country', purchase_country FROM trusted
+  UNION ALL SELECT 'department', department FROM trusted
+)
+SELECT column_name, count(*) AS rows,
+  count(*) FILTER (WHERE v IS NULL OR trim(v) IN ('', '0', '00', '000', '999', 'ZZ', 'NA')) AS unknown,
+  round_even(100.0 * count(*) FILTER (WHERE v IS NULL OR trim(v) IN ('', '0', '00', '000', '999', 'ZZ', 'NA'))
+        / count(*), 4) AS unknown_pct
+FROM long GROUP BY column_name
+"""

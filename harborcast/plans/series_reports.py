@@ -143,3 +143,86 @@ def extreme_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     ext = extreme_months(spark, folder).filter(
         (F.col("office") == customs.MAIN_OFFICE) & (F.col("measure") == "cif_usd"))
     return summ.extreme_crosstab(customs.office_records(spark, folder), ext, "origin", "chapter", "cif_usd", top=10)
+
+
+# Reference SQL (DuckDB) for the series reports, over views named like the stored tables.
+_PANEL = f"panel AS ({customs.MONTHLY_SERIES_SQL})"
+
+LAG_FEATURES_SQL = f"""
+WITH {_PANEL}
+SELECT office, month, cif_usd,
+  lag(cif_usd, 1) OVER w AS lag_1, lag(cif_usd, 2) OVER w AS lag_2, lag(cif_usd, 3) OVER w AS lag_3,
+  lag(cif_usd, 6) OVER w AS lag_6, lag(cif_usd, 12) OVER w AS lag_12
+FROM panel WINDOW w AS (PARTITION BY office ORDER BY month)
+"""
+
+TRAILING_MEAN_SQL = f"""
+WITH {_PANEL}
+SELECT office, month, cif_usd,
+  CASE WHEN count(cif_usd) OVER w = 12 THEN avg(cif_usd) OVER w END AS mean_12
+FROM panel WINDOW w AS (PARTITION BY office ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
+SEASONAL_INDEX_SQL = f"""
+WITH {_PANEL},
+per AS (SELECT office, CAST(month(month) AS INTEGER) AS month_number, count(*) AS n, avg(cif_usd) AS mean,
+          sum(cif_usd) AS s FROM panel WHERE cif_usd IS NOT NULL GROUP BY ALL)
+SELECT office, month_number, n, mean,
+  round_even(100 * mean / nullif(sum(s) OVER (PARTITION BY office) / sum(n) OVER (PARTITION BY office), 0), 4)
+    AS index
+FROM per
+"""
+
+LARGEST_MOVES_SQL = f"""
+WITH {_PANEL},
+moves AS (
+  SELECT office, month, cif_usd,
+    100 * (cif_usd - lag(cif_usd) OVER (PARTITION BY office ORDER BY month))
+      / nullif(lag(cif_usd) OVER (PARTITION BY office ORDER BY month), 0) AS change_pct
+  FROM panel
+)
+SELECT office, CAST(row_number() OVER (PARTITION BY office ORDER BY abs(change_pct) DESC, month) AS INTEGER) AS rank,
+  month, cif_usd, change_pct
+FROM moves WHERE change_pct IS NOT NULL QUALIFY rank <= 8
+"""
+
+ROBUST_ZSCORE_SQL = f"""
+WITH {_PANEL},
+med AS (SELECT office, quantile_cont(cif_usd, 0.5) AS m FROM panel GROUP BY office),
+mad AS (SELECT p.office, quantile_cont(abs(p.cif_usd - med.m), 0.5) AS mad
+        FROM panel p JOIN med USING (office) GROUP BY p.office)
+SELECT p.office, p.month, p.cif_usd,
+  CASE WHEN p.cif_usd IS NULL THEN NULL WHEN mad.mad IS NULL OR mad.mad = 0 THEN 0.0
+       ELSE 0.6745 * (p.cif_usd - med.m) / mad.mad END AS z
+FROM panel p JOIN med USING (office) JOIN mad USING (office)
+"""
+
+DISTRIBUTION_PROFILE_SQL = f"""
+WITH trusted AS ({customs.decl.TRUSTED_DECLARATIONS_SQL}),
+v AS (SELECT {customs.decl.OFFICE_KEY_SQL} AS office, cif_usd FROM trusted WHERE cif_usd IS NOT NULL)
+SELECT office, count(*) AS n, avg(cif_usd) AS mean, stddev_samp(cif_usd) AS sd,
+  CASE WHEN count(*) >= 3 AND var_pop(cif_usd) > 0 THEN skewness(cif_usd) END AS skewness,
+  CASE WHEN count(*) >= 4 AND var_pop(cif_usd) > 0 THEN kurtosis(cif_usd) END AS kurtosis,
+  min(cif_usd) AS min_value, max(cif_usd) AS max_value,
+  quantile_cont(cif_usd, 0.01) AS p01, quantile_cont(cif_usd, 0.05) AS p05, quantile_cont(cif_usd, 0.25) AS p25,
+  quantile_cont(cif_usd, 0.50) AS p50, quantile_cont(cif_usd, 0.75) AS p75, quantile_cont(cif_usd, 0.95) AS p95,
+  quantile_cont(cif_usd, 0.99) AS p99
+FROM v GROUP BY office
+"""
+
+SERIES_SUMMARY_SQL = f"""
+WITH {_PANEL},
+long AS (
+  SELECT office, month, 'cif_usd' AS measure, cif_usd AS value FROM panel
+  UNION ALL SELECT office, month, 'net_kg', net_kg FROM panel
+  UNION ALL SELECT office, month, 'n_records', CAST(n_records AS DOUBLE) FROM panel
+  UNION ALL SELECT office, month, 'unit_value', unit_value FROM panel
+)
+SELECT office, measure, count(*) AS n, min(month) AS first_month, max(month) AS last_month, avg(value) AS mean,
+  quantile_cont(value, 0.5) AS median, stddev_samp(value) AS sd,
+  stddev_samp(value) / nullif(avg(value), 0) AS cv, min(value) AS min_value, max(value) AS max_value,
+  CASE WHEN count(*) >= 3 AND var_pop(value) > 0 THEN skewness(value) END AS skewness,
+  CASE WHEN count(*) >= 4 AND var_pop(value) > 0 THEN kurtosis(value) END AS kurtosis,
+  arg_min(month, struct_pack(v := -value, m := month)) AS peak_month
+FROM long WHERE value IS NOT NULL GROUP BY office, measure
+"""

@@ -135,3 +135,91 @@ def write_trusted_declarations(trusted: DataFrame, path: str) -> str:
     from harborcast.sources.sinks import publish_table
 
     return publish_table(trusted.withColumn("year", F.year("month")), path, partition_by=["year"])
+
+
+# The trusted declarations restated in SQL (DuckDB dialect) over a view named
+# ``declarations``: the same cleaning rules, used to check the Spark job.
+TRUSTED_DECLARATIONS_SQL = r"""
+WITH raw AS (
+  SELECT *,
+    coalesce(TRY_CAST(regexp_extract(archive, '(?i)impo_([0-9]{4})', 1) AS INTEGER) >= 2021, false) AS comma,
+    CASE
+      WHEN contains(lower(strip_accents(member)), 'enero') THEN 1
+      WHEN contains(lower(strip_accents(member)), 'febrero') THEN 2
+      WHEN contains(lower(strip_accents(member)), 'marzo') THEN 3
+      WHEN contains(lower(strip_accents(member)), 'abril') THEN 4
+      WHEN contains(lower(strip_accents(member)), 'mayo') THEN 5
+      WHEN contains(lower(strip_accents(member)), 'junio') THEN 6
+      WHEN contains(lower(strip_accents(member)), 'julio') THEN 7
+      WHEN contains(lower(strip_accents(member)), 'agosto') THEN 8
+      WHEN contains(lower(strip_accents(member)), 'septiembre') THEN 9
+      WHEN contains(lower(strip_accents(member)), 'octubre') THEN 10
+      WHEN contains(lower(strip_accents(member)), 'noviembre') THEN 11
+      WHEN contains(lower(strip_accents(member)), 'diciembre') THEN 12
+    END AS month_no
+  FROM declarations
+),
+files AS (SELECT DISTINCT archive, month_no FROM raw),
+dropped AS (
+  SELECT s.archive, s.month_no
+  FROM files s JOIN files o
+    ON o.archive = regexp_replace(s.archive, '_b\.zip$', '.zip') AND o.month_no = s.month_no
+  WHERE ends_with(s.archive, '_b.zip') AND NOT ends_with(o.archive, '_b.zip')
+),
+kept AS (
+  SELECT r.* FROM raw r
+  WHERE NOT EXISTS (SELECT 1 FROM dropped d WHERE d.archive = r.archive AND d.month_no = r.month_no)
+),
+texts AS (
+  SELECT archive, member, line_no, regimen, comma,
+    CASE WHEN length(replace(trim(fech), '"', '')) < 4 THEN lpad(replace(trim(fech), '"', ''), 4, '0')
+         ELSE replace(trim(fech), '"', '') END AS f,
+    nullif(replace(trim(adua), '"', ''), '') AS adua, nullif(replace(trim(paisgen), '"', ''), '') AS paisgen,
+    nullif(replace(trim(paispro), '"', ''), '') AS paispro, nullif(replace(trim(paiscom), '"', ''), '') AS paiscom,
+    nullif(replace(trim(deptodes), '"', ''), '') AS deptodes,
+    nullif(replace(trim(viatrans), '"', ''), '') AS viatrans,
+    nullif(replace(trim(naban), '"', ''), '') AS naban, nullif(replace(trim(coda), '"', ''), '') AS coda,
+    replace(trim(pbk), '"', '') AS pbk, replace(trim(pnk), '"', '') AS pnk, replace(trim(vafodo), '"', '') AS vafodo,
+    replace(trim(flete), '"', '') AS flete, replace(trim(seguros), '"', '') AS seguros,
+    replace(trim(vacid), '"', '') AS vacid
+  FROM kept
+),
+typed AS (
+  SELECT archive, member, line_no,
+    CASE WHEN regexp_full_match(f, '[0-9]{4}') AND TRY_CAST(substr(f, 3, 2) AS INTEGER) BETWEEN 1 AND 12
+         THEN make_date(2000 + coalesce(TRY_CAST(substr(f, 1, 2) AS INTEGER), 0),
+                        greatest(1, least(12, coalesce(TRY_CAST(substr(f, 3, 2) AS INTEGER), 1))), 1) END AS month,
+    CASE WHEN starts_with(adua, '1.797') THEN NULL ELSE adua END AS office,
+    CASE WHEN starts_with(paisgen, '1.797') THEN NULL ELSE paisgen END AS origin,
+    CASE WHEN starts_with(paispro, '1.797') THEN NULL ELSE paispro END AS shipped_from,
+    CASE WHEN starts_with(paiscom, '1.797') THEN NULL ELSE paiscom END AS purchase_country,
+    CASE WHEN starts_with(deptodes, '1.797') THEN NULL ELSE deptodes END AS department,
+    CASE WHEN starts_with(viatrans, '1.797') THEN NULL ELSE viatrans END AS transport_mode,
+    CASE WHEN starts_with(naban, '1.797') THEN NULL
+         WHEN length(naban) < 10 THEN lpad(naban, 10, '0') ELSE naban END AS tariff_code,
+    CASE WHEN starts_with(coda, '1.797') THEN NULL ELSE coda END AS unit,
+    regimen AS regime,
+    TRY_CAST(CASE WHEN comma THEN replace(replace(pbk, '.', ''), ',', '.') ELSE pbk END AS DOUBLE) AS gross_kg,
+    TRY_CAST(CASE WHEN comma THEN replace(replace(pnk, '.', ''), ',', '.') ELSE pnk END AS DOUBLE) AS net_kg,
+    TRY_CAST(CASE WHEN comma THEN replace(replace(vafodo, '.', ''), ',', '.') ELSE vafodo END AS DOUBLE) AS fob_usd,
+    TRY_CAST(CASE WHEN comma THEN replace(replace(flete, '.', ''), ',', '.') ELSE flete END AS DOUBLE)
+      AS freight_usd,
+    TRY_CAST(CASE WHEN comma THEN replace(replace(seguros, '.', ''), ',', '.') ELSE seguros END AS DOUBLE)
+      AS insurance_usd,
+    TRY_CAST(CASE WHEN comma THEN replace(replace(vacid, '.', ''), ',', '.') ELSE vacid END AS DOUBLE) AS cif_usd
+  FROM texts
+)
+SELECT archive, member, line_no, month, office, origin, shipped_from, purchase_country, department,
+  transport_mode, tariff_code, substr(tariff_code, 1, 2) AS chapter, unit, regime,
+  CASE WHEN isnan(gross_kg) OR abs(gross_kg) >= 1e300 THEN NULL ELSE gross_kg END AS gross_kg,
+  CASE WHEN isnan(net_kg) OR abs(net_kg) >= 1e300 THEN NULL ELSE net_kg END AS net_kg,
+  CASE WHEN isnan(fob_usd) OR abs(fob_usd) >= 1e300 THEN NULL ELSE fob_usd END AS fob_usd,
+  CASE WHEN isnan(freight_usd) OR abs(freight_usd) >= 1e300 THEN NULL ELSE freight_usd END AS freight_usd,
+  CASE WHEN isnan(insurance_usd) OR abs(insurance_usd) >= 1e300 THEN NULL ELSE insurance_usd END AS insurance_usd,
+  CASE WHEN isnan(cif_usd) OR abs(cif_usd) >= 1e300 THEN NULL ELSE cif_usd END AS cif_usd
+FROM typed
+"""
+
+# Office code as grouped in series, in SQL: trimmed, leading zeros removed, '0' when nothing is left.
+OFFICE_KEY_SQL = "CASE WHEN office IS NULL THEN NULL WHEN regexp_replace(trim(office), '^0+', '') = '' THEN '0' " \
+                 "ELSE regexp_replace(trim(office), '^0+', '') END"

@@ -1,0 +1,51 @@
+"""Each query against its SQL restatement run by DuckDB over the same stored tables."""
+
+from __future__ import annotations
+
+import pytest
+from helpers import assert_same_rows, duck
+
+from harborcast.plans import customs, integration, port, quality, series_reports
+
+CASES = {
+    "harmonize_declarations": (customs.harmonize_declarations, customs.HARMONIZE_DECLARATIONS_SQL,
+                               ["archive", "member", "line_no"]),
+    "filter_by_code": (customs.filter_by_code, customs.FILTER_BY_CODE_SQL, ["archive", "member", "line_no"]),
+    "monthly_series": (customs.monthly_series, customs.MONTHLY_SERIES_SQL, ["office", "month"]),
+    "record_unit_value": (customs.record_unit_value, customs.RECORD_UNIT_VALUE_SQL,
+                          ["archive", "member", "line_no"]),
+    "change_contribution": (customs.change_contribution, customs.CHANGE_CONTRIBUTION_SQL, ["rank"]),
+    "share_ranking": (customs.share_ranking, customs.SHARE_RANKING_SQL, ["rank"]),
+    "unit_value_by_category": (customs.unit_value_by_category, customs.UNIT_VALUE_BY_CATEGORY_SQL, ["rank"]),
+    "movement_load": (port.movement_load, port.MOVEMENT_LOAD_SQL, None),
+    "flow_totals": (port.flow_totals, port.FLOW_TOTALS_SQL, ["zone", "month"]),
+    "zone_movement_extract": (port.zone_movement_extract, port.ZONE_MOVEMENT_EXTRACT_SQL, None),
+    "category_flow_share": (port.category_flow_share, port.CATEGORY_FLOW_SHARE_SQL, ["zone", "month", "cargo_type"]),
+    "concentration_by_period": (port.concentration_by_period, port.CONCENTRATION_BY_PERIOD_SQL, ["month"]),
+    "resample_monthly": (integration.resample_monthly, integration.RESAMPLE_MONTHLY_SQL, ["month", "rule"]),
+    "official_totals_merge": (integration.official_totals_merge, integration.OFFICIAL_TOTALS_MERGE_SQL,
+                              ["office", "month"]),
+    "revision_diff": (integration.revision_diff, integration.REVISION_DIFF_SQL, ["office", "month", "variable"]),
+    "completeness": (quality.completeness, quality.COMPLETENESS_SQL, ["month", "variable"]),
+    "unknown_codes": (quality.unknown_codes, quality.UNKNOWN_CODES_SQL, ["column_name"]),
+    "lag_features": (series_reports.lag_features, series_reports.LAG_FEATURES_SQL, ["office", "month"]),
+    "trailing_mean": (series_reports.trailing_mean, series_reports.TRAILING_MEAN_SQL, ["office", "month"]),
+    "seasonal_index": (series_reports.seasonal_index, series_reports.SEASONAL_INDEX_SQL, ["office", "month_number"]),
+    "largest_moves": (series_reports.largest_moves, series_reports.LARGEST_MOVES_SQL, ["office", "rank"]),
+    "robust_zscore": (series_reports.robust_zscore, series_reports.ROBUST_ZSCORE_SQL, ["office", "month"]),
+    "distribution_profile": (series_reports.distribution_profile, series_reports.DISTRIBUTION_PROFILE_SQL,
+                             ["office"]),
+    "series_summary": (series_reports.series_summary, series_reports.SERIES_SUMMARY_SQL, ["office", "measure"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_query_matches_sql(spark, request, name, scale):
+    folder = request.getfixturevalue(scale)
+    fn, sql, keys = CASES[name]
+    got_df = fn(spark, folder)
+    got = got_df.toPandas()
+    want = duck(folder).sql(sql).df()
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    assert_same_rows(got, want, sort_by=keys)
