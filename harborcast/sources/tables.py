@@ -2,6 +2,12 @@
 
 Each table is one Parquet dataset named ``<name>.parquet`` in a folder. Reads
 are lazy; Catalyst prunes columns and pushes filters into the scan.
+
+A dataset stored as a few large row groups gives fewer scan tasks than the
+cluster has cores, and every per-row parse downstream would then run on
+those few cores. ``read_table`` spreads such a scan round-robin over the
+default parallelism; a large table already splits into many more tasks than
+cores and is read as it is, with no extra shuffle.
 """
 
 from __future__ import annotations
@@ -12,11 +18,20 @@ TABLES = (
     "declarations", "delivery_lines", "port_traffic", "official_totals",
     "exchange_rates", "climate_index", "event_catalog", "release_specs",
 )
+# Tables parsed row by row; the others are small dimensions read as they are.
+PARSED_TABLES = ("declarations", "delivery_lines")
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition round-robin to the default parallelism only when the scan has fewer tasks than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in PARSED_TABLES else df
