@@ -143,3 +143,47 @@ SELECT coalesce(old.office, new.office) AS office, coalesce(old.month, new.month
   coalesce(abs(new_value - old_value) > 0, false) AS revised
 FROM old FULL JOIN new ON old.office = new.office AND old.month = new.month AND old.variable = new.variable
 """
+
+INTEGRATE_MONTHLY_SQL = f"""
+WITH c AS (SELECT * FROM ({customs.MONTHLY_SERIES_SQL}) WHERE office = '{customs.MAIN_OFFICE}'),
+p AS (SELECT * FROM ({port.FLOW_TOTALS_SQL}) WHERE zone = '{port.MAIN_ZONE}'),
+r AS (SELECT month, rate AS exchange_rate FROM ({RESAMPLE_MONTHLY_SQL}) WHERE rule = 'end_of_month')
+SELECT c.month, c.cif_usd, c.fob_usd, c.net_kg, c.gross_kg, c.n_records, c.unit_value, p.imports, p.exports,
+  p.transshipment, p.total, p.foreign_trade, r.exchange_rate, k.oni_anomaly, k.enso_phase
+FROM c JOIN p ON c.month = p.month LEFT JOIN r ON r.month = c.month
+LEFT JOIN climate_index k ON date_trunc('month', k.month)::DATE = c.month
+"""
+
+LINK_COVERAGE_SQL = f"""
+WITH c AS (SELECT DISTINCT month FROM ({customs.MONTHLY_SERIES_SQL}) WHERE office = '{customs.MAIN_OFFICE}'),
+p AS (SELECT DISTINCT month FROM ({port.FLOW_TOTALS_SQL}) WHERE zone = '{port.MAIN_ZONE}'),
+common AS (SELECT month FROM c INTERSECT SELECT month FROM p)
+SELECT (SELECT count(*) FROM c) AS n_customs, (SELECT count(*) FROM p) AS n_port,
+  (SELECT count(*) FROM common) AS n_common,
+  (SELECT count(*) FROM c) - (SELECT count(*) FROM common) AS only_customs,
+  (SELECT count(*) FROM p) - (SELECT count(*) FROM common) AS only_port,
+  coalesce(round_even(100.0 * (SELECT count(*) FROM common) / nullif((SELECT count(*) FROM c), 0), 2), 0)
+    AS pct_customs_linked,
+  coalesce(round_even(100.0 * (SELECT count(*) FROM common) / nullif((SELECT count(*) FROM p), 0), 2), 0)
+    AS pct_port_linked,
+  (SELECT min(month) FROM common) AS first_common, (SELECT max(month) FROM common) AS last_common
+"""
+
+RECONCILE_TOTALS_SQL = f"""
+WITH own AS (SELECT office, month, cif_usd FROM ({customs.MONTHLY_SERIES_SQL})),
+off AS (SELECT CASE WHEN regexp_replace(trim(office), '^0+', '') = '' THEN '0'
+                    ELSE regexp_replace(trim(office), '^0+', '') END AS office, month, cif_usd
+        FROM ({OFFICIAL_TOTALS_MERGE_SQL}))
+SELECT own.office, own.month, own.cif_usd AS own, off.cif_usd AS official, own.cif_usd - off.cif_usd AS difference,
+  (own.cif_usd - off.cif_usd) / nullif(off.cif_usd, 0) AS relative,
+  coalesce(abs((own.cif_usd - off.cif_usd) / nullif(off.cif_usd, 0)) <= 0.005, false) AS within
+FROM own JOIN off ON own.office = off.office AND own.month = off.month
+WHERE own.cif_usd IS NOT NULL AND off.cif_usd IS NOT NULL
+"""
+
+CROSS_DOMAIN_RATIO_SQL = f"""
+WITH v AS ({INTEGRATE_MONTHLY_SQL}),
+r AS (SELECT imports * 1000 / net_kg AS ratio FROM v
+      WHERE imports IS NOT NULL AND net_kg IS NOT NULL AND net_kg <> 0)
+SELECT count(*) AS n_months, quantile_cont(ratio, 0.5) AS median_ratio FROM r
+"""

@@ -131,3 +131,64 @@ SELECT month, n_operators, hhi,
        ELSE 'high' END AS class
 FROM h
 """
+
+_ZONE = f"""{_MOVES},
+zone_rows AS (SELECT *, imports + exports + transshipment AS value FROM moves WHERE zone = '{MAIN_ZONE}')"""
+
+SPECIALIZATION_PROFILE_SQL = f"""
+WITH {_ZONE},
+ops AS (SELECT operator, sum(value) AS total FROM zone_rows GROUP BY operator),
+types AS (SELECT unnest(['CONTENEDORES', 'CARBON AL GRANEL', 'GRANEL SOLIDO DIFERENTE DE CARBON', 'GRANEL LIQUIDO',
+                         'GENERAL']) AS cargo_type),
+pairs AS (SELECT operator, cargo_type, sum(value) AS s FROM zone_rows GROUP BY ALL)
+SELECT o.operator, t.cargo_type,
+  CASE WHEN o.total = 0 THEN NULL ELSE round_even(100 * coalesce(p.s, 0) / o.total, 1) END AS pct
+FROM ops o CROSS JOIN types t LEFT JOIN pairs p ON p.operator = o.operator AND p.cargo_type = t.cargo_type
+"""
+
+ACTIVITY_MATRIX_SQL = f"""
+WITH {_ZONE},
+ops AS (SELECT DISTINCT operator FROM zone_rows),
+years AS (SELECT DISTINCT CAST(year(month) AS INTEGER) AS year FROM zone_rows),
+per AS (SELECT operator, CAST(year(month) AS INTEGER) AS year, sum(value) AS s FROM zone_rows GROUP BY ALL)
+SELECT o.operator, y.year, coalesce(p.s, 0) AS tonnes
+FROM ops o CROSS JOIN years y LEFT JOIN per p ON p.operator = o.operator AND p.year = y.year
+"""
+
+REPORTING_LIFESPAN_SQL = f"""
+WITH {_ZONE},
+yearly AS (SELECT operator, year(month) AS year, sum(value) AS s FROM zone_rows GROUP BY ALL),
+latest AS (SELECT max(year(month)) AS y FROM zone_rows),
+pos AS (SELECT operator, CAST(max(year) AS INTEGER) AS last_positive_year FROM yearly WHERE s > 0 GROUP BY operator)
+SELECT z.operator, min(month) AS first_month, max(month) AS last_month, count(DISTINCT month) AS active_months,
+  any_value(pos.last_positive_year) AS last_positive_year,
+  coalesce(any_value(pos.last_positive_year) < (SELECT y FROM latest), true) AS stopped
+FROM zone_rows z LEFT JOIN pos USING (operator) GROUP BY z.operator
+"""
+
+LIKE_FOR_LIKE_CONCENTRATION_SQL = f"""
+WITH {_ZONE},
+per AS (SELECT CAST(year(month) AS INTEGER) AS year, operator, sum(value) AS s FROM zone_rows GROUP BY ALL),
+cur AS (SELECT operator FROM per WHERE year = (SELECT max(year) FROM per) AND s > 0)
+SELECT year, count(*) AS n_all,
+  CASE WHEN sum(s) > 0 THEN 10000 * sum(s * s) / (sum(s) * sum(s)) END AS hhi_all,
+  count(*) FILTER (WHERE operator IN (SELECT operator FROM cur)) AS n_kept,
+  CASE WHEN sum(s) FILTER (WHERE operator IN (SELECT operator FROM cur)) > 0
+       THEN 10000 * sum(s * s) FILTER (WHERE operator IN (SELECT operator FROM cur))
+            / (sum(s) FILTER (WHERE operator IN (SELECT operator FROM cur))
+               * sum(s) FILTER (WHERE operator IN (SELECT operator FROM cur))) END AS hhi_kept
+FROM per GROUP BY year
+"""
+
+CATEGORY_SERIES_SQL = f"""
+WITH {_MOVES}
+SELECT zone, month, sum(imports) AS imports, sum(exports) AS exports, sum(transshipment) AS transshipment,
+  sum(imports) + sum(exports) + sum(transshipment) AS total, sum(imports) + sum(exports) AS foreign_trade,
+  coalesce(sum(imports) FILTER (WHERE cargo_type = 'CONTENEDORES'), 0) AS container_imports,
+  coalesce(sum(exports) FILTER (WHERE cargo_type = 'CONTENEDORES'), 0) AS container_exports,
+  coalesce(sum(transshipment) FILTER (WHERE cargo_type = 'CONTENEDORES'), 0) AS container_transshipment,
+  coalesce(sum(imports) FILTER (WHERE cargo_type = 'CONTENEDORES'), 0)
+    + coalesce(sum(exports) FILTER (WHERE cargo_type = 'CONTENEDORES'), 0)
+    + coalesce(sum(transshipment) FILTER (WHERE cargo_type = 'CONTENEDORES'), 0) AS container_total
+FROM moves GROUP BY zone, month
+"""

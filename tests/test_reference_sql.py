@@ -36,6 +36,17 @@ CASES = {
     "distribution_profile": (series_reports.distribution_profile, series_reports.DISTRIBUTION_PROFILE_SQL,
                              ["office"]),
     "series_summary": (series_reports.series_summary, series_reports.SERIES_SUMMARY_SQL, ["office", "measure"]),
+    "specialization_profile": (port.specialization_profile, port.SPECIALIZATION_PROFILE_SQL,
+                               ["operator", "cargo_type"]),
+    "activity_matrix": (port.activity_matrix, port.ACTIVITY_MATRIX_SQL, ["operator", "year"]),
+    "reporting_lifespan": (port.reporting_lifespan, port.REPORTING_LIFESPAN_SQL, ["operator"]),
+    "like_for_like_concentration": (port.like_for_like_concentration, port.LIKE_FOR_LIKE_CONCENTRATION_SQL,
+                                    ["year"]),
+    "category_series": (port.category_series, port.CATEGORY_SERIES_SQL, ["zone", "month"]),
+    "integrate_monthly": (integration.integrate_monthly, integration.INTEGRATE_MONTHLY_SQL, ["month"]),
+    "link_coverage": (integration.link_coverage, integration.LINK_COVERAGE_SQL, None),
+    "reconcile_totals": (integration.reconcile_totals, integration.RECONCILE_TOTALS_SQL, ["office", "month"]),
+    "cross_domain_ratio": (integration.cross_domain_ratio, integration.CROSS_DOMAIN_RATIO_SQL, None),
 }
 
 
