@@ -165,3 +165,58 @@ SELECT column_name, count(*) AS rows,
         / count(*), 4) AS unknown_pct
 FROM long GROUP BY column_name
 """
+
+_TRUSTED_KEYED = (f"trusted AS ({decl.TRUSTED_DECLARATIONS_SQL}), "
+                  f"keyed AS (SELECT * REPLACE ({decl.OFFICE_KEY_SQL} AS office) FROM trusted)")
+
+VALUE_COHERENCE_SQL = f"""
+WITH {_TRUSTED_KEYED}
+SELECT office, count(*) AS rows,
+  count(*) FILTER (WHERE fob_usd > 0 AND cif_usd IS NOT NULL) AS n_ratio,
+  quantile_cont(cif_usd / fob_usd, 0.01) FILTER (WHERE fob_usd > 0 AND cif_usd IS NOT NULL) AS p01,
+  quantile_cont(cif_usd / fob_usd, 0.5) FILTER (WHERE fob_usd > 0 AND cif_usd IS NOT NULL) AS median,
+  quantile_cont(cif_usd / fob_usd, 0.99) FILTER (WHERE fob_usd > 0 AND cif_usd IS NOT NULL) AS p99,
+  count(*) FILTER (WHERE fob_usd > 0 AND cif_usd IS NOT NULL AND cif_usd / fob_usd < 1) AS below_one,
+  100.0 * count(*) FILTER (WHERE fob_usd > 0 AND cif_usd IS NOT NULL AND cif_usd / fob_usd < 1) / count(*)
+    AS below_one_pct,
+  count(*) FILTER (WHERE fob_usd IS NULL OR fob_usd <= 0) AS fob_invalid
+FROM keyed GROUP BY office
+"""
+
+WEIGHT_COHERENCE_SQL = f"""
+WITH {_TRUSTED_KEYED}
+SELECT office, count(*) AS rows,
+  count(*) FILTER (WHERE net_kg > 0 AND gross_kg IS NOT NULL) AS n_ratio,
+  quantile_cont(gross_kg / net_kg, 0.5) FILTER (WHERE net_kg > 0 AND gross_kg IS NOT NULL) AS median_ratio,
+  count(*) FILTER (WHERE gross_kg < net_kg) AS gross_below_net,
+  100.0 * count(*) FILTER (WHERE gross_kg < net_kg) / count(*) AS gross_below_net_pct,
+  count(*) FILTER (WHERE net_kg = 0) AS zero_net,
+  coalesce(bool_or(gross_kg / net_kg > 100 OR gross_kg / net_kg < 0.01)
+           FILTER (WHERE net_kg > 0 AND gross_kg IS NOT NULL), false) AS mixed_units
+FROM keyed GROUP BY office
+"""
+
+MONTHLY_COVERAGE_SQL = f"""
+WITH {_TRUSTED_KEYED},
+counts AS (SELECT office, month, count(*) AS n FROM keyed WHERE month IS NOT NULL GROUP BY ALL),
+span AS (SELECT office, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+         FROM counts GROUP BY office)
+SELECT s.office, s.month, coalesce(c.n, 0) > 0 AS observed, coalesce(c.n, 0) AS n_records
+FROM span s LEFT JOIN counts c ON c.office IS NOT DISTINCT FROM s.office AND c.month = s.month
+"""
+
+MOVEMENT_QUALITY_SQL = f"""
+WITH moves AS ({port.MOVEMENT_LOAD_SQL}),
+long AS (
+  SELECT zone, 'imports' AS flow, imports AS v FROM moves
+  UNION ALL SELECT zone, 'exports', exports FROM moves
+  UNION ALL SELECT zone, 'transshipment', transshipment FROM moves
+),
+types AS (SELECT zone, month, count(DISTINCT cargo_type) AS k FROM moves GROUP BY ALL),
+z AS (SELECT zone, count(*) FILTER (WHERE k < 5) AS months_short, min(k) AS min_types, max(k) AS max_types
+      FROM types GROUP BY zone)
+SELECT l.zone, l.flow, count(*) AS rows, count(*) FILTER (WHERE v < 0) AS negatives,
+  count(*) FILTER (WHERE v = 0) AS zeros, min(v) AS min_value, max(v) AS max_value,
+  any_value(z.months_short) AS months_short, any_value(z.min_types) AS min_types, any_value(z.max_types) AS max_types
+FROM long l JOIN z USING (zone) GROUP BY l.zone, l.flow
+"""

@@ -47,6 +47,10 @@ CASES = {
     "link_coverage": (integration.link_coverage, integration.LINK_COVERAGE_SQL, None),
     "reconcile_totals": (integration.reconcile_totals, integration.RECONCILE_TOTALS_SQL, ["office", "month"]),
     "cross_domain_ratio": (integration.cross_domain_ratio, integration.CROSS_DOMAIN_RATIO_SQL, None),
+    "value_coherence": (quality.value_coherence, quality.VALUE_COHERENCE_SQL, ["office"]),
+    "weight_coherence": (quality.weight_coherence, quality.WEIGHT_COHERENCE_SQL, ["office"]),
+    "monthly_coverage": (quality.monthly_coverage, quality.MONTHLY_COVERAGE_SQL, ["office", "month"]),
+    "movement_quality": (quality.movement_quality, quality.MOVEMENT_QUALITY_SQL, ["zone", "flow"]),
 }
 
 
