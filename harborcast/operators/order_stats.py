@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborcast.operators.common import keyed_join
+from harborcast.session import materialize
 
 DEFAULT_ACCURACY = 20000
 
@@ -40,8 +41,22 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str, targets: Se
     the key's count column to the rank column. Returns (keys, _n, _x0, _x1, ...).
     """
     keys = list(keys)
-    T = len(targets)
+    return _order_statistics_of(_values(df, keys, value), keys, targets, accuracy)
+
+
+def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The (keys, value) pairs the passes read, computed once and checkpointed.
+
+    The passes below read them three or four times; storing the narrow
+    projection avoids re-reading and re-parsing the source each time and cuts
+    the lineage, so a lost executor does not replay the source scan.
+    """
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    return materialize(v)
+
+
+def _order_statistics_of(v: DataFrame, keys: list[str], targets: Sequence[Target], accuracy: int) -> DataFrame:
+    T = len(targets)
     delta = 3.0 / accuracy
     lo = [max(0.0, h - delta) for h, _ in targets]
     hi = [min(1.0, h + delta) for h, _ in targets]
@@ -122,8 +137,8 @@ def top_share(df: DataFrame, keys: Sequence[str], value: str, cuts: Sequence[flo
     targets: list[Target] = []
     for c in cuts:
         targets.append((1.0 - c, lambda n, c=c: n - F.greatest(F.lit(1), F.ceil(n * F.lit(c)))))
-    stats = order_statistics(df, keys, value, targets, accuracy)
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    v = _values(df, keys, value)
+    stats = _order_statistics_of(v, keys, targets, accuracy)
     j = keyed_join(v, stats, keys, "inner")
     agg = [F.sum("_v").alias("_total")]
     for t in range(len(cuts)):
