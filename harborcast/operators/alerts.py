@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborcast.functions import columns as C
@@ -55,3 +55,60 @@ def calibrate_alerts(panel: DataFrame, value: str, keys: Sequence[str] = ("offic
                       F.when(enough_yoy, F.col("_yoy_mad")).alias("yoy_mad"),
                       F.when(enough_mom, F.col("_mom_q")[0]).otherwise(F.lit(DEFAULT_WATCH_PCT)).alias("watch_pct"),
                       F.when(enough_mom, F.col("_mom_q")[1]).otherwise(F.lit(DEFAULT_ALERT_PCT)).alias("alert_pct"))
+
+
+# Robust-z thresholds of the year-on-year change for the watch and alert levels.
+YOY_Z_WATCH = 1.5
+YOY_Z_ALERT = 2.5
+LEVELS = ("normal", "watch", "alert")
+ACTIONS = ("no action", "review the driving categories", "escalate and explain before publishing")
+
+
+def _strict_pct(history: str, value: str):
+    """% of history values strictly below the value (null with no history)."""
+    below = F.size(F.filter(F.col(history), lambda x: x < F.col(value)))
+    return F.when(F.size(history) > 0, 100.0 * below / F.size(history))
+
+
+def evaluate_alerts(panel: DataFrame, value: str, forecasts: DataFrame, rules: DataFrame,
+                    keys: Sequence[str] = ("office",)) -> DataFrame:
+    """Judge each forecast against its series' history and calibrated rules: level, reasons and action.
+
+    ``forecasts`` holds (keys, month, predicted, lower, upper); the history of
+    a forecast is the series' rows before its month, gathered by ordered
+    frames (at most one series long), so no pairs of rows are formed.
+    """
+    keys = list(keys)
+    w = series_window(keys)
+    hist = panel.select(*keys, "month", F.col(value).cast("double").alias("_x")).select(
+        *keys, "month",
+        F.lag("_x", 1).over(w).alias("_last"), F.lag("_x", 12).over(w).alias("_same_month"),
+        F.when(F.count("_x").over(w.rowsBetween(-12, -1)) == 12, F.avg("_x").over(w.rowsBetween(-12, -1)))
+        .alias("_mean12"),
+        F.collect_list("_x").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_all"),
+        F.collect_list("_x").over(w.rowsBetween(-24, -1)).alias("_recent"))
+    j = keyed_join(keyed_join(forecasts, hist, [*keys, "month"], "inner"), rules, keys, "left")
+    p = F.col("predicted")
+    mom = 100 * (C.safe_div(p, F.col("_last")) - 1)
+    yoy = 100 * (C.safe_div(p, F.col("_same_month")) - 1)
+    vs_mean = 100 * (C.safe_div(p, F.col("_mean12")) - 1)
+    j = j.select("*", mom.alias("mom_pct"), yoy.alias("yoy_pct"), vs_mean.alias("vs_mean12_pct"),
+                 _strict_pct("_all", "predicted").alias("pct_rank_all"),
+                 _strict_pct("_recent", "predicted").alias("pct_rank_24"))
+    z = F.when(F.col("yoy_mad") > 0, 0.6745 * (F.col("yoy_pct") - F.col("yoy_median")) / F.col("yoy_mad"))
+    j = j.withColumn("yoy_z", z)
+    az, amom, amean = F.abs("yoy_z"), F.abs("mom_pct"), F.abs("vs_mean12_pct")
+    outside = (p < F.col("lower")) | (p > F.col("upper"))
+    checks = [
+        (F.when(az >= YOY_Z_ALERT, 2).when(az >= YOY_Z_WATCH, 1), "year-on-year change is unusual"),
+        (F.when(amom >= F.col("alert_pct"), 2).when(amom >= F.col("watch_pct"), 1), "month-on-month change is large"),
+        (F.when(amean >= F.col("alert_pct"), 1), "far from the 12-month mean"),
+        (F.when(outside, 2), "outside the prediction interval"),
+    ]
+    severity = F.greatest(F.lit(0), *[F.coalesce(s, F.lit(0)) for s, _ in checks])
+    reasons = F.array_compact(F.array(*[F.when(F.coalesce(s, F.lit(0)) > 0, F.lit(r)) for s, r in checks]))
+    level = F.element_at(F.array(*[F.lit(x) for x in LEVELS]), severity + 1)
+    action = F.element_at(F.array(*[F.lit(x) for x in ACTIONS]), severity + 1)
+    return j.select(*keys, "month", "predicted", "lower", "upper", "mom_pct", "yoy_pct", "vs_mean12_pct",
+                    "pct_rank_all", "pct_rank_24", "yoy_z", level.alias("level"), reasons.alias("reasons"),
+                    action.alias("action"))

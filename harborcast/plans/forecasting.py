@@ -169,6 +169,17 @@ def calibrate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.calibrate_alerts(customs.monthly_series(spark, folder), "cif_usd", OFFICE)
 
 
+def evaluate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each champion forecast judged against its office's history and calibrated alert rules."""
+    ev = Evaluation(spark, folder)
+    detail = ev.champion_detail((CHAMPION_CUTS,))
+    bounds = intervals.conformal_intervals(detail, OFFICE).filter(F.col("kind") == "quantile").select(
+        "office", "month", "lower", "upper")
+    forecasts = detail.select("office", "month", "predicted").join(bounds, ["office", "month"], "left")
+    panel = customs.monthly_series(spark, folder)
+    return alerts.evaluate_alerts(panel, "cif_usd", forecasts, calibrate_alerts(spark, folder), OFFICE)
+
+
 def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge accuracy of each feature set per office, and its WAPE gain over lags alone."""
     fm = stored_feature_matrix(spark, folder)

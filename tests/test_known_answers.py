@@ -152,3 +152,19 @@ def test_trailing_mean_needs_a_full_window(spark):
 def test_zero_mad_gives_zero_scores(spark):
     df = _series(spark, [10] * 9 + [1000]).withColumnRenamed("y", "v")
     assert {r.z for r in diagnostics.robust_zscore(df, "v", ["office"]).collect()} == {0.0}
+
+
+def test_alert_levels_and_reasons(spark):
+    from harborcast.operators import alerts
+
+    ys = [100.0 + (i % 3) for i in range(60)]
+    panel = spark.createDataFrame([("35", month(i), y) for i, y in enumerate(ys)], "office string, month date, v double")
+    rules = alerts.calibrate_alerts(panel, "v")
+    forecasts = spark.createDataFrame([("35", month(50), 101.0, 90.0, 110.0), ("35", month(51), 200.0, 90.0, 110.0)],
+                                      "office string, month date, predicted double, lower double, upper double")
+    got = {r.month: r for r in alerts.evaluate_alerts(panel, "v", forecasts, rules).collect()}
+    calm, wild = got[month(50)], got[month(51)]
+    assert calm.level == "normal" and list(calm.reasons) == []
+    assert wild.level == "alert"
+    assert "outside the prediction interval" in wild.reasons and "month-on-month change is large" in wild.reasons
+    assert wild.pct_rank_all == 100.0 and wild.mom_pct == pytest.approx(100 * (200 / ys[50] - 1))
