@@ -75,7 +75,7 @@ def share_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return comp.share_ranking(office_records(spark, folder), "origin", "cif_usd", top=15)
 
 
-# Reference SQL (DuckDB) for the customs queries, over views named like the stored tables.
+# SQL restatement (DuckDB) for the customs queries, over views named like the stored tables.
 _TRUSTED = f"trusted AS ({decl.TRUSTED_DECLARATIONS_SQL})"
 _OFFICE_ROWS = (f"{_TRUSTED}, office_rows AS (SELECT * FROM trusted WHERE office IS NOT NULL AND "
                 f"({decl.OFFICE_KEY_SQL}) = '{MAIN_OFFICE}')")

@@ -95,7 +95,7 @@ def concentration_index(spark: SparkSession, folder: str) -> DataFrame:
     return customs_hhi.unionByName(port_hhi)
 
 
-# Reference SQL (DuckDB) for the official-totals and context queries.
+# SQL restatement (DuckDB) for the official-totals and context queries.
 RESAMPLE_MONTHLY_SQL = """
 WITH daily AS (
   SELECT rate_date, arg_max_null(rate_cop_usd, published_at) AS rate FROM exchange_rates GROUP BY rate_date

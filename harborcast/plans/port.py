@@ -82,7 +82,7 @@ def reporting_lifespan(spark: SparkSession, folder: str) -> DataFrame:
     return comp.reporting_lifespan(zone_movements(spark, folder), "operator", "value")
 
 
-# Reference SQL (DuckDB) for the port queries, over a view named ``port_traffic``.
+# SQL restatement (DuckDB) for the port queries, over a view named ``port_traffic``.
 MOVEMENT_LOAD_SQL = """
 SELECT upper(trim(zona_portuaria)) AS zone, trim(sociedad_portuaria) AS operator, trim(tipo_carga) AS cargo_type,
   CASE WHEN mes_vigencia BETWEEN 1 AND 12 AND anno_vigencia IS NOT NULL

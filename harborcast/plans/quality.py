@@ -136,7 +136,7 @@ def forecast_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     return qa.forecast_eligibility(indicator_series(spark, folder), read_table(spark, folder, "release_specs"))
 
 
-# Reference SQL (DuckDB) for the trusted-layer audits.
+# SQL restatement (DuckDB) for the trusted-layer audits.
 COMPLETENESS_SQL = f"""
 WITH trusted AS ({decl.TRUSTED_DECLARATIONS_SQL}),
 d AS (SELECT * FROM trusted WHERE month IS NOT NULL)

@@ -145,7 +145,7 @@ def extreme_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     return summ.extreme_crosstab(customs.office_records(spark, folder), ext, "origin", "chapter", "cif_usd", top=10)
 
 
-# Reference SQL (DuckDB) for the series reports, over views named like the stored tables.
+# SQL restatement (DuckDB) for the series reports, over views named like the stored tables.
 _PANEL = f"panel AS ({customs.MONTHLY_SERIES_SQL})"
 
 LAG_FEATURES_SQL = f"""
