@@ -187,3 +187,45 @@ r AS (SELECT imports * 1000 / net_kg AS ratio FROM v
       WHERE imports IS NOT NULL AND net_kg IS NOT NULL AND net_kg <> 0)
 SELECT count(*) AS n_months, quantile_cont(ratio, 0.5) AS median_ratio FROM r
 """
+
+_MONTH_TEXT = "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-(0[1-9]|1[0-2])') " \
+              "THEN CAST(trim({c}) || '-01' AS DATE) END"
+
+EVENT_OVERLAY_SQL = f"""
+WITH v AS ({INTEGRATE_MONTHLY_SQL}),
+m AS (SELECT DISTINCT month FROM v),
+e AS (SELECT event, domain, {_MONTH_TEXT.format(c="start_month")} AS s, {_MONTH_TEXT.format(c="end_month")} AS f
+      FROM event_catalog)
+SELECT m.month, e.event, e.domain FROM m LEFT JOIN e ON m.month >= e.s AND m.month <= e.f
+"""
+
+AVAILABILITY_CALENDAR_SQL = f"""
+WITH v AS ({INTEGRATE_MONTHLY_SQL}),
+t AS (SELECT DISTINCT month AS target_month FROM v),
+g AS (SELECT s.variable, t.target_month, CAST(t.target_month - to_months(s.lag_months) AS DATE) AS reference_month,
+        s.delay_days FROM t CROSS JOIN release_specs s)
+SELECT variable, target_month, reference_month, CAST(last_day(reference_month) + delay_days AS DATE) AS publication_date,
+  CAST(last_day(reference_month) + delay_days AS DATE) < target_month AS available
+FROM g
+"""
+
+FORECAST_ELIGIBILITY_SQL = f"""
+WITH c AS (SELECT * FROM ({customs.MONTHLY_SERIES_SQL}) WHERE office = '{customs.MAIN_OFFICE}'),
+p AS (SELECT * FROM ({port.CATEGORY_SERIES_SQL}) WHERE zone = '{port.MAIN_ZONE}'),
+r AS (SELECT month, rate FROM ({RESAMPLE_MONTHLY_SQL}) WHERE rule = 'end_of_month'),
+long AS (
+  SELECT 'import_cif_usd' AS indicator, month, cif_usd AS value FROM c
+  UNION ALL SELECT 'import_net_kg', month, net_kg FROM c
+  UNION ALL SELECT 'port_total_tonnes', month, total FROM p
+  UNION ALL SELECT 'port_container_tonnes', month, container_total FROM p
+  UNION ALL SELECT 'exchange_rate', month, rate FROM r
+  UNION ALL SELECT 'oni_anomaly', date_trunc('month', month)::DATE, oni_anomaly FROM climate_index
+),
+s AS (SELECT indicator, count(DISTINCT month) FILTER (WHERE value IS NOT NULL) AS n_obs,
+        min(month) FILTER (WHERE value IS NOT NULL) AS first_month,
+        max(month) FILTER (WHERE value IS NOT NULL) AS last_month FROM long GROUP BY indicator)
+SELECT s.indicator, s.n_obs, s.first_month, s.last_month,
+  coalesce(s.n_obs = date_diff('month', s.first_month, s.last_month) + 1, false) AS continuous, r.delay_days,
+  s.n_obs >= 36 AND coalesce(s.n_obs = date_diff('month', s.first_month, s.last_month) + 1, false) AS eligible
+FROM s LEFT JOIN release_specs r ON r.variable = s.indicator
+"""

@@ -192,3 +192,14 @@ SELECT zone, month, sum(imports) AS imports, sum(exports) AS exports, sum(transs
     + coalesce(sum(transshipment) FILTER (WHERE cargo_type = 'CONTENEDORES'), 0) AS container_total
 FROM moves GROUP BY zone, month
 """
+
+CONTINUITY_REPORT_SQL = f"""
+WITH ft AS ({FLOW_TOTALS_SQL}),
+span AS (SELECT zone, min(month) AS f, max(month) AS l, count(*) AS n FROM ft GROUP BY zone),
+cal AS (SELECT zone, unnest(generate_series(f, l, INTERVAL 1 MONTH))::DATE AS month FROM span),
+absent AS (SELECT c.zone, c.month FROM cal c ANTI JOIN ft ON ft.zone = c.zone AND ft.month = c.month),
+gaps AS (SELECT zone, list(strftime(month, '%Y-%m') ORDER BY month) AS missing FROM absent GROUP BY zone)
+SELECT s.zone, date_diff('month', s.f, s.l) + 1 AS expected_months, s.n AS observed_rows,
+  coalesce(g.missing, []) AS missing_months, coalesce(len(g.missing), 0) = 0 AS continuous
+FROM span s LEFT JOIN gaps g USING (zone)
+"""

@@ -220,3 +220,99 @@ SELECT l.zone, l.flow, count(*) AS rows, count(*) FILTER (WHERE v < 0) AS negati
   any_value(z.months_short) AS months_short, any_value(z.min_types) AS min_types, any_value(z.max_types) AS max_types
 FROM long l JOIN z USING (zone) GROUP BY l.zone, l.flow
 """
+
+DENSIFY_CALENDAR_SQL = f"""
+WITH panel AS ({customs.MONTHLY_SERIES_SQL}),
+cal AS (SELECT office, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+        FROM panel GROUP BY office)
+SELECT c.office, c.month, p.cif_usd, p.net_kg, p.n_records, p.cif_usd IS NULL AS missing
+FROM cal c LEFT JOIN panel p ON p.office IS NOT DISTINCT FROM c.office AND p.month = c.month
+"""
+
+_LEDGER = f"""
+trusted AS ({decl.TRUSTED_DECLARATIONS_SQL}),
+office_rows AS (SELECT * FROM trusted WHERE office IS NOT NULL AND ({decl.OFFICE_KEY_SQL}) = '{customs.MAIN_OFFICE}'),
+tagged AS (SELECT *, CASE WHEN month IS NULL THEN 1 WHEN cif_usd IS NULL THEN 2 WHEN cif_usd <= 0 THEN 3
+                          WHEN net_kg IS NULL OR net_kg <= 0 THEN 4 END AS _r FROM office_rows),
+passed AS (SELECT * EXCLUDE (_r) FROM tagged WHERE _r IS NULL),
+removed AS (
+  SELECT _r AS rule_order, count(*) AS removed FROM tagged WHERE _r IS NOT NULL GROUP BY _r
+  UNION ALL SELECT 5, (SELECT count(*) FROM passed) - (SELECT count(*) FROM (SELECT DISTINCT * FROM passed))
+),
+spec AS (SELECT * FROM (VALUES (1, 'no_month'), (2, 'no_value'), (3, 'non_positive_value'), (4, 'no_weight'),
+                               (5, 'exact_duplicate')) t(rule_order, rule)),
+ledger AS (
+  SELECT CAST(s.rule_order AS INTEGER) AS rule_order, s.rule, coalesce(r.removed, 0) AS removed,
+    (SELECT count(*) FROM office_rows) - coalesce(sum(coalesce(r.removed, 0)) OVER (
+      ORDER BY s.rule_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rows_in
+  FROM spec s LEFT JOIN removed r USING (rule_order)
+)"""
+
+EXCLUSION_LEDGER_SQL = f"""
+WITH {_LEDGER}
+SELECT rule_order, rule, rows_in, removed, rows_in - removed AS rows_out,
+  round_even(100.0 * removed / nullif(rows_in, 0), 4) AS pct_removed
+FROM ledger
+"""
+
+STAGE_FUNNEL_SQL = f"""
+WITH {_LEDGER},
+stages AS (
+  SELECT 1 AS stage_order, 'raw' AS stage, (SELECT count(*) FROM declarations) AS rows
+  UNION ALL SELECT 2, 'harmonized', (SELECT count(*) FROM trusted)
+  UNION ALL SELECT 3, 'dated', (SELECT count(*) FROM trusted WHERE month IS NOT NULL)
+  UNION ALL SELECT 4, 'office', (SELECT count(*) FROM office_rows WHERE month IS NOT NULL)
+  UNION ALL SELECT 5, 'analysis', (SELECT rows_in - removed FROM ledger WHERE rule_order = 5)
+)
+SELECT CAST(stage_order AS INTEGER) AS stage_order, stage, rows,
+  lag(rows) OVER (ORDER BY stage_order) - rows AS loss,
+  round_even(100.0 * (lag(rows) OVER (ORDER BY stage_order) - rows)
+             / nullif(lag(rows) OVER (ORDER BY stage_order), 0), 4) AS loss_pct
+FROM stages
+"""
+
+DUPLICATE_AUDIT_SQL = f"""
+WITH trusted AS ({decl.TRUSTED_DECLARATIONS_SQL}),
+moves AS ({port.MOVEMENT_LOAD_SQL}),
+flows AS ({port.FLOW_TOTALS_SQL}),
+panel AS ({customs.MONTHLY_SERIES_SQL}),
+layers AS (
+  SELECT 'raw_declarations' AS layer, (SELECT count(*) FROM declarations) AS rows,
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM declarations)) AS d,
+    (SELECT count(*) FROM (SELECT DISTINCT archive, member, line_no FROM declarations)) AS k
+  UNION ALL SELECT 'trusted_declarations', (SELECT count(*) FROM trusted),
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM trusted)),
+    (SELECT count(*) FROM (SELECT DISTINCT archive, member, line_no FROM trusted))
+  UNION ALL SELECT 'movements', (SELECT count(*) FROM moves), (SELECT count(*) FROM (SELECT DISTINCT * FROM moves)),
+    (SELECT count(*) FROM (SELECT DISTINCT zone, operator, cargo_type, month FROM moves))
+  UNION ALL SELECT 'port_series', (SELECT count(*) FROM flows), (SELECT count(*) FROM (SELECT DISTINCT * FROM flows)),
+    (SELECT count(*) FROM (SELECT DISTINCT zone, month FROM flows))
+  UNION ALL SELECT 'customs_series', (SELECT count(*) FROM panel),
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM panel)), (SELECT count(*) FROM (SELECT DISTINCT office, month FROM panel))
+)
+SELECT layer, rows, rows - d AS exact_surplus, rows - k AS key_surplus,
+  CASE WHEN rows > 0 THEN round_even(100.0 * (rows - k) / rows, 6) ELSE 0.0 END AS key_pct
+FROM layers
+"""
+
+CODE_FORMAT_AUDIT_SQL = """
+WITH widths AS (SELECT * FROM (VALUES ('adua', 2), ('paisgen', 3), ('paispro', 3), ('paiscom', 3), ('deptodes', 2),
+                                      ('naban', 10)) t(column_name, expected_length)),
+lens AS (
+  SELECT 'adua' AS column_name, coalesce(length(adua), 0) AS len FROM declarations
+  UNION ALL SELECT 'paisgen', coalesce(length(paisgen), 0) FROM declarations
+  UNION ALL SELECT 'paispro', coalesce(length(paispro), 0) FROM declarations
+  UNION ALL SELECT 'paiscom', coalesce(length(paiscom), 0) FROM declarations
+  UNION ALL SELECT 'deptodes', coalesce(length(deptodes), 0) FROM declarations
+  UNION ALL SELECT 'naban', coalesce(length(naban), 0) FROM declarations
+),
+freq AS (SELECT column_name, len, count(*) AS n FROM lens GROUP BY ALL),
+modal AS (SELECT column_name, arg_min(len, struct_pack(a := -n, b := len)) AS modal_length FROM freq GROUP BY ALL),
+types AS (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'declarations')
+SELECT w.column_name, CAST(w.expected_length AS INTEGER) AS expected_length, t.data_type IS NOT NULL AS present,
+  CAST(m.modal_length AS INTEGER) AS modal_length,
+  (SELECT sum(n) FROM freq f WHERE f.column_name = w.column_name AND f.len <> w.expected_length)::BIGINT
+    AS wrong_length,
+  coalesce(t.data_type <> 'VARCHAR', false) AS zero_loss_risk
+FROM widths w LEFT JOIN modal m USING (column_name) LEFT JOIN types t USING (column_name)
+"""

@@ -51,6 +51,16 @@ CASES = {
     "weight_coherence": (quality.weight_coherence, quality.WEIGHT_COHERENCE_SQL, ["office"]),
     "monthly_coverage": (quality.monthly_coverage, quality.MONTHLY_COVERAGE_SQL, ["office", "month"]),
     "movement_quality": (quality.movement_quality, quality.MOVEMENT_QUALITY_SQL, ["zone", "flow"]),
+    "event_overlay": (integration.event_overlay, integration.EVENT_OVERLAY_SQL, ["month", "event"]),
+    "availability_calendar": (integration.availability_calendar, integration.AVAILABILITY_CALENDAR_SQL,
+                              ["variable", "target_month"]),
+    "forecast_eligibility": (quality.forecast_eligibility, integration.FORECAST_ELIGIBILITY_SQL, ["indicator"]),
+    "continuity_report": (port.continuity_report, port.CONTINUITY_REPORT_SQL, ["zone"]),
+    "densify_calendar": (quality.densify_calendar, quality.DENSIFY_CALENDAR_SQL, ["office", "month"]),
+    "exclusion_ledger": (quality.exclusion_ledger, quality.EXCLUSION_LEDGER_SQL, ["rule_order"]),
+    "stage_funnel": (quality.stage_funnel, quality.STAGE_FUNNEL_SQL, ["stage_order"]),
+    "duplicate_audit": (quality.duplicate_audit, quality.DUPLICATE_AUDIT_SQL, ["layer"]),
+    "code_format_audit": (quality.code_format_audit, quality.CODE_FORMAT_AUDIT_SQL, ["column_name"]),
 }
 
 
