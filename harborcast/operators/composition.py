@@ -176,7 +176,7 @@ def price_mix_effect(df: DataFrame, dimension: str, keys: Sequence[str] = (),
     for i in (0, 1):
         wt = F.coalesce(F.col(f"{weight}_{i}"), F.lit(0.0))
         cols[f"u{i}"] = F.when(F.col(f"{weight}_{i}") > 0, F.col(f"{value}_{i}") / F.col(f"{weight}_{i}"))
-        cols[f"w{i}"] = C.safe_div(wt, F.sum(wt).over(p))
+        cols[f"w{i}"] = C.safe_div(F.col(f"{weight}_{i}"), F.sum(wt).over(p))
     out = frame.select(*keys, dimension, *[c.alias(n) for n, c in cols.items()])
     z = {n: F.coalesce(F.col(n), F.lit(0.0)) for n in ("u0", "u1", "w0", "w1")}
     return (out.withColumn("price_effect", z["w0"] * (z["u1"] - z["u0"]))

@@ -148,3 +148,24 @@ SELECT CAST(rank AS INTEGER) AS rank, chapter, value, weight, records,
   CASE WHEN weight > 0 THEN value / weight END AS unit_value, value_share_pct, weight_share_pct
 FROM ranked WHERE rank <= 20
 """
+
+PRICE_MIX_EFFECT_SQL = f"""
+WITH {_OFFICE_ROWS},
+cur AS (SELECT max(month) AS m FROM office_rows WHERE month IS NOT NULL),
+prev AS (SELECT max(month) AS m FROM office_rows WHERE month < (SELECT m FROM cur)),
+per AS (
+  SELECT chapter,
+    sum(CASE WHEN month = (SELECT m FROM prev) THEN cif_usd END) AS v0, sum(CASE WHEN month = (SELECT m FROM prev) THEN net_kg END) AS k0,
+    sum(CASE WHEN month = (SELECT m FROM cur) THEN cif_usd END) AS v1, sum(CASE WHEN month = (SELECT m FROM cur) THEN net_kg END) AS k1
+  FROM office_rows WHERE month IN ((SELECT m FROM prev), (SELECT m FROM cur)) AND (SELECT m FROM prev) IS NOT NULL
+  GROUP BY chapter
+),
+w AS (
+  SELECT chapter, CASE WHEN k0 > 0 THEN v0 / k0 END AS u0, CASE WHEN k1 > 0 THEN v1 / k1 END AS u1,
+    k0 / nullif(sum(coalesce(k0, 0)) OVER (), 0) AS w0, k1 / nullif(sum(coalesce(k1, 0)) OVER (), 0) AS w1
+  FROM per
+)
+SELECT chapter, u0, u1, w0, w1, coalesce(w0, 0) * (coalesce(u1, 0) - coalesce(u0, 0)) AS price_effect,
+  (coalesce(w1, 0) - coalesce(w0, 0)) * coalesce(u1, 0) AS mix_effect
+FROM w
+"""

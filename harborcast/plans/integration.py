@@ -89,8 +89,8 @@ def concentration_index(spark: SparkSession, folder: str) -> DataFrame:
     """HHI of the main office's value by origin, chapter and department, and of zone tonnage by operator."""
     from harborcast.operators import composition as comp
 
-    customs_hhi = comp.concentration_index(customs.office_records(spark, folder), ["origin", "chapter", "department"],
-                                           "cif_usd")
+    valued = customs.office_records(spark, folder).filter(F.col("cif_usd").isNotNull())
+    customs_hhi = comp.concentration_index(valued, ["origin", "chapter", "department"], "cif_usd")
     port_hhi = comp.concentration_index(port.zone_movements(spark, folder), ["operator"], "value")
     return customs_hhi.unionByName(port_hhi)
 
@@ -229,3 +229,39 @@ SELECT s.indicator, s.n_obs, s.first_month, s.last_month,
   s.n_obs >= 36 AND coalesce(s.n_obs = date_diff('month', s.first_month, s.last_month) + 1, false) AS eligible
 FROM s LEFT JOIN release_specs r ON r.variable = s.indicator
 """
+
+CONCENTRATION_INDEX_SQL = f"""
+WITH trusted AS ({customs.decl.TRUSTED_DECLARATIONS_SQL}),
+o AS (SELECT * FROM trusted WHERE office IS NOT NULL AND ({customs.decl.OFFICE_KEY_SQL}) = '{customs.MAIN_OFFICE}'
+      AND cif_usd IS NOT NULL),
+z AS (SELECT *, imports + exports + transshipment AS value FROM ({port.MOVEMENT_LOAD_SQL})
+      WHERE zone = '{port.MAIN_ZONE}'),
+sums AS (
+  SELECT 'origin' AS dimension, origin AS category, sum(cif_usd) AS s FROM o WHERE origin IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'chapter', chapter, sum(cif_usd) FROM o WHERE chapter IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'department', department, sum(cif_usd) FROM o WHERE department IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'operator', operator, sum(value) FROM z WHERE operator IS NOT NULL GROUP BY ALL
+),
+h AS (SELECT dimension, count(*) AS n_categories,
+        CASE WHEN sum(s) > 0 THEN 10000 * sum(s * s) / (sum(s) * sum(s)) END AS hhi FROM sums GROUP BY dimension)
+SELECT dimension, n_categories, hhi,
+  CASE WHEN hhi IS NULL THEN 'no_data' WHEN hhi < 1500 THEN 'low' WHEN hhi <= 2500 THEN 'moderate'
+       ELSE 'high' END AS class
+FROM h
+"""
+
+REBASE_INDEX_SQL = f"""
+WITH v AS (SELECT * FROM ({INTEGRATE_MONTHLY_SQL}) WHERE cif_usd IS NOT NULL AND total IS NOT NULL)
+SELECT month, 100 * cif_usd / nullif(first_value(cif_usd) OVER w, 0) AS customs_index,
+  100 * total / nullif(first_value(total) OVER w, 0) AS port_index
+FROM v WINDOW w AS (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+EXOGENOUS_LAGS_SQL = f"""
+WITH panel AS ({customs.MONTHLY_SERIES_SQL}),
+r AS (SELECT month, rate FROM ({RESAMPLE_MONTHLY_SQL}) WHERE rule = 'end_of_month'),
+j AS (SELECT p.office, p.month, p.cif_usd, r.rate FROM panel p LEFT JOIN r ON r.month = p.month)
+SELECT office, month, cif_usd, lag(rate, 1) OVER w AS exchange_rate_lag_1, lag(rate, 2) OVER w AS exchange_rate_lag_2,
+  lag(rate, 3) OVER w AS exchange_rate_lag_3
+FROM j WINDOW w AS (PARTITION BY office ORDER BY month)
+"""

@@ -226,3 +226,176 @@ SELECT office, measure, count(*) AS n, min(month) AS first_month, max(month) AS
   arg_min(month, struct_pack(v := -value, m := month)) AS peak_month
 FROM long WHERE value IS NOT NULL GROUP BY office, measure
 """
+
+ROLLING_FEATURES_SQL = f"""
+WITH {_PANEL}
+SELECT office, month,
+  CASE WHEN count(cif_usd) OVER w3 = 3 THEN avg(cif_usd) OVER w3 END AS mean_3,
+  CASE WHEN count(cif_usd) OVER w3 = 3 THEN stddev_samp(cif_usd) OVER w3 END AS sd_3,
+  CASE WHEN count(cif_usd) OVER w6 = 6 THEN avg(cif_usd) OVER w6 END AS mean_6,
+  CASE WHEN count(cif_usd) OVER w6 = 6 THEN stddev_samp(cif_usd) OVER w6 END AS sd_6,
+  CASE WHEN count(cif_usd) OVER w12 = 12 THEN avg(cif_usd) OVER w12 END AS mean_12,
+  CASE WHEN count(cif_usd) OVER w12 = 12 THEN stddev_samp(cif_usd) OVER w12 END AS sd_12
+FROM panel WINDOW
+  w3 AS (PARTITION BY office ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+  w6 AS (PARTITION BY office ORDER BY month ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING),
+  w12 AS (PARTITION BY office ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+"""
+
+STATIONARIZE_SQL = f"""
+WITH {_PANEL},
+m AS (SELECT *, CASE WHEN coalesce(min(cif_usd) OVER (PARTITION BY office) > 0, true) THEN 'log_diff' ELSE 'diff' END
+        AS method, lag(cif_usd) OVER (PARTITION BY office ORDER BY month) AS prev FROM panel)
+SELECT office, month, method,
+  CASE WHEN method = 'log_diff' THEN ln(CASE WHEN cif_usd > 0 THEN cif_usd END) - ln(CASE WHEN prev > 0 THEN prev END)
+       ELSE cif_usd - prev END AS change
+FROM m
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+WITH {_PANEL}
+SELECT office, month, CAST(month(month) AS INTEGER) AS month_number, CAST(quarter(month) AS INTEGER) AS quarter,
+  CAST(year(month) AS INTEGER) AS year, CAST(day(last_day(month)) AS INTEGER) AS days_in_month,
+  row_number() OVER (PARTITION BY office ORDER BY month) - 1 AS trend,
+  sin(2 * pi() * month(month) / 12) AS month_sin, cos(2 * pi() * month(month) / 12) AS month_cos
+FROM panel
+"""
+
+_GROWTH = f"""{_PANEL},
+r AS (SELECT *, row_number() OVER (PARTITION BY office ORDER BY month) AS pos, count(*) OVER (PARTITION BY office) AS n
+      FROM panel),
+long AS (
+  SELECT office, pos, n, 'cif_usd' AS component, cif_usd AS v FROM r
+  UNION ALL SELECT office, pos, n, 'net_kg', net_kg FROM r
+  UNION ALL SELECT office, pos, n, 'unit_value', unit_value FROM r
+),
+g AS (SELECT office, component, avg(v) FILTER (WHERE pos <= 12) AS first_mean, avg(v) FILTER (WHERE pos > n - 12)
+        AS last_mean FROM long GROUP BY ALL)"""
+
+ENDPOINT_GROWTH_SQL = f"""
+WITH {_GROWTH}
+SELECT office, component, first_mean, last_mean, 100 * (last_mean / nullif(first_mean, 0) - 1) AS pct_change FROM g
+"""
+
+GROWTH_DECOMPOSITION_SQL = f"""
+WITH {_GROWTH},
+l AS (SELECT office, component,
+        CASE WHEN first_mean > 0 AND last_mean > 0 THEN ln(last_mean / first_mean) END AS log_growth FROM g)
+SELECT office, component, log_growth, 100 * (exp(log_growth) - 1) AS growth_pct,
+  100 * log_growth / nullif(max(CASE WHEN component = 'cif_usd' THEN log_growth END) OVER (PARTITION BY office), 0)
+    AS share_pct
+FROM l
+"""
+
+SUBPERIOD_COMPARISON_SQL = f"""
+WITH {_PANEL},
+v AS (SELECT office, month, cif_usd, min(month) OVER (PARTITION BY office) AS f, max(month) OVER (PARTITION BY office) AS l
+      FROM panel WHERE cif_usd IS NOT NULL),
+s AS (SELECT office, month, cif_usd,
+        len(list_filter([DATE '2016-01-01', DATE '2020-03-01', DATE '2022-01-01'],
+                        lambda c: c > f AND c < l AND c <= month)) AS seg FROM v),
+per AS (SELECT office, seg, min(month) AS start_month, max(month) AS end_month, count(*) AS n, avg(cif_usd) AS mean,
+          quantile_cont(cif_usd, 0.5) AS median, stddev_samp(cif_usd) AS sd FROM s GROUP BY ALL)
+SELECT office, CAST(dense_rank() OVER (PARTITION BY office ORDER BY seg) AS INTEGER) AS segment, start_month, end_month,
+  n, mean, median, sd, sd / nullif(mean, 0) AS cv,
+  100 * (median - lag(median) OVER (PARTITION BY office ORDER BY seg))
+    / nullif(lag(median) OVER (PARTITION BY office ORDER BY seg), 0) AS median_change_pct
+FROM per
+"""
+
+CLASSICAL_DECOMPOSITION_SQL = f"""
+WITH {_PANEL},
+k AS (SELECT office, month, cif_usd AS value, row_number() OVER (PARTITION BY office ORDER BY month) - 1 AS i
+      FROM panel WHERE cif_usd IS NOT NULL),
+t AS (SELECT *, CASE WHEN count(value) OVER w = 12 THEN avg(value) OVER w END AS trend FROM k
+      WINDOW w AS (PARTITION BY office ORDER BY month ROWS BETWEEN 6 PRECEDING AND 5 FOLLOWING)),
+s AS (SELECT *, avg(value - trend) OVER (PARTITION BY office, i % 12) AS seasonal FROM t)
+SELECT office, month, value, trend, seasonal, value - trend - seasonal AS residual FROM s
+"""
+
+CHANGE_POINTS_SQL = f"""
+WITH {_PANEL},
+k AS (SELECT office, month, cif_usd AS v, row_number() OVER (PARTITION BY office ORDER BY month) - 1 AS k,
+        count(*) OVER (PARTITION BY office) AS n FROM panel WHERE cif_usd IS NOT NULL),
+m AS (SELECT *,
+        avg(v) OVER (PARTITION BY office ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mean_before,
+        var_samp(v) OVER (PARTITION BY office ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS vb,
+        avg(v) OVER (PARTITION BY office ORDER BY month ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS mean_after,
+        var_samp(v) OVER (PARTITION BY office ORDER BY month ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS va
+      FROM k),
+t AS (SELECT *, CASE WHEN sqrt(vb / k + va / (n - k)) > 0
+                     THEN abs(mean_after - mean_before) / sqrt(vb / k + va / (n - k)) ELSE 0.0 END AS t
+      FROM m WHERE k >= 12 AND k <= n - 13)
+SELECT office, month AS split_month, mean_before, mean_after,
+  100 * (mean_after - mean_before) / nullif(mean_before, 0) AS change_pct, t,
+  CAST(row_number() OVER (PARTITION BY office ORDER BY t DESC, k) AS INTEGER) AS rank
+FROM t
+"""
+
+EXTREME_MONTHS_SQL = f"""
+WITH {_PANEL},
+long AS (
+  SELECT office, month, 'cif_usd' AS measure, cif_usd AS value FROM panel WHERE cif_usd IS NOT NULL
+  UNION ALL SELECT office, month, 'net_kg', net_kg FROM panel WHERE net_kg IS NOT NULL
+  UNION ALL SELECT office, month, 'unit_value', unit_value FROM panel WHERE unit_value IS NOT NULL
+),
+q AS (SELECT office, measure, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3,
+        quantile_cont(value, 0.5) AS med FROM long GROUP BY ALL),
+d AS (SELECT l.office, l.measure, quantile_cont(abs(l.value - q.med), 0.5) AS mad
+      FROM long l JOIN q ON q.office IS NOT DISTINCT FROM l.office AND q.measure = l.measure GROUP BY ALL),
+z AS (
+  SELECT l.office, l.measure, l.month, l.value,
+    CASE WHEN d.mad IS NULL OR d.mad = 0 THEN 0.0 ELSE 0.6745 * (l.value - q.med) / d.mad END AS z,
+    l.value < q.q1 - 1.5 * (q.q3 - q.q1) OR l.value > q.q3 + 1.5 * (q.q3 - q.q1) AS outside_fences
+  FROM long l JOIN q ON q.office IS NOT DISTINCT FROM l.office AND q.measure = l.measure
+  JOIN d ON d.office IS NOT DISTINCT FROM l.office AND d.measure = l.measure
+)
+SELECT office, measure, month, value, z, outside_fences, 'pending_review' AS status FROM z
+WHERE outside_fences OR abs(z) > 3.5
+"""
+
+EXTREME_COOCCURRENCE_SQL = f"""
+WITH e AS ({EXTREME_MONTHS_SQL})
+SELECT office, month, bool_or(measure = 'cif_usd') AS cif_usd_extreme, bool_or(measure = 'net_kg') AS net_kg_extreme,
+  bool_or(measure = 'unit_value') AS unit_value_extreme,
+  CAST(bool_or(measure = 'cif_usd')::INT + bool_or(measure = 'net_kg')::INT + bool_or(measure = 'unit_value')::INT
+       AS INTEGER) AS n_measures,
+  CASE WHEN bool_or(measure = 'cif_usd')::INT + bool_or(measure = 'net_kg')::INT
+            + bool_or(measure = 'unit_value')::INT > 1 THEN 'joint' ELSE 'isolated' END AS kind
+FROM e GROUP BY office, month
+"""
+
+AUTOCORRELATION_SQL = f"""
+WITH {_PANEL},
+x AS (SELECT office, cif_usd AS v, row_number() OVER (PARTITION BY office ORDER BY month) AS t FROM panel
+      WHERE cif_usd IS NOT NULL),
+n AS (SELECT office, count(*) AS n FROM x GROUP BY office),
+lags AS (SELECT CAST(unnest(range(0, 25)) AS INTEGER) AS lag),
+pairs AS (SELECT a.office, l.lag, a.v AS y, b.v AS z FROM x a CROSS JOIN lags l
+          JOIN x b ON b.office IS NOT DISTINCT FROM a.office AND b.t = a.t - l.lag),
+r AS (SELECT office, lag, CASE WHEN count(*) >= 2 AND var_pop(y) > 0 AND var_pop(z) > 0 THEN corr(y, z) END AS r
+      FROM pairs GROUP BY ALL),
+g AS (SELECT n.office, l.lag, n.n FROM n CROSS JOIN lags l)
+SELECT g.office, g.lag, g.n, CASE WHEN g.lag = 0 THEN 1.0 ELSE r.r END AS r, 1.96 / sqrt(g.n) AS band,
+  coalesce(abs(CASE WHEN g.lag = 0 THEN 1.0 ELSE r.r END) > 1.96 / sqrt(g.n), false) AS significant
+FROM g LEFT JOIN r ON r.office IS NOT DISTINCT FROM g.office AND r.lag = g.lag
+"""
+
+HETEROSCEDASTICITY_SQL = f"""
+WITH {_PANEL},
+w AS (SELECT office,
+        CASE WHEN count(cif_usd) OVER f = 12 THEN avg(cif_usd) OVER f END AS m,
+        CASE WHEN count(cif_usd) OVER f = 12 THEN stddev_samp(cif_usd) OVER f END AS s
+      FROM panel WINDOW f AS (PARTITION BY office ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)),
+a AS (SELECT office, count(m) AS n_windows,
+        CASE WHEN count(m) >= 2 AND var_pop(m) > 0 AND var_pop(s) > 0 THEN corr(m, s) END AS r0,
+        bool_and(m > 0 AND s > 0) FILTER (WHERE m IS NOT NULL) AS pos,
+        regr_slope(ln(CASE WHEN s > 0 THEN s END), ln(CASE WHEN m > 0 THEN m END)) AS slope0
+      FROM w GROUP BY office),
+b AS (SELECT office, n_windows, CASE WHEN n_windows > 2 THEN r0 END AS r,
+        CASE WHEN n_windows > 2 AND coalesce(pos, false) THEN slope0 END AS slope FROM a)
+SELECT office, n_windows, r, slope,
+  CASE WHEN r IS NULL THEN 'insufficient' WHEN r > 0.5 AND (slope IS NULL OR slope > 0.5) THEN 'proportional'
+       WHEN r < 0.2 THEN 'additive' ELSE 'mixed' END AS verdict
+FROM b
+"""

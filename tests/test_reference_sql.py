@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same_rows, duck
 
-from harborcast.plans import customs, integration, port, quality, series_reports
+from harborcast.plans import customs, forecasting, integration, port, quality, series_reports
 
 CASES = {
     "harmonize_declarations": (customs.harmonize_declarations, customs.HARMONIZE_DECLARATIONS_SQL,
@@ -61,6 +61,26 @@ CASES = {
     "stage_funnel": (quality.stage_funnel, quality.STAGE_FUNNEL_SQL, ["stage_order"]),
     "duplicate_audit": (quality.duplicate_audit, quality.DUPLICATE_AUDIT_SQL, ["layer"]),
     "code_format_audit": (quality.code_format_audit, quality.CODE_FORMAT_AUDIT_SQL, ["column_name"]),
+    "concentration_index": (integration.concentration_index, integration.CONCENTRATION_INDEX_SQL, ["dimension"]),
+    "rebase_index": (integration.rebase_index, integration.REBASE_INDEX_SQL, ["month"]),
+    "exogenous_lags": (integration.exogenous_lags, integration.EXOGENOUS_LAGS_SQL, ["office", "month"]),
+    "price_mix_effect": (customs.price_mix_effect, customs.PRICE_MIX_EFFECT_SQL, ["chapter"]),
+    "rolling_features": (series_reports.rolling_features, series_reports.ROLLING_FEATURES_SQL, ["office", "month"]),
+    "stationarize": (series_reports.stationarize, series_reports.STATIONARIZE_SQL, ["office", "month"]),
+    "calendar_features": (forecasting.calendar_features, series_reports.CALENDAR_FEATURES_SQL, ["office", "month"]),
+    "endpoint_growth": (series_reports.endpoint_growth, series_reports.ENDPOINT_GROWTH_SQL, ["office", "component"]),
+    "growth_decomposition": (series_reports.growth_decomposition, series_reports.GROWTH_DECOMPOSITION_SQL,
+                             ["office", "component"]),
+    "subperiod_comparison": (series_reports.subperiod_comparison, series_reports.SUBPERIOD_COMPARISON_SQL,
+                             ["office", "segment"]),
+    "classical_decomposition": (series_reports.classical_decomposition, series_reports.CLASSICAL_DECOMPOSITION_SQL,
+                                ["office", "month"]),
+    "change_points": (series_reports.change_points, series_reports.CHANGE_POINTS_SQL, ["office", "split_month"]),
+    "extreme_months": (series_reports.extreme_months, series_reports.EXTREME_MONTHS_SQL, ["office", "measure", "month"]),
+    "extreme_cooccurrence": (series_reports.extreme_cooccurrence, series_reports.EXTREME_COOCCURRENCE_SQL,
+                             ["office", "month"]),
+    "autocorrelation": (series_reports.autocorrelation, series_reports.AUTOCORRELATION_SQL, ["office", "lag"]),
+    "heteroscedasticity": (series_reports.heteroscedasticity, series_reports.HETEROSCEDASTICITY_SQL, ["office"]),
 }
 
 
