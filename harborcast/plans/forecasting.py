@@ -234,3 +234,79 @@ def cross_domain_ablation(spark: SparkSession, folder: str) -> DataFrame:
     own = F.max(F.when(F.col("model") == "own", F.col("wape"))).over(series_partition(keys))
     return m.select(F.col("model").alias("feature_set"), n_feat.cast("int").alias("n_features"),
                     F.bround("wape", 3).alias("wape"), F.bround(own - F.col("wape"), 3).alias("gain"))
+
+
+# SQL restatements (DuckDB) of the feature matrix, the baseline backtest and two reports built on them.
+_FEATURE_SQL_COLUMNS = ",\n  ".join(
+    [f"lag(y, {k}) OVER w AS lag_{k}" for k in features.TARGET_LAGS]
+    + [f"CASE WHEN count(y) OVER w{v} = {v} THEN {fn}(y) OVER w{v} END AS {name}_{v}"
+       for v in features.ROLLING_WINDOWS for name, fn in (("mean", "avg"), ("sd", "stddev_samp"))]
+    + ["CAST(month(month) AS INTEGER) AS month_number", "CAST(quarter(month) AS INTEGER) AS quarter",
+       "CAST(day(last_day(month)) AS INTEGER) AS days_in_month", "row_number() OVER w - 1 AS trend",
+       "sin(2 * pi() * month(month) / 12) AS month_sin", "cos(2 * pi() * month(month) / 12) AS month_cos"]
+    + [f"lag(rate, {k}) OVER w AS exchange_rate_lag_{k}" for k in features.EXTERNAL_LAGS]
+    + [f"lag(oni, {k}) OVER w AS oni_lag_{k}" for k in features.EXTERNAL_LAGS])
+
+FEATURE_MATRIX_SQL = f"""
+WITH panel AS ({customs.MONTHLY_SERIES_SQL}),
+r AS (SELECT month, rate FROM ({integration.RESAMPLE_MONTHLY_SQL}) WHERE rule = 'end_of_month'),
+k AS (SELECT date_trunc('month', month)::DATE AS month, oni_anomaly AS oni FROM climate_index),
+j AS (SELECT p.office, p.month, p.cif_usd AS y, r.rate, k.oni FROM panel p LEFT JOIN r ON r.month = p.month
+      LEFT JOIN k ON k.month = p.month),
+f AS (SELECT office, month, y,
+  {_FEATURE_SQL_COLUMNS}
+  FROM j WINDOW w AS (PARTITION BY office ORDER BY month),
+    w3 AS (PARTITION BY office ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+    w6 AS (PARTITION BY office ORDER BY month ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING),
+    w12 AS (PARTITION BY office ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT * FROM f WHERE y IS NOT NULL AND {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)}
+"""
+
+BASELINE_BACKTEST_SQL = f"""
+WITH fm AS ({FEATURE_MATRIX_SQL}),
+p AS (SELECT office, month, y, row_number() OVER w - 1 AS position, count(*) OVER (PARTITION BY office) AS n,
+        lag(y, 1) OVER w AS p1, lag(y, 12) OVER w AS p12, first_value(y) OVER w AS f_exp, lag(y, 36) OVER w AS f_sl
+      FROM fm WINDOW w AS (PARTITION BY office ORDER BY month)),
+opts AS (SELECT * FROM (VALUES (24, 'expanding'), (24, 'sliding'), (36, 'expanding'), (36, 'sliding')) t(n_cuts, mode)),
+models AS (SELECT unnest(['naive_1', 'seasonal_naive', 'drift']) AS model),
+g AS (SELECT p.*, o.n_cuts, o.mode, m.model,
+        CASE WHEN o.mode = 'expanding' THEN position ELSE least(position, 36) END AS train_size,
+        CASE WHEN o.mode = 'expanding' THEN f_exp ELSE f_sl END AS first
+      FROM p CROSS JOIN opts o CROSS JOIN models m WHERE position >= n - o.n_cuts AND n - o.n_cuts >= 36),
+f AS (SELECT *, CASE model WHEN 'naive_1' THEN p1 WHEN 'seasonal_naive' THEN CASE WHEN train_size >= 12 THEN p12 ELSE p1 END
+                ELSE p1 + (p1 - first) / nullif(train_size - 1, 0) END AS predicted FROM g)
+SELECT office, model, CAST(n_cuts AS INTEGER) AS n_cuts, mode, CAST(position AS INTEGER) AS position, month,
+  CAST(train_size AS INTEGER) AS train_size, y AS observed, predicted, y - predicted AS error,
+  abs(y - predicted) AS abs_error
+FROM f
+"""
+
+LEAKAGE_AUDIT_SQL = f"""
+WITH fm AS ({FEATURE_MATRIX_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT office, '{c}' AS feature, CAST({c} AS DOUBLE) AS x, y FROM fm" for c in FEATURES)})
+SELECT office, feature, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n_pairs,
+  CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0
+       THEN corr(y, x) END AS r,
+  coalesce(abs(CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END) > 0.999, false) AS suspect
+FROM long GROUP BY office, feature
+HAVING count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) >= 3
+"""
+
+CALIBRATE_ALERTS_SQL = f"""
+WITH panel AS ({customs.MONTHLY_SERIES_SQL}),
+s AS (SELECT office, cif_usd AS x, row_number() OVER w AS pos, count(*) OVER (PARTITION BY office) AS n,
+        100 * (cif_usd / nullif(lag(cif_usd, 12) OVER w, 0) - 1) AS yoy,
+        100 * (cif_usd / nullif(lag(cif_usd, 1) OVER w, 0) - 1) AS mom
+      FROM panel WINDOW w AS (PARTITION BY office ORDER BY month)),
+t AS (SELECT * FROM s WHERE pos <= n - 24),
+m AS (SELECT office, count(*) AS n_train, quantile_cont(x, 0.5) AS level_median, quantile_cont(yoy, 0.5) AS yoy_med,
+        count(yoy) AS n_yoy, quantile_cont(abs(mom), 0.75) AS q75, quantile_cont(abs(mom), 0.90) AS q90,
+        count(mom) AS n_mom FROM t GROUP BY office),
+d AS (SELECT t.office, quantile_cont(abs(t.x - m.level_median), 0.5) AS level_mad,
+        quantile_cont(abs(t.yoy - m.yoy_med), 0.5) AS yoy_mad
+      FROM t JOIN m ON m.office IS NOT DISTINCT FROM t.office GROUP BY t.office)
+SELECT m.office, m.n_train, m.level_median, d.level_mad,
+  CASE WHEN m.n_yoy > 8 THEN m.yoy_med END AS yoy_median, CASE WHEN m.n_yoy > 8 THEN d.yoy_mad END AS yoy_mad,
+  CASE WHEN m.n_mom > 8 THEN m.q75 ELSE 10.0 END AS watch_pct, CASE WHEN m.n_mom > 8 THEN m.q90 ELSE 20.0 END AS alert_pct
+FROM m JOIN d ON d.office IS NOT DISTINCT FROM m.office
+"""

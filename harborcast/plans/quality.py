@@ -316,3 +316,23 @@ SELECT w.column_name, CAST(w.expected_length AS INTEGER) AS expected_length, t.d
   coalesce(t.data_type <> 'VARCHAR', false) AS zero_loss_risk
 FROM widths w LEFT JOIN modal m USING (column_name) LEFT JOIN types t USING (column_name)
 """
+
+DOMAIN_VIOLATIONS_SQL = ("WITH " + decl.DELIVERED_FILES_SQL.strip() + ",\n"
+                         + decl.TYPED_DECLARATIONS_SQL.replace("{source}", "kept").strip() + ",\n" + r"""
+long AS (
+  SELECT 'cif_usd' AS variable, cif_usd AS x, raw_vacid AS raw, vacid AS txt, comma FROM typed
+  UNION ALL SELECT 'fob_usd', fob_usd, raw_vafodo, vafodo, comma FROM typed
+  UNION ALL SELECT 'net_kg', net_kg, raw_pnk, pnk, comma FROM typed
+  UNION ALL SELECT 'gross_kg', gross_kg, raw_pbk, pbk, comma FROM typed
+  UNION ALL SELECT 'freight_usd', freight_usd, raw_flete, flete, comma FROM typed
+  UNION ALL SELECT 'insurance_usd', insurance_usd, raw_seguros, seguros, comma FROM typed
+),
+v AS (SELECT variable, CASE WHEN isnan(x) OR abs(x) >= 1e300 THEN NULL ELSE x END AS v,
+        raw IS NOT NULL AND raw <> '' AND TRY_CAST(CASE WHEN comma THEN replace(replace(txt, '.', ''), ',', '.')
+                                                      ELSE txt END AS DOUBLE) IS NULL AS bad
+      FROM long)
+SELECT variable, count(v) AS n_values, count(*) FILTER (WHERE v < 0) AS negatives,
+  count(*) FILTER (WHERE v = 0) AS zeros, count(*) FILTER (WHERE v < 0) AS out_of_bounds,
+  count(*) FILTER (WHERE bad) AS non_numeric, min(v) AS min_value, max(v) AS max_value
+FROM v GROUP BY variable
+""")

@@ -142,7 +142,8 @@ def best_usable_lag(spark: SparkSession, folder: str) -> DataFrame:
 def extreme_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     ext = extreme_months(spark, folder).filter(
         (F.col("office") == customs.MAIN_OFFICE) & (F.col("measure") == "cif_usd"))
-    return summ.extreme_crosstab(customs.office_records(spark, folder), ext, "origin", "chapter", "cif_usd", top=10)
+    valued = customs.office_records(spark, folder).filter(F.col("cif_usd").isNotNull())
+    return summ.extreme_crosstab(valued, ext, "origin", "chapter", "cif_usd", top=10)
 
 
 # SQL restatement (DuckDB) for the series reports, over views named like the stored tables.
@@ -399,3 +400,84 @@ SELECT office, n_windows, r, slope,
        WHEN r < 0.2 THEN 'additive' ELSE 'mixed' END AS verdict
 FROM b
 """
+
+VALUE_HISTOGRAM_SQL = f"""
+WITH trusted AS ({customs.decl.TRUSTED_DECLARATIONS_SQL}),
+v AS (SELECT cif_usd AS x FROM trusted WHERE office IS NOT NULL AND ({customs.decl.OFFICE_KEY_SQL}) = '{customs.MAIN_OFFICE}'
+      AND cif_usd IS NOT NULL),
+r AS (SELECT min(x) AS mn, max(x) AS mx FROM v),
+b AS (SELECT CASE WHEN r.mx = r.mn THEN 1
+                  ELSE least(CAST(floor((x - r.mn) / ((r.mx - r.mn) / 30)) AS BIGINT) + 1, 30) END AS bin
+      FROM v CROSS JOIN r),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
+SELECT CAST(g.bin AS INTEGER) AS bin, r.mn + (g.bin - 1) * ((r.mx - r.mn) / 30) AS lower,
+  r.mn + g.bin * ((r.mx - r.mn) / 30) AS upper, coalesce(c.n, 0) AS count
+FROM (SELECT unnest(range(1, 31)) AS bin) g CROSS JOIN r LEFT JOIN c ON c.bin = g.bin
+"""
+
+TOP_RECORD_CONCENTRATION_SQL = f"""
+WITH trusted AS ({customs.decl.TRUSTED_DECLARATIONS_SQL}),
+v AS (SELECT {customs.decl.OFFICE_KEY_SQL} AS office, cif_usd AS x FROM trusted WHERE cif_usd IS NOT NULL),
+r AS (SELECT office, x, row_number() OVER (PARTITION BY office ORDER BY x DESC) AS rk,
+        count(*) OVER (PARTITION BY office) AS n FROM v),
+cuts AS (SELECT unnest([0.001, 0.01, 0.05, 0.10]::DOUBLE[]) AS cut)
+SELECT r.office, c.cut, any_value(r.n) AS n, CAST(greatest(1, ceil(any_value(r.n) * c.cut)) AS BIGINT) AS k,
+  100 * sum(r.x) FILTER (WHERE r.rk <= greatest(1, ceil(r.n * c.cut))) / nullif(sum(r.x), 0) AS share_pct
+FROM r CROSS JOIN cuts c GROUP BY r.office, c.cut
+"""
+
+CROSS_CORRELATION_SQL = f"""
+WITH v AS ({integration.INTEGRATE_MONTHLY_SQL}),
+t AS (SELECT *, row_number() OVER (ORDER BY month) AS i FROM v),
+long AS (
+  SELECT i, 'total' AS variable, cif_usd AS y, total AS x FROM t
+  UNION ALL SELECT i, 'exchange_rate', cif_usd, exchange_rate FROM t
+  UNION ALL SELECT i, 'oni_anomaly', cif_usd, oni_anomaly FROM t
+),
+modes AS (SELECT unnest(['stationary', 'difference', 'level']) AS mode),
+lg AS (SELECT l.*, m.mode, lag(y) OVER w AS py, lag(x) OVER w AS px,
+         coalesce(min(y) OVER p > 0, true) AS ypos, coalesce(min(x) OVER p > 0, true) AS xpos
+       FROM long l CROSS JOIN modes m
+       WINDOW w AS (PARTITION BY l.variable, m.mode ORDER BY l.i), p AS (PARTITION BY l.variable, m.mode)),
+tr AS (SELECT variable, mode, i,
+  CASE WHEN mode = 'level' THEN y WHEN mode = 'difference' OR NOT ypos THEN y - py
+       ELSE ln(CASE WHEN y > 0 THEN y END) - ln(CASE WHEN py > 0 THEN py END) END AS yt,
+  CASE WHEN mode = 'level' THEN x WHEN mode = 'difference' OR NOT xpos THEN x - px
+       ELSE ln(CASE WHEN x > 0 THEN x END) - ln(CASE WHEN px > 0 THEN px END) END AS xt
+  FROM lg),
+lags AS (SELECT CAST(unnest(range(0, 13)) AS INTEGER) AS lag),
+pairs AS (SELECT a.variable, a.mode, k.lag, a.yt, b.xt FROM tr a CROSS JOIN lags k
+          JOIN tr b ON b.variable = a.variable AND b.mode = a.mode AND b.i = a.i - k.lag
+          WHERE a.yt IS NOT NULL AND b.xt IS NOT NULL),
+agg AS (SELECT variable, mode, lag, count(*) AS n,
+          CASE WHEN count(*) >= 2 AND var_pop(yt) > 0 AND var_pop(xt) > 0 THEN corr(yt, xt) END AS r
+        FROM pairs GROUP BY ALL),
+grid AS (SELECT DISTINCT variable, mode FROM tr)
+SELECT g.variable, g.mode, k.lag, coalesce(a.n, 0) AS n, a.r,
+  CASE WHEN coalesce(a.n, 0) > 0 THEN 1.96 / sqrt(a.n) END AS band,
+  CASE WHEN coalesce(a.n, 0) > 2 AND a.r IS NOT NULL THEN abs(a.r) > 1.96 / sqrt(a.n) END AS significant,
+  k.lag >= 1 AS usable
+FROM grid g CROSS JOIN lags k LEFT JOIN agg a ON a.variable = g.variable AND a.mode = g.mode AND a.lag = k.lag
+"""
+
+BEST_USABLE_LAG_SQL = f"""
+WITH cc AS ({CROSS_CORRELATION_SQL}),
+ok AS (SELECT * FROM cc WHERE usable AND coalesce(significant, false)),
+best AS (SELECT variable, mode, arg_min(lag, struct_pack(a := -abs(r), l := lag)) AS lag,
+           arg_min(r, struct_pack(a := -abs(r), l := lag)) AS r FROM ok GROUP BY ALL)
+SELECT g.variable, g.mode, b.lag IS NOT NULL AS signal, b.lag, b.r
+FROM (SELECT DISTINCT variable, mode FROM cc) g LEFT JOIN best b USING (variable, mode)
+"""
+
+EXTREME_CROSSTAB_SQL = f"""
+WITH e AS (SELECT month FROM ({EXTREME_MONTHS_SQL}) WHERE office = '{customs.MAIN_OFFICE}' AND measure = 'cif_usd'),
+trusted AS ({customs.decl.TRUSTED_DECLARATIONS_SQL}),
+o AS (SELECT * FROM trusted WHERE office IS NOT NULL AND ({customs.decl.OFFICE_KEY_SQL}) = '{customs.MAIN_OFFICE}'
+      AND cif_usd IS NOT NULL AND month IN (SELECT month FROM e)),
+ro AS (SELECT origin FROM o GROUP BY origin ORDER BY sum(cif_usd) DESC, origin ASC NULLS LAST LIMIT 10),
+co AS (SELECT chapter FROM o GROUP BY chapter ORDER BY sum(cif_usd) DESC, chapter ASC NULLS LAST LIMIT 10),
+pairs AS (SELECT origin, chapter, sum(cif_usd) AS value FROM o GROUP BY ALL)
+SELECT ro.origin, co.chapter, coalesce(p.value, 0) AS value
+FROM ro CROSS JOIN co LEFT JOIN pairs p
+  ON p.origin IS NOT DISTINCT FROM ro.origin AND p.chapter IS NOT DISTINCT FROM co.chapter
+"""

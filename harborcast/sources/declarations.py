@@ -138,12 +138,11 @@ def write_trusted_declarations(trusted: DataFrame, path: str) -> str:
 
 
 # The trusted declarations restated in SQL (DuckDB dialect) over a view named
-# ``declarations``: the same cleaning rules, used to check the Spark job.
-TRUSTED_DECLARATIONS_SQL = r"""
-WITH raw AS (
-  SELECT *,
-    coalesce(TRY_CAST(regexp_extract(archive, '(?i)impo_([0-9]{4})', 1) AS INTEGER) >= 2021, false) AS comma,
-    CASE
+# ``declarations``: the same cleaning rules, used to check the Spark job. The
+# parts are reused by other restatements: the re-delivery filter, and the
+# typing of any relation with the delivered text columns and a ``comma`` flag.
+# Month number named by a delivery file path, in SQL (accent-folded, any case; first month in calendar order).
+MEMBER_MONTH_SQL = r"""CASE
       WHEN contains(lower(strip_accents(member)), 'enero') THEN 1
       WHEN contains(lower(strip_accents(member)), 'febrero') THEN 2
       WHEN contains(lower(strip_accents(member)), 'marzo') THEN 3
@@ -156,7 +155,12 @@ WITH raw AS (
       WHEN contains(lower(strip_accents(member)), 'octubre') THEN 10
       WHEN contains(lower(strip_accents(member)), 'noviembre') THEN 11
       WHEN contains(lower(strip_accents(member)), 'diciembre') THEN 12
-    END AS month_no
+    END"""
+
+DELIVERED_FILES_SQL = r"""raw AS (
+  SELECT *,
+    coalesce(TRY_CAST(regexp_extract(archive, '(?i)impo_([0-9]{4})', 1) AS INTEGER) >= 2021, false) AS comma,
+    {member_month} AS month_no
   FROM declarations
 ),
 files AS (SELECT DISTINCT archive, month_no FROM raw),
@@ -169,8 +173,10 @@ dropped AS (
 kept AS (
   SELECT r.* FROM raw r
   WHERE NOT EXISTS (SELECT 1 FROM dropped d WHERE d.archive = r.archive AND d.month_no = r.month_no)
-),
-texts AS (
+)
+""".replace("{member_month}", MEMBER_MONTH_SQL)
+
+TYPED_DECLARATIONS_SQL = r"""texts AS (
   SELECT archive, member, line_no, regimen, comma,
     CASE WHEN length(replace(trim(fech), '"', '')) < 4 THEN lpad(replace(trim(fech), '"', ''), 4, '0')
          ELSE replace(trim(fech), '"', '') END AS f,
@@ -181,11 +187,14 @@ texts AS (
     nullif(replace(trim(naban), '"', ''), '') AS naban, nullif(replace(trim(coda), '"', ''), '') AS coda,
     replace(trim(pbk), '"', '') AS pbk, replace(trim(pnk), '"', '') AS pnk, replace(trim(vafodo), '"', '') AS vafodo,
     replace(trim(flete), '"', '') AS flete, replace(trim(seguros), '"', '') AS seguros,
-    replace(trim(vacid), '"', '') AS vacid
-  FROM kept
+    replace(trim(vacid), '"', '') AS vacid,
+    trim(pbk) AS raw_pbk, trim(pnk) AS raw_pnk, trim(vafodo) AS raw_vafodo, trim(flete) AS raw_flete,
+    trim(seguros) AS raw_seguros, trim(vacid) AS raw_vacid
+  FROM {source}
 ),
 typed AS (
-  SELECT archive, member, line_no,
+  SELECT archive, member, line_no, comma, pbk, pnk, vafodo, flete, seguros, vacid, raw_pbk, raw_pnk, raw_vafodo,
+    raw_flete, raw_seguros, raw_vacid,
     CASE WHEN regexp_full_match(f, '[0-9]{4}') AND TRY_CAST(substr(f, 3, 2) AS INTEGER) BETWEEN 1 AND 12
          THEN make_date(2000 + coalesce(TRY_CAST(substr(f, 1, 2) AS INTEGER), 0),
                         greatest(1, least(12, coalesce(TRY_CAST(substr(f, 3, 2) AS INTEGER), 1))), 1) END AS month,
@@ -209,7 +218,9 @@ typed AS (
     TRY_CAST(CASE WHEN comma THEN replace(replace(vacid, '.', ''), ',', '.') ELSE vacid END AS DOUBLE) AS cif_usd
   FROM texts
 )
-SELECT archive, member, line_no, month, office, origin, shipped_from, purchase_country, department,
+"""
+
+TRUSTED_COLUMNS_SQL = r"""SELECT archive, member, line_no, month, office, origin, shipped_from, purchase_country, department,
   transport_mode, tariff_code, substr(tariff_code, 1, 2) AS chapter, unit, regime,
   CASE WHEN isnan(gross_kg) OR abs(gross_kg) >= 1e300 THEN NULL ELSE gross_kg END AS gross_kg,
   CASE WHEN isnan(net_kg) OR abs(net_kg) >= 1e300 THEN NULL ELSE net_kg END AS net_kg,
@@ -220,6 +231,10 @@ SELECT archive, member, line_no, month, office, origin, shipped_from, purchase_c
 FROM typed
 """
 
+TRUSTED_DECLARATIONS_SQL = ("WITH " + DELIVERED_FILES_SQL.strip() + ",\n"
+                            + TYPED_DECLARATIONS_SQL.replace("{source}", "kept").strip() + "\n"
+                            + TRUSTED_COLUMNS_SQL)
+
 # Office code as grouped in series, in SQL: trimmed, leading zeros removed, '0' when nothing is left.
 OFFICE_KEY_SQL = "CASE WHEN office IS NULL THEN NULL WHEN regexp_replace(trim(office), '^0+', '') = '' THEN '0' " \
                  "ELSE regexp_replace(trim(office), '^0+', '') END"

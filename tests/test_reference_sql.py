@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same_rows, duck
 
-from harborcast.plans import customs, forecasting, integration, port, quality, series_reports
+from harborcast.plans import customs, forecasting, ingest, integration, port, quality, series_reports
 
 CASES = {
     "harmonize_declarations": (customs.harmonize_declarations, customs.HARMONIZE_DECLARATIONS_SQL,
@@ -81,6 +81,22 @@ CASES = {
                              ["office", "month"]),
     "autocorrelation": (series_reports.autocorrelation, series_reports.AUTOCORRELATION_SQL, ["office", "lag"]),
     "heteroscedasticity": (series_reports.heteroscedasticity, series_reports.HETEROSCEDASTICITY_SQL, ["office"]),
+    "declaration_ingest": (ingest.declaration_ingest, ingest.DECLARATION_INGEST_SQL, ["archive", "member", "line_no"]),
+    "ingest_report": (ingest.ingest_report, ingest.INGEST_REPORT_SQL, ["archive", "member"]),
+    "member_manifest": (ingest.member_manifest, ingest.MEMBER_MANIFEST_SQL, ["archive", "member"]),
+    "domain_violations": (quality.domain_violations, quality.DOMAIN_VIOLATIONS_SQL, ["variable"]),
+    "value_histogram": (series_reports.value_histogram, series_reports.VALUE_HISTOGRAM_SQL, ["bin"]),
+    "top_record_concentration": (series_reports.top_record_concentration, series_reports.TOP_RECORD_CONCENTRATION_SQL,
+                                 ["office", "cut"]),
+    "cross_correlation": (series_reports.cross_correlation, series_reports.CROSS_CORRELATION_SQL,
+                          ["variable", "mode", "lag"]),
+    "best_usable_lag": (series_reports.best_usable_lag, series_reports.BEST_USABLE_LAG_SQL, ["variable", "mode"]),
+    "extreme_crosstab": (series_reports.extreme_crosstab, series_reports.EXTREME_CROSSTAB_SQL, ["origin", "chapter"]),
+    "feature_matrix": (forecasting.feature_matrix, forecasting.FEATURE_MATRIX_SQL, ["office", "month"]),
+    "baseline_backtest": (forecasting.baseline_backtest, forecasting.BASELINE_BACKTEST_SQL,
+                          ["office", "model", "n_cuts", "mode", "position"]),
+    "leakage_audit": (forecasting.leakage_audit, forecasting.LEAKAGE_AUDIT_SQL, ["office", "feature"]),
+    "calibrate_alerts": (forecasting.calibrate_alerts, forecasting.CALIBRATE_ALERTS_SQL, ["office"]),
 }
 
 
