@@ -31,13 +31,22 @@ def col_(c: str | Column) -> Column:
 
 def clean_text(c: str | Column) -> Column:
     """Trim and drop double quotes."""
-    return F.regexp_replace(F.trim(col_(c)), '"', "")
+    return F.replace(F.trim(col_(c)), F.lit('"'), F.lit(""))
+
+
+def keep_if(value: Column, test) -> Column:
+    """``value`` where ``test(value)`` holds, else null, with ``value`` evaluated once.
+
+    Writing ``when(test(v), v)`` repeats the whole expression of ``v``; when a
+    filter on the result is pushed below the projection that defines it, the
+    copies are no longer shared and an expensive parse runs several times.
+    """
+    return F.try_element_at(F.filter(F.array(value), test), F.lit(1))
 
 
 def clean_code(c: str | Column) -> Column:
     """A delivered code: trimmed, unquoted; empty or the numeric sentinel gives null."""
-    t = clean_text(c)
-    return F.when((t == "") | t.startswith("1.797"), F.lit(None).cast("string")).otherwise(t)
+    return keep_if(clean_text(c), lambda t: (t != "") & ~t.startswith("1.797"))
 
 
 def strip_zeros(c: str | Column) -> Column:
@@ -63,13 +72,12 @@ def parse_number(c: str | Column, decimal_comma: Column | bool) -> Column:
     becomes the decimal point. Unparsable text, NaN and the sentinel give null.
     """
     t = clean_text(c)
-    comma = F.regexp_replace(F.regexp_replace(t, r"\.", ""), ",", ".")
+    comma = F.replace(F.replace(t, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
     if isinstance(decimal_comma, Column):
         t = F.when(decimal_comma, comma).otherwise(t)
     elif decimal_comma:
         t = comma
-    v = t.try_cast("double")
-    return F.when(F.isnan(v) | (F.abs(v) >= SENTINEL_MAGNITUDE), F.lit(None).cast("double")).otherwise(v)
+    return keep_if(t.try_cast("double"), lambda v: ~F.isnan(v) & (F.abs(v) < SENTINEL_MAGNITUDE))
 
 
 def lenient_number(c: str | Column) -> Column:

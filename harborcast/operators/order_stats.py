@@ -49,10 +49,12 @@ def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     The passes below read them three or four times; storing the narrow
     projection avoids re-reading and re-parsing the source each time and cuts
-    the lineage, so a lost executor does not replay the source scan.
+    the lineage, so a lost executor does not replay the source scan. Nulls
+    are dropped after storing, so the filter is not pushed into the source
+    projection, where it would repeat the parsing expressions.
     """
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    return materialize(v)
+    stored = materialize(df.select(*keys, F.col(value).cast("double").alias("_v")))
+    return stored.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
 def _order_statistics_of(v: DataFrame, keys: list[str], targets: Sequence[Target], accuracy: int) -> DataFrame:

@@ -66,11 +66,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage (a reliable checkpoint in the shared folder).
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
-    Used where one small intermediate result, such as a backtest's detail,
-    feeds several reports: later stages read the stored rows instead of
-    recomputing the plan, and a lost executor does not replay the lineage.
+    Used where one intermediate result, such as a backtest's detail or the
+    value column of an exact-percentile report, feeds several passes: later
+    stages read the stored columns instead of recomputing the plan, and the
+    lineage is cut, so a lost executor does not replay the source scan. A
+    columnar table is much cheaper to write and read than an RDD checkpoint.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

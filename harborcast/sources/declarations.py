@@ -75,11 +75,16 @@ def redelivered_files(files: DataFrame) -> DataFrame:
 
 
 def drop_redeliveries(raw: DataFrame) -> DataFrame:
-    """Remove rows of a '_b' package that re-delivers a month its original package has."""
-    tagged = raw.withColumn("month_no", C.member_month("member"))
-    files = tagged.select("archive", "month_no").distinct()
-    dropped = redelivered_files(files)
-    return tagged.join(F.broadcast(dropped), ["archive", "month_no"], "left_anti").drop("month_no")
+    """Remove rows of a '_b' package that re-delivers a month its original package has.
+
+    The delivery month is read from the file path once per distinct file, not
+    once per row; the files to drop are at most one per package and month,
+    a set bounded by the delivery calendar, so it is broadcast to the rows.
+    """
+    files = raw.select("archive", "member").distinct().withColumn("month_no", C.member_month("member"))
+    dropped = redelivered_files(files.select("archive", "month_no").distinct())
+    dropped_files = files.join(F.broadcast(dropped), ["archive", "month_no"], "left_semi").select("archive", "member")
+    return raw.join(F.broadcast(dropped_files), ["archive", "member"], "left_anti")
 
 
 def comma_dialect() -> Column:
@@ -101,7 +106,8 @@ def harmonize_declarations(raw: DataFrame) -> DataFrame:
     decimal point up to 2020, a decimal comma (dots are thousands marks) after.
     Repeated rows are kept; audits count them.
     """
-    return drop_redeliveries(_complete(raw)).select(*trusted_projection(comma_dialect()))
+    kept = drop_redeliveries(_complete(raw)).withColumn("_comma", comma_dialect())
+    return kept.select(*trusted_projection(F.col("_comma")))
 
 
 def harmonize_with_source(raw: DataFrame) -> DataFrame:
@@ -109,8 +115,8 @@ def harmonize_with_source(raw: DataFrame) -> DataFrame:
 
     Audits of parse failures need the text each typed value came from.
     """
-    kept = drop_redeliveries(_complete(raw))
-    comma = comma_dialect()
+    kept = drop_redeliveries(_complete(raw)).withColumn("_comma", comma_dialect())
+    comma = F.col("_comma")
     return kept.select(*trusted_projection(comma), *[F.col(c).alias(f"src_{c}") for c in NUMBER_COLUMNS],
                        comma.alias("decimal_comma"))
 
