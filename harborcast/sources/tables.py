@@ -18,8 +18,9 @@ TABLES = (
     "declarations", "delivery_lines", "port_traffic", "official_totals",
     "exchange_rates", "climate_index", "event_catalog", "release_specs",
 )
-# Tables parsed row by row; the others are small dimensions read as they are.
-PARSED_TABLES = ("declarations", "delivery_lines")
+# Tables parsed line by line straight after the scan; declarations are spread later, after the
+# re-delivery filter, so that both sides of that self-join read the scan as it is.
+PARSED_TABLES = ("delivery_lines",)
 
 
 def table_path(folder: str, name: str) -> str:
