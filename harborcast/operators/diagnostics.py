@@ -244,30 +244,33 @@ def change_points(panel: DataFrame, value: str, keys: Sequence[str] = ("office",
             .select(*keys, F.col("month").alias("split_month"), "mean_before", "mean_after", "change_pct", "t", "rank"))
 
 
-def _transform(series: DataFrame, col: str, mode: str, keys: Sequence[str]) -> Column:
-    prev = F.lag(col, 1).over(series_window(keys))
-    if mode == "level":
-        return F.col(col)
-    if mode == "difference":
-        return F.col(col) - prev
+def _transformed(col: str, keys: Sequence[str]) -> Column:
+    """The column in the row's ``mode``: as is, first difference, or log difference when the series is positive."""
+    w = series_window(keys)
+    prev = F.lag(col, 1).over(w)
     positive = F.coalesce(F.min(F.col(col)).over(series_partition(keys)) > 0, F.lit(True))
-    return F.when(positive, F.when((F.col(col) > 0) & (prev > 0), F.log(F.col(col)) - F.log(prev))) \
-        .otherwise(F.col(col) - prev)
+    log_diff = F.when((F.col(col) > 0) & (prev > 0), F.log(F.col(col)) - F.log(prev))
+    return (F.when(F.col("mode") == "level", F.col(col))
+            .when((F.col("mode") == "difference") | ~positive, F.col(col) - prev)
+            .otherwise(log_diff))
 
 
 def cross_correlation(df: DataFrame, target: str, variables: Sequence[str],
                       modes: Sequence[str] = ("stationary", "difference", "level"), max_lag: int = 12,
                       keys: Sequence[str] = ()) -> DataFrame:
-    """corr(y_t, x_{t-k}) for k = 0..max_lag per variable and mode, with pair count, band and usability."""
+    """corr(y_t, x_{t-k}) for k = 0..max_lag per variable and mode, with pair count, band and usability.
+
+    The variables and modes are stacked once (one row per month, variable and
+    mode), so every transform, lag and correlation is one windowed plan
+    partitioned by (keys, variable, mode).
+    """
     keys = list(keys)
-    parts = None
-    for var in variables:
-        for mode in modes:
-            t = df.select(*keys, "month", _transform(df, target, mode, keys).alias("_yt"),
-                          _transform(df, var, mode, keys).alias("_xt"))
-            part = t.select(*keys, "month", "_yt", "_xt", F.lit(var).alias("variable"), F.lit(mode).alias("mode"))
-            parts = part if parts is None else parts.unionByName(part)
     gk = [*keys, "variable", "mode"]
+    stacked = df.select(*keys, "month", F.col(target).cast("double").alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("_x")) for v in variables])).alias("_v"))
+    stacked = stacked.select(*keys, "month", "_y", "_v.variable", "_v._x",
+                             F.explode(F.array(*[F.lit(m) for m in modes])).alias("mode"))
+    parts = stacked.select(*gk, "month", _transformed("_y", gk).alias("_yt"), _transformed("_x", gk).alias("_xt"))
     pairs = _lagged_pairs(parts, gk, "_xt", "_yt", max_lag)
     both = F.col("_y").isNotNull() & F.col("_x").isNotNull()
     per = pairs.groupBy(*gk, "lag").agg(F.count_if(both).alias("n"), pearson("_y", "_x").alias("r"))
