@@ -101,13 +101,14 @@ def _ridge_predict(X, y, x_new, alpha):
 def ridge_backtest(matrix: DataFrame, feature_sets: Mapping[str, Sequence[str]], keys: Sequence[str] = ("office",),
                    target: str = "y", cut_counts: Sequence[int] = CUT_COUNTS, modes: Sequence[str] = MODES,
                    min_train: int = MIN_TRAIN, window: int = SLIDING_WINDOW, alpha: float = RIDGE_ALPHA,
-                   log_target: bool = False) -> DataFrame:
+                   log_target: bool | Sequence[str] = False) -> DataFrame:
     """Ridge refit at every cut on earlier rows only, once per named feature set.
 
-    The set's name is the ``model`` column. With ``log_target`` the model fits
-    ln y and forecasts exp of the fit; a series with any y <= 0 gives no rows.
-    Features are standardised by the training rows' mean and population sd
-    (sd 0 counts as 1), so no later row influences a forecast.
+    The set's name is the ``model`` column. Sets named in ``log_target`` (or
+    every set, when it is True) fit ln y and forecast exp of the fit; for them
+    a series with any y <= 0 gives no rows. Features are standardised by the
+    training rows' mean and population sd (sd 0 counts as 1), so no later row
+    influences a forecast. All sets of a series are fitted in one task.
     """
     import numpy as np
     import pandas as pd
@@ -115,27 +116,30 @@ def ridge_backtest(matrix: DataFrame, feature_sets: Mapping[str, Sequence[str]],
     keys = list(keys)
     sets = {name: list(cols) for name, cols in feature_sets.items()}
     all_features = sorted({c for cols in sets.values() for c in cols})
+    logged = set(sets) if log_target is True else set(log_target or ())
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month").reset_index(drop=True)
         n = len(pdf)
         y = pdf["_y"].to_numpy(dtype=float)
         rows = []
-        usable = not (log_target and (np.any(~np.isfinite(y)) or np.any(y <= 0)))
-        fit_y = np.log(y) if (usable and log_target) else y
-        if usable:
-            for name, cols in sets.items():
-                X = pdf[cols].to_numpy(dtype=float)
-                for n_cuts in cut_counts:
-                    if n - n_cuts < min_train:
-                        continue
-                    for mode in modes:
-                        for p in range(n - n_cuts, n):
-                            start = 0 if mode == "expanding" else max(0, p - window)
-                            pred = _ridge_predict(X[start:p], fit_y[start:p], X[p], alpha)
-                            if log_target:
-                                pred = float(np.exp(pred))
-                            rows.append((name, n_cuts, mode, p, pdf["month"].iloc[p], p - start, y[p], pred))
+        positive = bool(np.all(np.isfinite(y)) and np.all(y > 0))
+        for name, cols in sets.items():
+            as_log = name in logged
+            if as_log and not positive:
+                continue
+            fit_y = np.log(y) if as_log else y
+            X = pdf[cols].to_numpy(dtype=float)
+            for n_cuts in cut_counts:
+                if n - n_cuts < min_train:
+                    continue
+                for mode in modes:
+                    for p in range(n - n_cuts, n):
+                        start = 0 if mode == "expanding" else max(0, p - window)
+                        pred = _ridge_predict(X[start:p], fit_y[start:p], X[p], alpha)
+                        if as_log:
+                            pred = float(np.exp(pred))
+                        rows.append((name, n_cuts, mode, p, pdf["month"].iloc[p], p - start, y[p], pred))
         res = pd.DataFrame(rows, columns=["model", "n_cuts", "mode", "position", "month", "train_size",
                                           "observed", "predicted"])
         for k in reversed(keys):

@@ -80,9 +80,7 @@ def _baselines(fm: DataFrame) -> DataFrame:
 
 
 def _ridges(fm: DataFrame) -> DataFrame:
-    plain = backtest.ridge_backtest(fm, {"ridge": FEATURES}, OFFICE)
-    logged = backtest.ridge_backtest(fm, {"ridge_log": FEATURES}, OFFICE, log_target=True)
-    return plain.unionByName(logged)
+    return backtest.ridge_backtest(fm, {"ridge": FEATURES, "ridge_log": FEATURES}, OFFICE, log_target=["ridge_log"])
 
 
 def baseline_backtest(spark: SparkSession, folder: str) -> DataFrame:

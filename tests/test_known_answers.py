@@ -168,3 +168,26 @@ def test_alert_levels_and_reasons(spark):
     assert wild.level == "alert"
     assert "outside the prediction interval" in wild.reasons and "month-on-month change is large" in wild.reasons
     assert wild.pct_rank_all == 100.0 and wild.mom_pct == pytest.approx(100 * (200 / ys[50] - 1))
+
+
+def test_log_ridge_is_exp_of_a_fit_on_logs(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(9)
+    n = 45
+    x = rng.normal(size=n)
+    y = np.exp(2 + 0.5 * x + rng.normal(scale=0.05, size=n))
+    df = spark.createDataFrame([("35", month(i), float(y[i]), float(x[i])) for i in range(n)],
+                               "office string, month date, y double, a double")
+    rows = backtest.ridge_backtest(df, {"plain": ["a"], "logged": ["a"]}, cut_counts=(3,), modes=("expanding",),
+                                   min_train=36, log_target=["logged"]).collect()
+    got = {(r.model, r.position): r.predicted for r in rows}
+    for p in range(n - 3, n):
+        xt, lt = x[:p], np.log(y[:p])
+        z = (xt - xt.mean()) / xt.std()
+        b = (z @ (lt - lt.mean())) / (z @ z + 1.0)
+        assert got[("logged", p)] == pytest.approx(np.exp(lt.mean() + b * (x[p] - xt.mean()) / xt.std()), rel=1e-9)
+        assert ("plain", p) in got
+    negative = df.withColumn("y", F.col("y") - 100)
+    assert backtest.ridge_backtest(negative, {"logged": ["a"]}, cut_counts=(3,), modes=("expanding",),
+                                   log_target=True).count() == 0
