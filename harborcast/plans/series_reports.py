@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators import composition as comp
+from harborcast.operators import decomposition
 from harborcast.operators import diagnostics as diag
 from harborcast.operators import summaries as summ
 from harborcast.plans import customs, integration
@@ -118,6 +119,11 @@ def classical_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     return diag.classical_decomposition(panel(spark, folder), "cif_usd", OFFICE)
 
 
+def stl_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust seasonal-trend decomposition of each office's monthly value."""
+    return decomposition.stl_decomposition(panel(spark, folder), "cif_usd", OFFICE)
+
+
 def autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
     return diag.autocorrelation(panel(spark, folder), "cif_usd", OFFICE, max_lag=24)
 

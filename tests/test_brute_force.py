@@ -109,3 +109,22 @@ def test_conformal_bounds_use_only_earlier_errors(spark):
         plo, phi = np.percentile(rel, [10, 90])
         p = got[("proportional", j)]
         assert p.lower == pytest.approx(pred[j] * (1 + plo)) and p.upper == pytest.approx(pred[j] * (1 + phi))
+
+
+def test_stl_recovers_a_planted_season_and_isolates_an_outlier(spark):
+    from harborcast.operators import decomposition
+
+    rng = np.random.default_rng(4)
+    t = np.arange(120)
+    season = 10 * np.sin(2 * np.pi * t / 12)
+    x = 100 + 0.5 * t + season + rng.normal(0, 1, 120)
+    x[50] += 60
+    rows = [("35", (pd.Timestamp(2012, 1, 1) + pd.DateOffset(months=i)).date(), float(v)) for i, v in enumerate(x)]
+    rows += [("short", (pd.Timestamp(2012, 1, 1) + pd.DateOffset(months=i)).date(), 1.0) for i in range(10)]
+    df = spark.createDataFrame(rows, "office string, month date, v double")
+    got = decomposition.stl_decomposition(df, "v").toPandas().sort_values(["office", "month"])
+    main = got[got.office == "35"]
+    assert np.allclose(main["trend"] + main["seasonal"] + main["residual"], main["value"])
+    assert np.corrcoef(main["seasonal"], season)[0, 1] > 0.99
+    assert main["residual"].abs().idxmax() == main.index[50] and main["residual"].iloc[50] > 50
+    assert got[got.office == "short"]["trend"].isna().all()
