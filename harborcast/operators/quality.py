@@ -79,6 +79,12 @@ def exclusion_ledger(df: DataFrame, rules: Sequence[tuple[str, Column | None]])
                           F.col("rows_out").cast("bigint"), "pct_removed"), survivors)
 
 
+def type_name(data_type) -> str:
+    """Spark's simple type name; timestamps with or without a zone are both reported as 'timestamp'."""
+    name = data_type.simpleString()
+    return "timestamp" if name == "timestamp_ntz" else name
+
+
 def schema_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """Per table and column: type, rows, nulls, exact distinct non-null values, and type count per name."""
     parts = None
@@ -87,7 +93,7 @@ def schema_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
         for i, c in enumerate(df.columns):
             aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.count_distinct(F.col(c)).alias(f"_d{i}")]
         one = df.agg(*aggs)
-        rows = [F.struct(F.lit(c).alias("column_name"), F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+        rows = [F.struct(F.lit(c).alias("column_name"), F.lit(type_name(df.schema[c].dataType)).alias("data_type"),
                          F.col(f"_n{i}").alias("n_nulls"), F.col(f"_d{i}").alias("n_distinct"))
                 for i, c in enumerate(df.columns)]
         part = one.select(F.lit(name).alias("source"), F.col("_rows").alias("n_rows"), _stack(rows).alias("_c")).select(
