@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from harborcast.operators import integrate as integ
 from harborcast.operators import intervals, quality as qa, series
 from harborcast.plans import customs, forecasting, integration, port
+from harborcast.plans import quality as quality_plan
 from harborcast.session import scratch_path
+from harborcast.sources import declarations as decl
 from harborcast.sources import movements as mv
 from harborcast.sources.sinks import publish_table, read_published
 from harborcast.sources.tables import read_table
@@ -44,6 +46,13 @@ def run_refresh(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
         ("port_series", flows, ["zone", "month"]),
         ("customs_series", panel, ["office", "month"]),
     ]), out, "audit/duplicate_audit")
+    for layer, df, key in (("raw_declarations", raw, ["archive", "member", "line_no"]),
+                           ("movements", moves, ["zone", "operator", "cargo_type", "month"])):
+        _publish(qa.repeated_key_samples(df, key, 5), out, f"audit/repeated_keys/{layer}")
+    office_rows = trusted.filter(decl.office_key("office") == customs.MAIN_OFFICE)
+    ledger, survivors = qa.exclusion_ledger(office_rows, quality_plan.analysis_rules())
+    _publish(ledger, out, "audit/exclusion_ledger")
+    _publish(survivors, out, "trusted/analysis_declarations")
     _publish(series.continuity_report(flows, keys=["zone"]), out, "audit/continuity_report")
     _publish(qa.movement_quality(moves, keys=["zone"]), out, "audit/movement_quality")
 
@@ -53,6 +62,9 @@ def run_refresh(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     context = [integration.exchange_rate_monthly(spark, folder), integration.climate(spark, folder)]
     integrated = _publish(integ.integrate_monthly(office.drop("office"), zone.drop("zone"), context)
                           .select(*integration.INTEGRATED_COLUMNS), out, "surface/integrated")
+    calendar = _publish(integ.availability_calendar(read_table(spark, folder, "release_specs"), integrated), out,
+                        "audit/availability_calendar")
+    _publish(integ.unavailable_summary(calendar), out, "audit/unavailable_indicators")
 
     ev = forecasting.Evaluation(spark, folder, panel)
     _publish(ev.detail, out, "surface/backtest_detail")

@@ -111,3 +111,19 @@ def test_stream_restart_equals_batch(spark, tiny, workdir):
     assert len(got) == len(want)
     assert (got["n_records"].to_numpy() == want["n_records"].to_numpy()).all()
     assert got["cif_usd"].to_numpy() == pytest.approx(want["cif_usd"].to_numpy(), rel=1e-9)
+
+
+def test_vintage_upsert_equals_the_merge_of_all_vintages(spark, small, workdir):
+    from harborcast.sources import official
+
+    rows = spark.read.parquet(os.path.join(small, "official_totals.parquet"))
+    vintages = sorted(r.vintage for r in rows.select("vintage").distinct().collect())
+    store = os.path.join(workdir, "official")
+    for v in reversed(vintages):
+        official.upsert_vintage(spark, store, rows.filter(F.col("vintage") == v))
+    official.upsert_vintage(spark, store, rows.filter(F.col("vintage") == vintages[-1]))
+    got = spark.read.parquet(os.path.join(store, "latest")).toPandas().sort_values(["office", "month"])
+    want = official.merge_latest_vintage(rows).toPandas().sort_values(["office", "month"])
+    assert len(got) == len(want)
+    assert (got["vintage"].to_numpy() == want["vintage"].to_numpy()).all()
+    assert (got["revised"].to_numpy() == want["revised"].to_numpy()).all()
