@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborcast.functions import columns as C
-from harborcast.operators.common import series_partition, series_window
+from harborcast.operators.common import series_partition, series_window, spread_groups
 
 CUT_COUNTS = (24, 36)
 MODES = ("expanding", "sliding")
@@ -151,5 +151,5 @@ def ridge_backtest(matrix: DataFrame, feature_sets: Mapping[str, Sequence[str]],
                           "train_size int", "observed double", "predicted double"])
     data = matrix.select(*keys, "month", F.col(target).cast("double").alias("_y"),
                          *[F.col(c).cast("double").alias(c) for c in all_features])
-    fitted = data.groupBy(*keys).applyInPandas(per_series, schema)
+    fitted = spread_groups(data, keys).groupBy(*keys).applyInPandas(per_series, schema)
     return finish_detail(fitted, keys)

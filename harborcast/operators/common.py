@@ -55,3 +55,14 @@ def series_window(keys: Sequence[str], order: str | Column = "month") -> WindowS
 def series_partition(keys: Sequence[str]) -> WindowSpec:
     keys = list(keys)
     return Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+
+
+def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition by the group keys into twice the default parallelism.
+
+    Grouped Python stages (per-series fits) are CPU-heavy but move little
+    data; adaptive execution would merge their small shuffle partitions into
+    one task and run every group in sequence. An explicit partition count
+    keeps the groups spread over all cores.
+    """
+    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism, *keys)

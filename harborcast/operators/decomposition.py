@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harborcast.operators.common import spread_groups
+
 PERIOD = 12
 SEASONAL_SPAN = 7
 INNER_PASSES = 2
@@ -128,4 +130,4 @@ def stl_decomposition(panel: DataFrame, value: str, keys: Sequence[str] = ("offi
     schema = ", ".join([f"{k} {panel.schema[k].dataType.simpleString()}" for k in keys]
                        + ["month date", "value double", "trend double", "seasonal double", "residual double"])
     rows = panel.filter(F.col(value).isNotNull()).select(*keys, "month", F.col(value).cast("double").alias("value"))
-    return rows.groupBy(*keys).applyInPandas(per_series, schema)
+    return spread_groups(rows, keys).groupBy(*keys).applyInPandas(per_series, schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborcast.operators import alerts, backtest, features, intervals, metrics
+from harborcast.operators import alerts, backtest, boosting, features, intervals, metrics
 from harborcast.operators.common import series_partition, series_window
 from harborcast.plans import customs, integration, port
 from harborcast.session import materialize
@@ -91,6 +91,11 @@ def ridge_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return _ridges(_feature_matrix(spark, folder))
 
 
+def boosted_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward backtest of boosted regression trees on every office's feature matrix."""
+    return boosting.boosted_backtest(stored_feature_matrix(spark, folder), FEATURES, OFFICE)
+
+
 class Evaluation:
     """Backtest detail, metrics and leaderboard of one folder, each computed once."""
 

@@ -191,3 +191,29 @@ def test_log_ridge_is_exp_of_a_fit_on_logs(spark):
     negative = df.withColumn("y", F.col("y") - 100)
     assert backtest.ridge_backtest(negative, {"logged": ["a"]}, cut_counts=(3,), modes=("expanding",),
                                    log_target=True).count() == 0
+
+
+def test_boosted_forecasts_use_only_earlier_rows(spark):
+    import numpy as np
+
+    from harborcast.operators import boosting
+
+    rng = np.random.default_rng(3)
+    n = 64
+    x = rng.normal(size=n)
+    y = np.where(x > 0, 50.0, 10.0) + rng.normal(scale=0.5, size=n)
+    rows = [("35", month(i), float(y[i]), float(x[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "office string, month date, y double, a double")
+    base = {(r.mode, r.position): r for r in boosting.boosted_backtest(df, ["a"], cut_counts=(4,), rounds=50).collect()}
+    assert {p for _, p in base} == set(range(n - 4, n))
+    assert all(r.train_size == (r.position if m == "expanding" else 36) for (m, _), r in base.items())
+    changed = spark.createDataFrame(rows[:-1] + [("35", month(n - 1), 1e6, float(x[-1]))], df.schema)
+    again = {(r.mode, r.position): r.predicted for r in boosting.boosted_backtest(
+        changed, ["a"], cut_counts=(4,), rounds=50).collect()}
+    for (mode, p), r in base.items():
+        assert again[(mode, p)] == r.predicted
+        if mode == "sliding":
+            # 36 rows cannot form two leaves of 20: every tree is empty and the forecast is the window mean.
+            assert r.predicted == pytest.approx(y[p - 36:p].mean())
+        else:
+            assert abs(r.predicted - r.observed) < 10
