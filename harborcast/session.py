@@ -8,7 +8,6 @@ temporary folder is created for this process.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,13 +52,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/harborcast/{name}-{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    if is_local_path(path):
-        return os.path.exists(path.replace("file://", ""))
+    """Whether ``path`` (a plain path or any file-system URI) exists, asked of the Hadoop file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -1,0 +1,120 @@
+"""Reading delivered yearly packages: ZIP archives holding monthly ZIPs or loose CSV files.
+
+A ZIP archive does not split, and the ``binaryFile`` source would hold a whole
+archive in one value (with a 2 GB cap), so the work is organised by member:
+
+1. the archives are listed with the ``binaryFile`` source, reading only
+   their path, size and time (the content column is pruned);
+2. one task per archive lists its members; a monthly inner ZIP is opened to
+   list the CSV files inside it;
+3. the members are spread over the cluster and each task streams one
+   member's lines in Arrow batches, decoding Latin-1 as delivered.
+
+The result has the shape of the line table (archive, member, line_no, line)
+that the parsing job reads. Archives must sit on a file system every
+executor can open (a shared mount). File digests stream each archive in
+chunks, so memory stays bounded whatever the archive size.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import io
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ENCODING = "latin-1"
+BATCH_LINES = 10000
+CHUNK_BYTES = 1 << 20
+
+
+def local_path(uri: str) -> str:
+    return uri[len("file:"):] if uri.startswith("file:") else uri
+
+
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, archive, bytes, modified) of every ``*.zip`` under ``folder``; contents are not read."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
+             .load(folder))
+    return files.select("path", F.element_at(F.split("path", "/"), -1).alias("archive"),
+                        F.col("length").alias("bytes"), F.col("modificationTime").alias("modified"))
+
+
+def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for path, archive in zip(pdf["path"], pdf["archive"]):
+            with zipfile.ZipFile(local_path(path)) as outer:
+                for name in outer.namelist():
+                    lower = name.lower()
+                    if lower.endswith(".zip"):
+                        with zipfile.ZipFile(io.BytesIO(outer.read(name))) as inner:
+                            rows += [(path, archive, f"{name}/{n}", name, n) for n in inner.namelist()
+                                     if n.lower().endswith(".csv")]
+                    elif lower.endswith(".csv"):
+                        rows.append((path, archive, name, None, name))
+        yield pd.DataFrame(rows, columns=["path", "archive", "member", "inner_zip", "file"])
+
+
+def _strip_end(line: str) -> str:
+    if line.endswith("\n"):
+        line = line[:-1]
+    return line[:-1] if line.endswith("\r") else line
+
+
+def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for path, archive, member, inner_zip, file in pdf[["path", "archive", "member", "inner_zip", "file"]].itertuples(
+                index=False, name=None):
+            with zipfile.ZipFile(local_path(path)) as outer:
+                if inner_zip:
+                    source = zipfile.ZipFile(io.BytesIO(outer.read(inner_zip)))
+                else:
+                    source = outer
+                with source.open(file) as raw:
+                    text = io.TextIOWrapper(raw, encoding=ENCODING, newline="")
+                    buf = []
+                    for no, line in enumerate(text, start=1):
+                        buf.append((archive, member, no, _strip_end(line)))
+                        if len(buf) >= BATCH_LINES:
+                            yield pd.DataFrame(buf, columns=["archive", "member", "line_no", "line"])
+                            buf = []
+                    if buf:
+                        yield pd.DataFrame(buf, columns=["archive", "member", "line_no", "line"])
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every CSV member of the packages under ``folder``: (archive, member, line_no, line)."""
+    archives = list_archives(spark, folder).select("path", "archive")
+    members = archives.repartition("path").mapInPandas(
+        _members, "path string, archive string, member string, inner_zip string, file string")
+    spread = members.repartition(2 * spark.sparkContext.defaultParallelism, "archive", "member")
+    return spread.mapInPandas(_lines, "archive string, member string, line_no bigint, line string")
+
+
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            h = hashlib.sha256()
+            with open(local_path(path), "rb") as f:
+                for chunk in iter(lambda: f.read(CHUNK_BYTES), b""):
+                    h.update(chunk)
+            out.append((path, h.hexdigest()))
+        yield pd.DataFrame(out, columns=["path", "sha256"])
+
+
+def archive_manifest(spark: SparkSession, folder: str, source: str | None = None, licence: str | None = None
+                     ) -> DataFrame:
+    """Per archive file: name, path, bytes, SHA-256, modification time, registration time and source details."""
+    archives = list_archives(spark, folder)
+    digests = archives.select("path").repartition(2 * spark.sparkContext.defaultParallelism, "path").mapInPandas(
+        _digests, "path string, sha256 string")
+    return archives.join(digests, "path").select(
+        F.col("archive").alias("name"), "path", "bytes", "sha256", "modified",
+        F.current_timestamp().alias("registered"), F.lit(source).cast("string").alias("source"),
+        F.lit(licence).cast("string").alias("licence"))
