@@ -107,7 +107,7 @@ def harmonize_declarations(raw: DataFrame) -> DataFrame:
     decimal point up to 2020, a decimal comma (dots are thousands marks) after.
     Repeated rows are kept; audits count them.
     """
-    kept = spread(drop_redeliveries(_complete(raw))).withColumn("_comma", comma_dialect())
+    kept = spread(drop_redeliveries(_complete(raw)), raw).withColumn("_comma", comma_dialect())
     return kept.select(*trusted_projection(F.col("_comma")))
 
 
@@ -116,7 +116,7 @@ def harmonize_with_source(raw: DataFrame) -> DataFrame:
 
     Audits of parse failures need the text each typed value came from.
     """
-    kept = spread(drop_redeliveries(_complete(raw))).withColumn("_comma", comma_dialect())
+    kept = spread(drop_redeliveries(_complete(raw)), raw).withColumn("_comma", comma_dialect())
     comma = F.col("_comma")
     return kept.select(*trusted_projection(comma), *[F.col(c).alias(f"src_{c}") for c in NUMBER_COLUMNS],
                        comma.alias("decimal_comma"))

@@ -27,10 +27,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition round-robin to the default parallelism only when the scan has fewer tasks than that."""
+def too_few_tasks(scan: DataFrame) -> bool:
+    """Whether a scan yields fewer tasks than the cluster has cores.
+
+    Ask this of a plain scan: for a plan with joins, computing the partition
+    count makes adaptive execution run the join's stages on the spot.
+    """
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Repartition round-robin to the default parallelism when ``scan`` (default ``df``) has fewer tasks."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if too_few_tasks(scan if scan is not None else df) else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
