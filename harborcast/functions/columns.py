@@ -80,12 +80,6 @@ def parse_number(c: str | Column, decimal_comma: Column | bool) -> Column:
     return keep_if(t.try_cast("double"), lambda v: ~F.isnan(v) & (F.abs(v) < SENTINEL_MAGNITUDE))
 
 
-def lenient_number(c: str | Column) -> Column:
-    """Trimmed text to double; null, empty or unparsable gives null."""
-    v = F.trim(col_(c)).try_cast("double")
-    return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
-
-
 def month_from_yymm(c: str | Column) -> Column:
     """A YYMM reference month ('1201' is 2012-01) to the first day of that month.
 
@@ -141,8 +135,3 @@ def month_start_from_text(c: str | Column) -> Column:
 def safe_div(a: str | Column, b: str | Column) -> Column:
     """a / b, null when b is 0 or either is null."""
     return F.try_divide(col_(a), F.when(col_(b) != 0, col_(b)))
-
-
-def null_safe_double(c: str | Column) -> Column:
-    x = col_(c).cast("double")
-    return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)

@@ -131,11 +131,3 @@ def median_ratio(df: DataFrame, numerator: str, denominator: str, factor: float
     """Median over months of numerator * factor / denominator, where both exist and denominator != 0."""
     r = df.select(*keys, (F.col(numerator) * factor / F.when(F.col(denominator) != 0, F.col(denominator))).alias("_r"))
     return r.groupBy(*keys).agg(F.count("_r").alias("n_months"), F.median("_r").alias("median_ratio"))
-
-
-def row_position(keys: Sequence[str]):
-    return F.row_number().over(series_window(keys)) - 1
-
-
-def series_count(keys: Sequence[str]):
-    return F.count(F.lit(1)).over(series_partition(keys))

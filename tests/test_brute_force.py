@@ -1,4 +1,7 @@
-"""Distributed operators against direct single-machine computations on the same rows."""
+"""Distributed operators against direct single-machine computations on the same rows.
+
+The series and values built here are made up for the tests; the file digests use the stored test tables.
+"""
 
 from __future__ import annotations
 

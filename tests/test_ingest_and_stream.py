@@ -127,3 +127,13 @@ def test_vintage_upsert_equals_the_merge_of_all_vintages(spark, small, workdir):
     assert len(got) == len(want)
     assert (got["vintage"].to_numpy() == want["vintage"].to_numpy()).all()
     assert (got["revised"].to_numpy() == want["revised"].to_numpy()).all()
+
+
+def test_trusted_declarations_are_published_by_reference_year(spark, tiny, workdir):
+    trusted = decl.harmonize_declarations(spark.read.parquet(os.path.join(tiny, "declarations.parquet")))
+    path = os.path.join(workdir, "trusted")
+    decl.write_trusted_declarations(trusted, path)
+    decl.write_trusted_declarations(trusted, path)
+    years = {d for d in os.listdir(path) if d.startswith("year=")}
+    assert years and len(years) == trusted.select(F.year("month")).distinct().count()
+    assert spark.read.parquet(path).count() == trusted.count()

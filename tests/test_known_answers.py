@@ -1,4 +1,7 @@
-"""Hand-computed answers for metrics, baselines, concentration, audits and windows on small built frames."""
+"""Hand-computed answers for metrics, baselines, concentration, audits and windows on small built frames.
+
+Every series, office code and value here is made up for the tests.
+"""
 
 from __future__ import annotations
 
