@@ -163,3 +163,51 @@ def test_variance_inflation_matches_least_squares(spark, small):
         r2 = 0.0 if sst == 0 else min(max(1 - (res ** 2).sum() / sst, 0.0), 1.0)
         assert got[name].r2 == pytest.approx(r2, abs=1e-9)
         assert got[name].redundant == (r2 >= 0.9)
+
+
+def test_metrics_skill_and_scaled_error_recomputed(spark, small, evaluation):
+    detail = evaluation["detail"]
+    ev = forecasting.Evaluation(spark, small)
+    m = ev.metrics().toPandas().set_index(["office", "model", "n_cuts", "mode"])
+    sk = ev.skill().toPandas().set_index(["office", "model", "n_cuts", "mode"])
+    sc = ev.scaled().toPandas().set_index(["office", "model", "n_cuts", "mode"])
+    fm = ev.matrix.toPandas().sort_values(["office", "month"])
+    for key, g in detail.groupby(["office", "model", "n_cuts", "mode"]):
+        e, y = g.observed - g.predicted, g.observed
+        r = m.loc[key]
+        assert r["mae"] == pytest.approx(e.abs().mean()) and r["rmse"] == pytest.approx(math.sqrt((e ** 2).mean()))
+        assert r["wape"] == pytest.approx(100 * e.abs().sum() / y.abs().sum())
+        assert r["bias"] == pytest.approx(e.mean()) and r["max_abs_error"] == pytest.approx(e.abs().max())
+        office, model, cuts, mode = key
+        bench = detail[(detail.office == office) & (detail.model == "seasonal_naive") & (detail.n_cuts == cuts)
+                       & (detail["mode"] == mode)].set_index("position")
+        both = g.set_index("position").join(bench, rsuffix="_b", how="inner")
+        assert sk.loc[key, "pct_cuts_won"] == pytest.approx(100 * (both.abs_error < both.abs_error_b).mean())
+        assert sk.loc[key, "skill"] == pytest.approx(100 * (1 - r["mae"] / bench.abs_error.mean()))
+        ys = fm[fm.office == office]["y"].to_numpy()
+        hist = ys[:len(ys) - cuts]
+        for season in (1, 12):
+            scale = np.abs(hist[season:] - hist[:-season]).mean() if len(hist) > season else None
+            want = None if not scale else r["mae"] / scale
+            got = sc.loc[key, f"mase_{season}"]
+            assert (got is None or math.isnan(got)) if want is None else got == pytest.approx(want)
+
+
+def test_residual_intervals_from_all_champion_errors(spark, small, evaluation):
+    detail, champs = evaluation["detail"], evaluation["champions"]
+    got = forecasting.residual_interval(spark, small).toPandas()
+    for row in champs.itertuples():
+        d = detail[(detail.office == row.office) & (detail.model == row.champion) & (detail.n_cuts == 24)
+                   & (detail["mode"] == "expanding")].sort_values("position")
+        err = d.error.to_numpy()
+        rel = (d.error / d.predicted)[d.predicted != 0].to_numpy()
+        for kind, sample in (("quantile", err), ("proportional", rel)):
+            g = got[(got.office == row.office) & (got.kind == kind)].sort_values("position")
+            assert list(g.position) == list(d.position)
+            if len(sample) < 8:
+                assert g.lower.isna().all()
+                continue
+            lo, hi = np.percentile(sample, [10, 90])
+            p = d.predicted.to_numpy()
+            want_lo, want_hi = (p + lo, p + hi) if kind == "quantile" else (p * (1 + lo), p * (1 + hi))
+            assert np.allclose(g.lower, want_lo) and np.allclose(g.upper, want_hi)
