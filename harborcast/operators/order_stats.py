@@ -33,7 +33,7 @@ Target = tuple[float, Callable[[Column], Column]]
 
 
 def order_statistics(df: DataFrame, keys: Sequence[str], value: str, targets: Sequence[Target],
-                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                     accuracy: int = DEFAULT_ACCURACY, stored: bool = False) -> DataFrame:
     """Values at given 0-based ascending ranks, per key.
 
     ``targets`` is a list of (fraction_hint, rank_of_n): the fraction of the
@@ -41,10 +41,10 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str, targets: Se
     the key's count column to the rank column. Returns (keys, _n, _x0, _x1, ...).
     """
     keys = list(keys)
-    return _order_statistics_of(_values(df, keys, value), keys, targets, accuracy)
+    return _order_statistics_of(_values(df, keys, value, stored), keys, targets, accuracy)
 
 
-def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _values(df: DataFrame, keys: Sequence[str], value: str, stored: bool = False) -> DataFrame:
     """The (keys, value) pairs the passes read, computed once and checkpointed.
 
     The passes below read them three or four times; storing the narrow
@@ -53,8 +53,9 @@ def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     are dropped after storing, so the filter is not pushed into the source
     projection, where it would repeat the parsing expressions.
     """
-    stored = materialize(df.select(*keys, F.col(value).cast("double").alias("_v")))
-    return stored.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    projected = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    table = projected if stored else materialize(projected)
+    return table.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
 def _order_statistics_of(v: DataFrame, keys: list[str], targets: Sequence[Target], accuracy: int) -> DataFrame:
@@ -107,7 +108,7 @@ def _order_statistics_of(v: DataFrame, keys: list[str], targets: Sequence[Target
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                      names: Sequence[str], accuracy: int = DEFAULT_ACCURACY, stored: bool = False) -> DataFrame:
     """Exact linearly interpolated percentiles per key: (keys, names...).
 
     For n sorted values the percentile p lies at position p (n - 1); the result
@@ -118,7 +119,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     for p in probs:
         targets.append((p, lambda n, p=p: F.floor(F.lit(p) * (n - 1))))
         targets.append((p, lambda n, p=p: F.ceil(F.lit(p) * (n - 1))))
-    stats = order_statistics(df, keys, value, targets, accuracy)
+    stats = order_statistics(df, keys, value, targets, accuracy, stored)
     cols = []
     for i, (p, name) in enumerate(zip(probs, names)):
         pos = F.lit(p) * (F.col("_n") - 1)
@@ -128,7 +129,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
 
 
 def top_share(df: DataFrame, keys: Sequence[str], value: str, cuts: Sequence[float],
-              accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+              accuracy: int = DEFAULT_ACCURACY, stored: bool = False) -> DataFrame:
     """Share of each key's total held by its k = max(1, ceil(n c)) largest values, per cut c.
 
     The k-th largest value t is found as an order statistic; the top-k sum is
@@ -139,7 +140,7 @@ def top_share(df: DataFrame, keys: Sequence[str], value: str, cuts: Sequence[flo
     targets: list[Target] = []
     for c in cuts:
         targets.append((1.0 - c, lambda n, c=c: n - F.greatest(F.lit(1), F.ceil(n * F.lit(c)))))
-    v = _values(df, keys, value)
+    v = _values(df, keys, value, stored)
     stats = _order_statistics_of(v, keys, targets, accuracy)
     j = keyed_join(v, stats, keys, "inner")
     agg = [F.sum("_v").alias("_total")]

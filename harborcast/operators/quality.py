@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from harborcast.functions import columns as C
 from harborcast.operators.common import keyed_join
 from harborcast.operators.order_stats import exact_percentiles
+from harborcast.session import materialize
 
 # Code values that mean "unknown" once trimmed (case matters).
 UNKNOWN_MARKERS = ("", "0", "00", "000", "999", "ZZ", "NA")
@@ -209,13 +210,13 @@ def value_coherence(df: DataFrame, keys: Sequence[str] = ("office",), value: str
     """Per key: CIF/FOB ratio distribution (exact p01, median, p99) and counts below one or unusable."""
     keys = list(keys)
     ratio_ok = (F.col(base) > 0) & F.col(value).isNotNull()
-    r = df.select(*keys, F.when(ratio_ok, F.col(value) / F.col(base)).alias("_ratio"),
-                  F.col(base).alias("_base"))
+    r = materialize(df.select(*keys, F.when(ratio_ok, F.col(value) / F.col(base)).alias("_ratio"),
+                              F.col(base).alias("_base")))
     counts = r.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.count("_ratio").alias("n_ratio"),
         F.count_if(F.col("_ratio") < 1).alias("below_one"),
         F.count_if(F.col("_base").isNull() | (F.col("_base") <= 0)).alias("fob_invalid"))
-    pct = exact_percentiles(r, keys, "_ratio", [0.01, 0.5, 0.99], ["p01", "median", "p99"])
+    pct = exact_percentiles(r, keys, "_ratio", [0.01, 0.5, 0.99], ["p01", "median", "p99"], stored=True)
     return (keyed_join(counts, pct, keys, "left")
             .withColumn("below_one_pct", 100.0 * F.col("below_one") / F.col("rows"))
             .select(*keys, "rows", "n_ratio", "p01", "median", "p99", "below_one", "below_one_pct", "fob_invalid"))
@@ -226,14 +227,14 @@ def weight_coherence(df: DataFrame, keys: Sequence[str] = ("office",), gross: st
     """Per key: gross/net median (exact), gross below net, zero net weights and a mixed-units flag."""
     keys = list(keys)
     ok = (F.col(net) > 0) & F.col(gross).isNotNull()
-    r = df.select(*keys, F.when(ok, F.col(gross) / F.col(net)).alias("_ratio"), F.col(gross).alias("_g"),
-                  F.col(net).alias("_n"))
+    r = materialize(df.select(*keys, F.when(ok, F.col(gross) / F.col(net)).alias("_ratio"), F.col(gross).alias("_g"),
+                              F.col(net).alias("_n")))
     counts = r.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.count("_ratio").alias("n_ratio"),
         F.count_if(F.col("_g") < F.col("_n")).alias("gross_below_net"),
         F.count_if(F.col("_n") == 0).alias("zero_net"),
         F.coalesce(F.bool_or((F.col("_ratio") > 100) | (F.col("_ratio") < 0.01)), F.lit(False)).alias("mixed_units"))
-    med = exact_percentiles(r, keys, "_ratio", [0.5], ["median_ratio"])
+    med = exact_percentiles(r, keys, "_ratio", [0.5], ["median_ratio"], stored=True)
     return (keyed_join(counts, med, keys, "left")
             .withColumn("gross_below_net_pct", 100.0 * F.col("gross_below_net") / F.col("rows"))
             .select(*keys, "rows", "n_ratio", "median_ratio", "gross_below_net", "gross_below_net_pct",

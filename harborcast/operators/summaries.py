@@ -13,6 +13,7 @@ from harborcast.functions.stats import sample_excess_kurtosis, sample_sd, sample
 from harborcast.operators.common import keyed_join, series_partition, series_window
 from harborcast.operators.diagnostics import unpivot_measures
 from harborcast.operators.order_stats import exact_percentiles, top_share
+from harborcast.session import materialize
 
 PROFILE_PROBS = (0.01, 0.05, 0.25, 0.50, 0.75, 0.95, 0.99)
 PROFILE_NAMES = ("p01", "p05", "p25", "p50", "p75", "p95", "p99")
@@ -48,10 +49,14 @@ def distribution_profile(df: DataFrame, value: str, keys: Sequence[str] = ("offi
     sketches whose rank error is at most n / accuracy.
     """
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    if exact:
+        # The percentile passes and the moments all read one stored copy of the values.
+        vals = materialize(vals)
+    vals = vals.filter(F.col("_v").isNotNull())
     mom = vals.groupBy(*keys).agg(*_moments("_v"))
     if exact:
-        pct = exact_percentiles(vals, keys, "_v", PROFILE_PROBS, PROFILE_NAMES)
+        pct = exact_percentiles(vals, keys, "_v", PROFILE_PROBS, PROFILE_NAMES, stored=True)
     else:
         approx = vals.groupBy(*keys).agg(F.percentile_approx("_v", list(PROFILE_PROBS), accuracy).alias("_p"))
         pct = approx.select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(PROFILE_NAMES)])
