@@ -60,39 +60,44 @@ def _values(df: DataFrame, keys: Sequence[str], value: str, stored: bool = False
 
 def _order_statistics_of(v: DataFrame, keys: list[str], targets: Sequence[Target], accuracy: int) -> DataFrame:
     T = len(targets)
+    # Targets with the same fraction hint (the floor and ceiling ranks of one percentile) share a bracket.
+    hints = sorted({h for h, _ in targets})
+    home = [hints.index(h) for h, _ in targets]
     delta = 3.0 / accuracy
-    lo = [max(0.0, h - delta) for h, _ in targets]
-    hi = [min(1.0, h + delta) for h, _ in targets]
+    lo = [max(0.0, h - delta) for h in hints]
+    hi = [min(1.0, h + delta) for h in hints]
     sketch = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
                                   F.percentile_approx("_v", lo, accuracy).alias("_La"),
                                   F.percentile_approx("_v", hi, accuracy).alias("_Ua"))
     stats = sketch.select(*keys, "_n",
                           *[fn(F.col("_n")).cast("bigint").alias(f"_r{t}") for t, (_, fn) in enumerate(targets)],
-                          *[F.col("_La")[t].alias(f"_L{t}") for t in range(T)],
-                          *[F.col("_Ua")[t].alias(f"_U{t}") for t in range(T)])
+                          *[F.col("_La")[k].alias(f"_L{k}") for k in range(len(hints))],
+                          *[F.col("_Ua")[k].alias(f"_U{k}") for k in range(len(hints))])
 
     counted = keyed_join(v, stats, keys, "inner")
     cnt = []
-    for t in range(T):
-        L, U = F.col(f"_L{t}"), F.col(f"_U{t}")
-        cnt += [F.count_if(F.col("_v") < L).alias(f"_ltL{t}"), F.count_if(F.col("_v") <= L).alias(f"_leL{t}"),
-                F.count_if(F.col("_v") < U).alias(f"_ltU{t}"), F.count_if(F.col("_v") <= U).alias(f"_leU{t}")]
+    for k in range(len(hints)):
+        L, U = F.col(f"_L{k}"), F.col(f"_U{k}")
+        cnt += [F.count_if(F.col("_v") < L).alias(f"_ltL{k}"), F.count_if(F.col("_v") <= L).alias(f"_leL{k}"),
+                F.count_if(F.col("_v") < U).alias(f"_ltU{k}"), F.count_if(F.col("_v") <= U).alias(f"_leU{k}")]
     counts = counted.groupBy(*keys).agg(*cnt)
     b = keyed_join(stats, counts, keys, "inner")
     for t in range(T):
-        r = F.col(f"_r{t}")
-        valid = (F.col(f"_ltL{t}") <= r) & (r < F.col(f"_leU{t}"))
+        k, r = home[t], F.col(f"_r{t}")
+        valid = (F.col(f"_ltL{k}") <= r) & (r < F.col(f"_leU{k}"))
         b = (b.withColumn(f"_valid{t}", valid)
-             .withColumn(f"_atL{t}", valid & (r < F.col(f"_leL{t}")))
-             .withColumn(f"_atU{t}", valid & ~F.col(f"_atL{t}") & (r >= F.col(f"_ltU{t}")))
-             .withColumn(f"_want{t}", F.when(valid, r - F.col(f"_leL{t}")).otherwise(r)))
+             .withColumn(f"_atL{t}", valid & (r < F.col(f"_leL{k}")))
+             .withColumn(f"_atU{t}", valid & ~F.col(f"_atL{t}") & (r >= F.col(f"_ltU{k}")))
+             .withColumn(f"_want{t}", F.when(valid, r - F.col(f"_leL{k}")).otherwise(r)))
     bounds = b
 
-    probe = keyed_join(v, bounds.select(*keys, *[c for t in range(T) for c in (
-        f"_valid{t}", f"_atL{t}", f"_atU{t}", f"_want{t}", f"_L{t}", f"_U{t}")]), keys, "inner")
+    probe_cols = [f"_L{k}" for k in range(len(hints))] + [f"_U{k}" for k in range(len(hints))]
+    probe_cols += [c for t in range(T) for c in (f"_valid{t}", f"_atL{t}", f"_atU{t}", f"_want{t}")]
+    probe = keyed_join(v, bounds.select(*keys, *probe_cols), keys, "inner")
     picks = []
     for t in range(T):
-        inside = F.when(F.col(f"_valid{t}"), (F.col("_v") > F.col(f"_L{t}")) & (F.col("_v") < F.col(f"_U{t}"))) \
+        k = home[t]
+        inside = F.when(F.col(f"_valid{t}"), (F.col("_v") > F.col(f"_L{k}")) & (F.col("_v") < F.col(f"_U{k}"))) \
             .otherwise(F.lit(True))
         need = ~F.col(f"_atL{t}") & ~F.col(f"_atU{t}") & inside
         picks.append(F.when(need, F.struct(F.lit(t).alias("t"), F.col(f"_want{t}").alias("want"))))
@@ -102,7 +107,7 @@ def _order_statistics_of(v: DataFrame, keys: list[str], targets: Sequence[Target
     chosen = (cand.withColumn("_pos", F.row_number().over(w) - 1).filter(F.col("_pos") == F.col("_want"))
               .groupBy(*keys).agg(*[F.max(F.when(F.col("_t") == t, F.col("_v"))).alias(f"_in{t}") for t in range(T)]))
     out = keyed_join(bounds, chosen, keys, "left")
-    xs = [F.when(F.col(f"_atL{t}"), F.col(f"_L{t}")).when(F.col(f"_atU{t}"), F.col(f"_U{t}"))
+    xs = [F.when(F.col(f"_atL{t}"), F.col(f"_L{home[t]}")).when(F.col(f"_atU{t}"), F.col(f"_U{home[t]}"))
           .otherwise(F.col(f"_in{t}")).alias(f"_x{t}") for t in range(T)]
     return out.select(*keys, "_n", *xs)
 
