@@ -9,6 +9,7 @@ from harborcast.operators import quality as qa
 from harborcast.operators import series
 from harborcast.plans import customs, integration, port
 from harborcast.sources import declarations as decl
+from harborcast.session import materialize
 from harborcast.sources.tables import TABLES, read_table
 
 # Fixed widths of the delivered code columns.
@@ -42,14 +43,16 @@ def analysis_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows surviving each stage; the trusted rows are parsed once and stored, as four stages read them."""
     raw = read_table(spark, folder, "declarations")
-    trusted = customs.trusted(spark, folder)
+    trusted = materialize(customs.trusted(spark, folder))
+    office = decl.filter_by_code(trusted, "office", customs.MAIN_OFFICE)
     return qa.stage_funnel([
         ("raw", raw),
         ("harmonized", trusted),
         ("dated", trusted.filter(F.col("month").isNotNull())),
-        ("office", customs.office_records(spark, folder).filter(F.col("month").isNotNull())),
-        ("analysis", analysis_table(spark, folder)),
+        ("office", office.filter(F.col("month").isNotNull())),
+        ("analysis", qa.exclusion_ledger(office, analysis_rules())[1]),
     ])
 
 
@@ -66,12 +69,16 @@ def densify_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_layers(spark: SparkSession, folder: str):
+    """The audited layers; the trusted rows are parsed once and stored, as two layers read them."""
+    trusted = materialize(customs.trusted(spark, folder))
+    panel = series.monthly_series(customs.with_office_key(trusted), keys=["office"]).select(
+        "office", "month", "cif_usd", "fob_usd", "net_kg", "gross_kg", "n_records", "unit_value")
     return [
         ("raw_declarations", read_table(spark, folder, "declarations"), ["archive", "member", "line_no"]),
-        ("trusted_declarations", customs.trusted(spark, folder), ["archive", "member", "line_no"]),
+        ("trusted_declarations", trusted, ["archive", "member", "line_no"]),
         ("movements", port.movement_load(spark, folder), ["zone", "operator", "cargo_type", "month"]),
         ("port_series", port.flow_totals(spark, folder), ["zone", "month"]),
-        ("customs_series", customs.monthly_series(spark, folder), ["office", "month"]),
+        ("customs_series", panel, ["office", "month"]),
     ]
 
 
