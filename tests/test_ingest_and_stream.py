@@ -137,3 +137,22 @@ def test_trusted_declarations_are_published_by_reference_year(spark, tiny, workd
     years = {d for d in os.listdir(path) if d.startswith("year=")}
     assert years and len(years) == trusted.select(F.year("month")).distinct().count()
     assert spark.read.parquet(path).count() == trusted.count()
+
+
+def test_refresh_publishes_every_layer_and_reruns_identically(spark, tiny, workdir):
+    from harborcast.plans import refresh
+
+    out = os.path.join(workdir, "published")
+    refresh.run_refresh(spark, tiny, out)
+    tables = ["trusted/declarations", "trusted/customs_series", "trusted/movements", "trusted/port_series",
+              "trusted/analysis_declarations", "audit/duplicate_audit", "audit/continuity_report",
+              "audit/movement_quality", "audit/link_coverage", "audit/exclusion_ledger",
+              "audit/availability_calendar", "audit/unavailable_indicators", "surface/integrated",
+              "surface/backtest_detail", "surface/model_leaderboard", "surface/champion_selection",
+              "surface/conformal_intervals", "surface/interval_coverage"]
+    first = {t: sorted(map(tuple, spark.read.parquet(os.path.join(out, t)).collect()), key=repr) for t in tables}
+    refresh.run_refresh(spark, tiny, out)
+    for t in tables:
+        again = sorted(map(tuple, spark.read.parquet(os.path.join(out, t)).collect()), key=repr)
+        assert again == first[t], t
+    assert not [d for d in os.listdir(os.path.join(out, "surface")) if "__" in d]
