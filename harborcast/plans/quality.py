@@ -343,3 +343,39 @@ SELECT variable, count(v) AS n_values, count(*) FILTER (WHERE v < 0) AS negative
   count(*) FILTER (WHERE bad) AS non_numeric, min(v) AS min_value, max(v) AS max_value
 FROM v GROUP BY variable
 """)
+
+# Columns of the stored tables, as delivered; used to restate the schema profile in SQL.
+STORED_COLUMNS = {
+    "declarations": ["archive", "member", "line_no", "fech", "adua", "paisgen", "paispro", "paiscom", "deptodes",
+                     "viatrans", "pbk", "pnk", "naban", "vafodo", "flete", "vacid", "seguros", "coda", "regimen"],
+    "delivery_lines": ["archive", "member", "line_no", "line"],
+    "port_traffic": ["anno_vigencia", "mes_vigencia", "zona_portuaria", "sociedad_portuaria", "tipo_carga",
+                     "sum_importacion", "sum_exportacion", "sum_transbordo"],
+    "official_totals": ["vintage", "adua", "month", "cif_usd", "fob_usd", "net_kg", "records"],
+    "exchange_rates": ["rate_date", "rate_cop_usd", "published_at"],
+    "climate_index": ["month", "oni_anomaly", "enso_phase"],
+    "event_catalog": ["event", "start_month", "end_month", "domain", "source"],
+    "release_specs": ["variable", "frequency", "delay_days", "lag_months", "revisable", "source"],
+}
+
+_COLUMN_STATS = "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS source, '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_nulls, "
+    f"count(DISTINCT {c}) AS n_distinct FROM {t}"
+    for t, cs in STORED_COLUMNS.items() for c in cs)
+
+SCHEMA_PROFILE_SQL = f"""
+WITH stats AS (
+  {_COLUMN_STATS}
+),
+types AS (
+  SELECT table_name AS source, column_name,
+    CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+      WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date' WHEN 'BOOLEAN' THEN 'boolean'
+      WHEN 'TIMESTAMP' THEN 'timestamp' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+      ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns
+)
+SELECT s.source, s.column_name, t.data_type, s.n_rows, s.n_nulls, s.n_distinct,
+  count(DISTINCT t.data_type) OVER (PARTITION BY s.column_name) AS n_types
+FROM stats s JOIN types t ON t.source = s.source AND t.column_name = s.column_name
+"""

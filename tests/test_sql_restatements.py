@@ -97,6 +97,7 @@ CASES = {
                           ["office", "model", "n_cuts", "mode", "position"]),
     "leakage_audit": (forecasting.leakage_audit, forecasting.LEAKAGE_AUDIT_SQL, ["office", "feature"]),
     "calibrate_alerts": (forecasting.calibrate_alerts, forecasting.CALIBRATE_ALERTS_SQL, ["office"]),
+    "schema_profile": (quality.schema_profile, quality.SCHEMA_PROFILE_SQL, ["source", "column_name"]),
 }
 
 
