@@ -70,6 +70,11 @@ def availability_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return integ.availability_calendar(read_table(spark, folder, "release_specs"), integrated_view(spark, folder))
 
 
+def unavailable_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Per indicator: how many target months, and which first and last, lack a published lagged value."""
+    return integ.unavailable_summary(availability_calendar(spark, folder))
+
+
 def exogenous_lags(spark: SparkSession, folder: str) -> DataFrame:
     panel = customs.office_panel(spark, folder).select("office", "month", "cif_usd")
     return integ.exogenous_lags(panel, exchange_rate_monthly(spark, folder), "exchange_rate", keys=["office"]).select(
@@ -265,3 +270,9 @@ SELECT office, month, cif_usd, lag(rate, 1) OVER w AS exchange_rate_lag_1, lag(r
   lag(rate, 3) OVER w AS exchange_rate_lag_3
 FROM j WINDOW w AS (PARTITION BY office ORDER BY month)
 """
+
+UNAVAILABLE_INDICATORS_SQL = f"""
+WITH c AS ({AVAILABILITY_CALENDAR_SQL})
+SELECT variable, count(*) AS n_unavailable, min(target_month) AS first_month, max(target_month) AS last_month
+FROM c WHERE NOT available GROUP BY variable
+"""

@@ -98,6 +98,8 @@ CASES = {
     "leakage_audit": (forecasting.leakage_audit, forecasting.LEAKAGE_AUDIT_SQL, ["office", "feature"]),
     "calibrate_alerts": (forecasting.calibrate_alerts, forecasting.CALIBRATE_ALERTS_SQL, ["office"]),
     "schema_profile": (quality.schema_profile, quality.SCHEMA_PROFILE_SQL, ["source", "column_name"]),
+    "unavailable_indicators": (integration.unavailable_indicators, integration.UNAVAILABLE_INDICATORS_SQL,
+                               ["variable"]),
 }
 
 
