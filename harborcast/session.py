@@ -59,6 +59,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove ``path``, made by this run, when the session's JVM ends."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(p)
+
+
 def materialize(df):
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
@@ -66,9 +72,11 @@ def materialize(df):
     value column of an exact-percentile report, feeds several passes: later
     stages read the stored columns instead of recomputing the plan, and the
     lineage is cut, so a lost executor does not replay the source scan. A
-    columnar table is much cheaper to write and read than an RDD checkpoint.
+    columnar table is much cheaper to write and read than an RDD checkpoint. The
+    table is removed when the session ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
+    delete_on_exit(spark, path)
     return spark.read.parquet(path)
