@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from harborcast.llm.components import connected
 from harborcast.llm.tables import documents
 from harborcast.llm.words import buffers, mix, pieces, shingle_hashes, word_hashes
-from harborcast.session import materialize
+from harborcast.session import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 5
 #: Least similarity, in hundredths.
@@ -129,12 +129,17 @@ def _whole_sets(docs: DataFrame, k: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, members array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
-    compared = (pairs.select("a", "b").join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+def _similar(pairs: DataFrame, docs: DataFrame, of_nodes: DataFrame, k: int, similar: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole sets, cut again from one document of each node, are similar enough."""
+    pairs = materialize(pairs.select("a", "b"))
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    ids = materialize(of_nodes.join(wanted, "node", "left_semi").select("id"))
+    sets = materialize(_whole_sets(docs.join(broadcast_if_small(ids), "id", "left_semi"), k))
+    compared = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
                 .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"),
                         F.size(F.array_intersect("of_a", "of_b")).alias("both")))
-    return compared.where(100 * F.col("both") >= similar * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
+    return materialize(compared.where(100 * F.col("both") >= similar * (F.col("n_a") + F.col("n_b") - F.col("both")))
+                       .select("a", "b"))
 
 
 def _sizes_fit(n: str, m: str, similar: int):
@@ -153,25 +158,24 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     of_docs = profile.where("slot is null").select("id", "node", "n")
 
     prefixes = materialize(_prefixes(docs, k, excess, similar))
-    rows = prefixes.select("node", "n", "need", F.size("prefix").alias("length"), F.posexplode("prefix").alias("at", "token"))
+    rows = prefixes.select("node", F.posexplode("prefix").alias("at", "token"))
+    met = (rows.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+           .where("low <> high").select("token"))
     # How large a partner may be whose first matches include this row: what is left behind it bounds the overlap.
     reach = F.floor((F.col("n") - F.col("at") - 1 + F.col("need")) * (100 + similar) / similar) - F.col("n")
-    met = (rows.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min("n").alias("least"))
-           .where("low <> high").select("token", "least"))
-    shared = materialize(rows.withColumn("reach", reach).join(met, "token").where("reach >= least")
-                         .select("token", "node", "n", "need", "reach", "length").distinct())
+    of_sets = prefixes.select("node", "n", "need", F.size("prefix").alias("length")).dropDuplicates(["node"])
+    shared = materialize(rows.join(met, "token", "left_semi").distinct().join(of_sets, "node")
+                         .select("token", "node", "n", "need", reach.alias("reach"), "length"))
+    of_nodes = materialize(of_docs.where("n > 0").groupBy("node").agg(F.min("id").alias("id")))
 
     nodes = shared.groupBy("node").agg((F.count("*") / F.first("length")).alias("central"))
-    representatives = of_docs.join(nodes.select("node"), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
-    sets = materialize(_whole_sets(docs.join(representatives.select("id"), "id", "left_semi"), k))
-
     centre = (shared.join(nodes, "node").groupBy("token")
-              .agg(F.max(F.struct("central", F.col("node").alias("b"), F.col("n").alias("m"))).alias("c"))
-              .select("token", "c.b", "c.m"))
+              .agg(F.max(F.struct("central", F.col("node").alias("b"), F.col("n").alias("m"), F.col("need").alias("need_b"))).alias("c"))
+              .select("token", "c.b", "c.m", "c.need_b"))
     nearest = (shared.join(centre, "token").where((F.col("node") != F.col("b")) & _sizes_fit("n", "m", similar))
-               .groupBy(F.col("node").alias("a"), "b").count()
-               .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-    links = materialize(_similar(nearest, sets, similar))
+               .groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("matches"), F.min(F.least("need", "need_b")).alias("asked"))
+               .where("matches >= asked").groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b")))
+    links = _similar(nearest, docs, of_nodes, k, similar)
     roots = connected(links)
 
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -184,11 +188,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          & (F.col("reach") >= F.col("m")) & (F.col("reach_b") >= F.col("n")))
                   .groupBy("a", "b").agg(F.count("*").alias("matches"), F.min(F.least("need", "need_b")).alias("asked"))
                   .where("matches >= asked"))
-    more = _similar(candidates, sets, similar)
+    more = _similar(candidates, docs, of_nodes, k, similar)
     roots = connected(links.union(more))
 
-    ids = of_docs.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(roots, "node", "left") \
-        .withColumn("root", F.coalesce("root", "node"))
+    ids = of_nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = ids.join(ids.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("node", "component_id")
     return of_docs.join(groups, (of_docs["node"] == groups["node"]) & (of_docs["n"] > 0), "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
