@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -65,6 +66,14 @@ def delete_on_exit(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(p)
 
 
+def broadcast_if_small(df, rows: int = 1_000_000):
+    """``df``, a stored table of a few narrow columns, to be broadcast in a join if it has at most ``rows`` rows.
+
+    Larger tables are left to Spark, which then shuffles both sides.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def materialize(df):
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
