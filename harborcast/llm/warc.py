@@ -218,7 +218,9 @@ def read_archives(archives: DataFrame, span: int = RANGE) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition(F.col("path"), F.col("start")).select("path", "bytes", "start").mapInArrow(run, RECORDS)
+    # So many partitions as ranges: they are tiny rows, which would otherwise be packed into one task.
+    spread = max(1, ranges.count())
+    return ranges.repartition(spread, "path", "start").select("path", "bytes", "start").mapInArrow(run, RECORDS)
 
 
 def with_references(pages: DataFrame, id_column: str = "page_id", payload_column: str = "html") -> DataFrame:
