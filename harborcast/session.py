@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+#: Whether Spark removes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -82,10 +85,16 @@ def materialize(df):
     stages read the stored columns instead of recomputing the plan, and the
     lineage is cut, so a lost executor does not replay the source scan. A
     columnar table is much cheaper to write and read than an RDD checkpoint. The
-    table is removed when the session ends.
+    table is removed when the session ends; the shuffle files that served to
+    compute it go at once.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     delete_on_exit(spark, path)
     return spark.read.parquet(path)
