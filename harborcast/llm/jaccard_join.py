@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from harborcast.llm.components import connected
 from harborcast.llm.tables import documents
 from harborcast.llm.words import buffers, mix, pieces, shingle_hashes, word_hashes
-from harborcast.session import broadcast_if_small, materialize
+from harborcast.session import broadcast_if_small, drop_finished_shuffles, materialize
 
 SHINGLE_WORDS = 5
 #: Least similarity, in hundredths.
@@ -135,6 +135,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, of_nodes: DataFrame, k: int, sim
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = materialize(of_nodes.join(wanted, "node", "left_semi").select("id"))
     sets = materialize(_whole_sets(docs.join(broadcast_if_small(ids), "id", "left_semi"), k))
+    drop_finished_shuffles(docs.sparkSession)
     compared = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
                 .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"),
                         F.size(F.array_intersect("of_a", "of_b")).alias("both")))
@@ -166,6 +167,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     of_sets = prefixes.select("node", "n", "need", F.size("prefix").alias("length")).dropDuplicates(["node"])
     shared = materialize(rows.join(met, "token", "left_semi").distinct().join(of_sets, "node")
                          .select("token", "node", "n", "need", reach.alias("reach"), "length"))
+    drop_finished_shuffles(docs.sparkSession)
     of_nodes = materialize(of_docs.where("n > 0").groupBy("node").agg(F.min("id").alias("id")))
 
     nodes = shared.groupBy("node").agg((F.count("*") / F.first("length")).alias("central"))

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from harborcast.llm.elias_fano import Sequence, pack
 from harborcast.llm.tables import documents
 from harborcast.llm.words import buffers, mix, pieces, word_hashes
-from harborcast.session import delete_on_exit, materialize, scratch_path
+from harborcast.session import delete_on_exit, drop_finished_shuffles, materialize, scratch_path
 
 PRIOR = 50.0
 #: Training tokens for each part of the second level, and distinct tokens for each of the first.
@@ -148,6 +148,7 @@ def train(docs: DataFrame) -> dict:
 
     built = materialize(docs.select("text").mapInArrow(pair, "part int, pairs binary, times binary")
                         .groupBy("part").applyInArrow(second_level, "part int, path string"))
+    drop_finished_shuffles(spark)
     files = {r["part"]: r["path"] for r in built.collect()}
     return {"tokens": names, "pairs": _ship(spark, [files.get(p, "") for p in range(parts)]), "total": total}
 
