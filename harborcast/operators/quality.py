@@ -264,13 +264,16 @@ def movement_quality(movements: DataFrame, keys: Sequence[str] = ("zone",),
         F.col("months_short").cast("bigint"), F.col("min_types").cast("bigint"), F.col("max_types").cast("bigint"))
 
 
-def forecast_eligibility(indicators: DataFrame, specs: DataFrame, minimum: int = 36) -> DataFrame:
-    """Per indicator (long frame: indicator, month, value): observations, span, continuity, delay, eligibility."""
+def forecast_eligibility(indicators: DataFrame, specs: DataFrame, names: Sequence[str], minimum: int = 36) -> DataFrame:
+    """Per indicator of ``names``: observations, span, continuity, delay, eligibility.
+
+    ``indicators`` is long (indicator, month, value); one without rows has no observations.
+    """
     stats = (indicators.filter(F.col("value").isNotNull()).groupBy("indicator")
              .agg(F.count_distinct("month").alias("n_obs"), F.min("month").alias("first_month"),
                   F.max("month").alias("last_month")))
-    names = indicators.select("indicator").distinct()
-    out = names.join(stats, "indicator", "left").join(
+    listed = indicators.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("indicator"))
+    out = listed.join(stats, "indicator", "left").join(
         F.broadcast(specs.select(F.col("variable").alias("indicator"), "delay_days")), "indicator", "left")
     span = F.months_between("last_month", "first_month").cast("bigint") + 1
     n_obs = F.coalesce("n_obs", F.lit(0)).cast("bigint")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators import alerts, backtest, boosting, features, intervals, metrics
-from harborcast.operators.common import series_partition, series_window
+from harborcast.operators.common import keyed_join, series_partition, series_window
 from harborcast.plans import customs, integration, port
 from harborcast.session import materialize
 
@@ -123,7 +123,7 @@ class Evaluation:
     def champion_detail(self, cut_counts=INTERVAL_CUTS) -> DataFrame:
         champ = self.champions().select("office", F.col("champion").alias("model"))
         rows = self.detail.filter((F.col("mode") == "expanding") & F.col("n_cuts").isin(*cut_counts))
-        return rows.join(champ, ["office", "model"], "left_semi")
+        return keyed_join(rows, champ, ["office", "model"])
 
 
 def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +178,7 @@ def evaluate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     detail = ev.champion_detail((CHAMPION_CUTS,))
     bounds = intervals.conformal_intervals(detail, OFFICE).filter(F.col("kind") == "quantile").select(
         "office", "month", "lower", "upper")
-    forecasts = detail.select("office", "month", "predicted").join(bounds, ["office", "month"], "left")
+    forecasts = detail.select("office", "month", "predicted").transform(lambda f: keyed_join(f, bounds, ["office", "month"], "left"))
     panel = customs.monthly_series(spark, folder)
     return alerts.evaluate_alerts(panel, "cif_usd", forecasts, calibrate_alerts(spark, folder), OFFICE)
 
@@ -192,7 +192,7 @@ def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     grid = sizes.select("office", "n", F.explode(F.array(*[
         F.struct(F.lit(name).alias("feature_set"), F.lit(len(cols)).alias("n_features"))
         for name, cols in ABLATION_SETS.items()])).alias("_s")).select("office", "n", "_s.*")
-    j = grid.join(m, ["office", "feature_set"], "left")
+    j = keyed_join(grid, m, ["office", "feature_set"], "left")
     ok = F.col("n") - CHAMPION_CUTS >= backtest.MIN_TRAIN
     base = F.max(F.when(F.col("feature_set") == "lags", F.col("wape"))).over(series_partition(OFFICE))
     return j.select("office", "feature_set", F.col("n_features").cast("int"),

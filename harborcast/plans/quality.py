@@ -119,6 +119,9 @@ def movement_quality(spark: SparkSession, folder: str) -> DataFrame:
     return qa.movement_quality(port.movements(spark, folder), keys=["zone"])
 
 
+INDICATORS = ("import_cif_usd", "import_net_kg", "port_total_tonnes", "port_container_tonnes", "exchange_rate", "oni_anomaly")
+
+
 def indicator_series(spark: SparkSession, folder: str) -> DataFrame:
     """The candidate forecast indicators as one long (indicator, month, value) frame."""
     office = integration.main_office_series(spark, folder)
@@ -140,7 +143,7 @@ def indicator_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_eligibility(spark: SparkSession, folder: str) -> DataFrame:
-    return qa.forecast_eligibility(indicator_series(spark, folder), read_table(spark, folder, "release_specs"))
+    return qa.forecast_eligibility(indicator_series(spark, folder), read_table(spark, folder, "release_specs"), INDICATORS)
 
 
 # SQL restatement (DuckDB) for the trusted-layer audits.

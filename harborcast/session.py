@@ -69,6 +69,15 @@ def delete_on_exit(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(p)
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Have shuffle files of finished steps deleted now.
+
+    Spark deletes them once the JVM has collected the plans that made them, which
+    may not happen for a long time in a driver with memory to spare.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def broadcast_if_small(df, rows: int = 1_000_000):
     """``df``, a stored table of a few narrow columns, to be broadcast in a join if it has at most ``rows`` rows.
 

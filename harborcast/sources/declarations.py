@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harborcast.functions import columns as C
-from harborcast.sources.tables import spread
 
 # Delivered column names and the names used in the trusted table.
 CODE_COLUMNS = {
@@ -79,13 +78,17 @@ def drop_redeliveries(raw: DataFrame) -> DataFrame:
     """Remove rows of a '_b' package that re-delivers a month its original package has.
 
     The delivery month is read from the file path once per distinct file, not
-    once per row; the files to drop are at most one per package and month,
-    a set bounded by the delivery calendar, so it is broadcast to the rows.
+    once per row. One grouping of the distinct files by package and month finds
+    those to drop; a group holds a few files.
     """
-    files = raw.select("archive", "member").distinct().withColumn("month_no", C.member_month("member"))
-    dropped = redelivered_files(files.select("archive", "month_no").distinct())
-    dropped_files = files.join(F.broadcast(dropped), ["archive", "month_no"], "left_semi").select("archive", "member")
-    return raw.join(F.broadcast(dropped_files), ["archive", "member"], "left_anti")
+    second = C.is_redelivery("archive")
+    groups = (raw.select("archive", "member").distinct()
+              .groupBy(F.when(second, C.base_archive("archive")).otherwise(F.col("archive")).alias("_base"),
+                       C.member_month("member").alias("month_no"))
+              .agg(F.bool_or(~second).alias("_original"), F.collect_list(F.struct("archive", "member")).alias("_files"))
+              .filter(F.col("_original") & F.col("month_no").isNotNull()))
+    dropped = groups.select(F.explode("_files").alias("_f")).select("_f.*").filter(second)
+    return raw.join(dropped, ["archive", "member"], "left_anti")
 
 
 def comma_dialect() -> Column:
@@ -107,7 +110,7 @@ def harmonize_declarations(raw: DataFrame) -> DataFrame:
     decimal point up to 2020, a decimal comma (dots are thousands marks) after.
     Repeated rows are kept; audits count them.
     """
-    kept = spread(drop_redeliveries(_complete(raw)), raw).withColumn("_comma", comma_dialect())
+    kept = drop_redeliveries(_complete(raw)).withColumn("_comma", comma_dialect())
     return kept.select(*trusted_projection(F.col("_comma")))
 
 
@@ -116,7 +119,7 @@ def harmonize_with_source(raw: DataFrame) -> DataFrame:
 
     Audits of parse failures need the text each typed value came from.
     """
-    kept = spread(drop_redeliveries(_complete(raw)), raw).withColumn("_comma", comma_dialect())
+    kept = drop_redeliveries(_complete(raw)).withColumn("_comma", comma_dialect())
     comma = F.col("_comma")
     return kept.select(*trusted_projection(comma), *[F.col(c).alias(f"src_{c}") for c in NUMBER_COLUMNS],
                        comma.alias("decimal_comma"))
