@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from harborcast.llm.tables import documents, table
 from harborcast.llm.words import PUNCTUATION, buffers, pieces, word_hashes
+from harborcast.session import materialize
 
 #: Most graded documents that the model is fitted on, the first by hash of their ids.
 SAMPLE = 10_000
@@ -94,28 +95,25 @@ def fit(present: np.ndarray, grades: np.ndarray, rounds: int = 800, ridge: float
 
 def train(graded: DataFrame, sample: int = SAMPLE) -> GradeModel:
     """A model from texts with a whole-number ``grade``, 0 being harmless."""
-    rows = _gather(graded).limit(sample).toPandas()
-    grades = rows["grade"].to_numpy(np.int64) if len(rows) else np.zeros(0, np.int64)
-    if not len(grades) or not grades.max():
+    rows = materialize(_gather(graded.where("grade is not null")).limit(sample))
+    texts, harmful = rows.agg(F.count("*"), F.coalesce(F.sum((F.col("grade") > 0).cast("long")), F.lit(0))).first()
+    if not harmful:
         return GradeModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, np.inf))
-    _, grades = np.unique(np.concatenate(([0], grades)), return_inverse=True)
-    grades = grades[1:]
-    sizes = rows["words"].map(len).to_numpy()
-    every = np.concatenate(rows["words"].to_list()).astype(np.int64).view(np.uint64)
-    words, place = np.unique(every, return_inverse=True)
-    of_text = np.repeat(np.arange(len(rows)), sizes)
-    seen = np.bincount(place, minlength=len(words)).astype(float)
-    harmful = np.bincount(place, weights=(grades > 0)[of_text], minlength=len(words))
-    share = (grades > 0).mean()
-    z = (harmful - share * seen) / np.sqrt(np.maximum(share * (1 - share) * seen, 1.0))
-    telling = np.argsort(-z, kind="stable")[:MOST_WORDS]
-    telling = np.sort(telling[(z[telling] >= TELLING) & (harmful[telling] >= max(2.0, SUPPORT * (grades > 0).sum()))])
-    present = np.zeros((len(rows), len(telling)))
-    at = np.searchsorted(telling, place)
-    known = (at < len(telling)) & (telling[np.minimum(at, len(telling) - 1)] == place) if len(telling) else np.zeros(len(place), bool)
-    present[of_text[known], at[known]] = 1
-    weights, thresholds = fit(present, grades)
-    return GradeModel(words[telling], weights, thresholds)
+    share = harmful / texts
+    deviation = (F.col("harmful") - share * F.col("seen")) / F.sqrt(F.greatest(share * (1 - share) * F.col("seen"), F.lit(1.0)))
+    counted = (rows.select((F.col("grade") > 0).cast("long").alias("harm"), F.explode("words").alias("word"))
+               .groupBy("word").agg(F.count("*").alias("seen"), F.sum("harm").alias("harmful")).withColumn("z", deviation)
+               .where((F.col("z") >= TELLING) & (F.col("harmful") >= max(2.0, SUPPORT * harmful))))
+    telling = [r["word"] for r in counted.orderBy(F.desc("z"), "word").limit(MOST_WORDS).collect()]
+    words = np.sort(np.array(telling, np.int64).view(np.uint64))
+    listed = F.array(*map(F.lit, telling)).cast("array<long>")
+    held = rows.select("grade", F.array_intersect("words", listed).alias("words")).toPandas()
+    _, grades = np.unique(np.append(0, held["grade"].to_numpy(np.int64)), return_inverse=True)
+    present = np.zeros((len(held), len(words)))
+    for i, found in enumerate(held["words"]):
+        present[i, np.searchsorted(words, np.array(found, np.int64).view(np.uint64))] = 1
+    weights, thresholds = fit(present, grades[1:])
+    return GradeModel(words, weights, thresholds)
 
 
 def grade(docs: DataFrame, model: GradeModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
