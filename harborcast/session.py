@@ -94,16 +94,35 @@ def materialize(df):
     stages read the stored columns instead of recomputing the plan, and the
     lineage is cut, so a lost executor does not replay the source scan. A
     columnar table is much cheaper to write and read than an RDD checkpoint. The
-    table is removed when the session ends; the shuffle files that served to
-    compute it go at once.
+    table is removed by ``discard``, or when the session ends; the shuffle files
+    that served to compute it go at once.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "stage")
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return materialize_parts([df])
+
+
+def materialize_parts(parts):
+    """One stored table of several DataFrames with equal columns, computed one after the other.
+
+    A large shuffle cut into parts by key needs disk for one part at a time.
+    """
+    path = None
+    for df in parts:
+        spark = df.sparkSession
+        path = path or scratch_path(spark, "stage")
+        before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.mode("append").parquet(path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     delete_on_exit(spark, path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(table) -> None:
+    """Delete the files of ``table``, which ``materialize`` returned and nothing reads any more."""
+    spark = table.sparkSession
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
