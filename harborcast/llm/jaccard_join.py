@@ -15,7 +15,9 @@ are known by 64-bit hashes.
 Groups of copies never become all their pairs. Equal sets are one node from
 the start. Then each node is first compared with the most central node among
 those that it shares prefix shingles with, which links most of a group at
-once, and only pairs that are still apart are joined after that.
+once, and only pairs that are still apart are joined after that. Before whole
+sets are compared, a small bitmap of each set bounds how much two of them can
+share, which drops most pairs that only have a passage in common.
 
 Defined results for odd rows: a null text, or one without words, has an empty
 set and stands alone; fewer than five words are one shingle; repeated ids give
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 from harborcast.llm.components import connected
 from harborcast.llm.tables import documents
 from harborcast.llm.words import buffers, mix, pieces, shingle_hashes, word_hashes
-from harborcast.session import broadcast_if_small, drop_finished_shuffles, materialize
+from harborcast.session import broadcast_if_small, discard, materialize, materialize_parts
 
 SHINGLE_WORDS = 5
 #: Least similarity, in hundredths.
@@ -45,6 +47,10 @@ LOADS = 1 << 18
 MOST_MATCHES = 8
 #: Cost of comparing two sets, for each of their shingles, in joined prefix rows.
 COMPARE_COST = 1 / 16
+#: Bits of the map that holds, for each hash slot, whether a set has an odd number of shingles there.
+BITS = 1024
+#: Parts, by hash, in which prefixes are joined and sets compared, so that shuffles need disk for one part at a time.
+PARTS = 4
 
 
 def _sets(batch: pa.RecordBatch, k: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -62,6 +68,12 @@ def _node(s: np.ndarray) -> int:
     return int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0
 
 
+def _odd_slots(s: np.ndarray) -> np.ndarray:
+    """Where the maps of two sets differ, exactly one of the sets has some shingle: a bound on what they don't share."""
+    odd = np.bincount((s & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _profile(docs: DataFrame, k: int) -> DataFrame:
     """A row for each document with its set's hash and size, and rows of the load sketch."""
     def run(batches):
@@ -91,7 +103,7 @@ def _prefixes(docs: DataFrame, k: int, excess: np.ndarray, similar: int) -> Data
         matches = np.arange(1, MOST_MATCHES + 1)
         for batch in batches:
             for _, sets in _sets(batch, k):
-                nodes, sizes, needs, prefixes = [], [], [], []
+                nodes, sizes, needs, prefixes, odd = [], [], [], [], []
                 for s in sets:
                     n = len(s)
                     if not n:
@@ -108,15 +120,16 @@ def _prefixes(docs: DataFrame, k: int, excess: np.ndarray, similar: int) -> Data
                     nodes.append(_node(s))
                     sizes.append(n)
                     needs.append(need)
+                    odd.append(_odd_slots(s))
                     prefixes.append(key[first[:n - least + need]].view(np.int64))
                 lengths = np.array([len(p) for p in prefixes], np.int32)
                 flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
                 ends = np.concatenate((np.zeros(1, np.int32), np.cumsum(lengths, dtype=np.int32)))
                 yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "n": pa.array(sizes, pa.int32()),
-                                       "need": pa.array(needs, pa.int32()),
+                                       "need": pa.array(needs, pa.int32()), "odd": pa.array(odd, pa.list_(pa.int64())),
                                        "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
 
-    return docs.select("text").mapInArrow(run, "node long, n int, need int, prefix array<long>")
+    return docs.select("text").mapInArrow(run, "node long, n int, need int, odd array<long>, prefix array<long>")
 
 
 def _whole_sets(docs: DataFrame, k: int) -> DataFrame:
@@ -131,16 +144,25 @@ def _whole_sets(docs: DataFrame, k: int) -> DataFrame:
 
 def _similar(pairs: DataFrame, docs: DataFrame, of_nodes: DataFrame, k: int, similar: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets, cut again from one document of each node, are similar enough."""
-    pairs = materialize(pairs.select("a", "b"))
+    maps = of_nodes.select("node", "n", "odd")
+    apart = F.aggregate(F.zip_with("odd", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    pairs = materialize(pairs.select("a", "b").join(maps.withColumnRenamed("node", "a"), "a").join(maps.toDF("b", "m", "odd_b"), "b")
+                        .where((100 + similar) * apart <= (100 - similar) * (F.col("n") + F.col("m"))).select("a", "b"))
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = materialize(of_nodes.join(wanted, "node", "left_semi").select("id"))
     sets = materialize(_whole_sets(docs.join(broadcast_if_small(ids), "id", "left_semi"), k))
-    drop_finished_shuffles(docs.sparkSession)
-    compared = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-                .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"),
-                        F.size(F.array_intersect("of_a", "of_b")).alias("both")))
-    return materialize(compared.where(100 * F.col("both") >= similar * (F.col("n_a") + F.col("n_b") - F.col("both")))
-                       .select("a", "b"))
+
+    def compared(part: int) -> DataFrame:
+        mine = F.pmod(F.col("b"), F.lit(PARTS)) == part
+        both = F.size(F.array_intersect("of_a", "of_b"))
+        return (sets.toDF("a", "of_a").join(broadcast_if_small(pairs.where(mine)), "a")
+                .join(sets.toDF("b", "of_b").where(mine), "b")
+                .where(100 * both >= similar * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+
+    found = materialize_parts(compared(part) for part in range(PARTS))
+    for done in (pairs, ids, sets):
+        discard(done)
+    return found
 
 
 def _sizes_fit(n: str, m: str, similar: int):
@@ -159,16 +181,23 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     of_docs = profile.where("slot is null").select("id", "node", "n")
 
     prefixes = materialize(_prefixes(docs, k, excess, similar))
-    rows = prefixes.select("node", F.posexplode("prefix").alias("at", "token"))
-    met = (rows.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-           .where("low <> high").select("token"))
+    of_sets = materialize(prefixes.select("node", "n", "need", F.size("prefix").alias("length"), "odd").dropDuplicates(["node"]))
     # How large a partner may be whose first matches include this row: what is left behind it bounds the overlap.
     reach = F.floor((F.col("n") - F.col("at") - 1 + F.col("need")) * (100 + similar) / similar) - F.col("n")
-    of_sets = prefixes.select("node", "n", "need", F.size("prefix").alias("length")).dropDuplicates(["node"])
-    shared = materialize(rows.join(met, "token", "left_semi").distinct().join(of_sets, "node")
-                         .select("token", "node", "n", "need", reach.alias("reach"), "length"))
-    drop_finished_shuffles(docs.sparkSession)
-    of_nodes = materialize(of_docs.where("n > 0").groupBy("node").agg(F.min("id").alias("id")))
+
+    def met(part: int) -> DataFrame:
+        """Prefix rows of the tokens that more than one set has."""
+        rows = (prefixes.select("node", F.posexplode("prefix").alias("at", "token"))
+                .where(F.pmod(F.col("token"), F.lit(PARTS)) == part))
+        several = (rows.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                   .where("low <> high").select("token"))
+        return (rows.join(several, "token", "left_semi").distinct().join(of_sets.drop("odd"), "node")
+                .select("token", "node", "n", "need", reach.alias("reach"), "length"))
+
+    shared = materialize_parts(met(part) for part in range(PARTS))
+    discard(prefixes)
+    of_nodes = materialize(of_docs.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(of_sets.select("node", "n", "odd"), "node"))
+    discard(of_sets)
 
     nodes = shared.groupBy("node").agg((F.count("*") / F.first("length")).alias("central"))
     centre = (shared.join(nodes, "node").groupBy("token")
@@ -193,7 +222,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     more = _similar(candidates, docs, of_nodes, k, similar)
     roots = connected(links.union(more))
 
-    ids = of_nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ids = of_nodes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = ids.join(ids.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("node", "component_id")
     return of_docs.join(groups, (of_docs["node"] == groups["node"]) & (of_docs["n"] > 0), "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
