@@ -2,7 +2,7 @@
 
 Words are cut on a byte class (a text's bytes are its UTF-8), optionally with
 ASCII letters lower-cased, and each word becomes one 64-bit hash: a polynomial
-over random byte values, modulo 2**64, followed by a mixing step. Everything
+over its bytes, modulo 2**64, followed by a mixing step. Everything
 runs on whole numpy arrays, a few megabytes of text at a time, so memory stays
 bounded whatever a batch or a single text holds.
 """
@@ -15,8 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that one vectorised step handles.
-STEP = 1 << 20
+#: Bytes of text that one vectorised step handles: its arrays fit a processor cache.
+STEP = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 SPACES = tuple(range(0x09, 0x0E)) + (0x20,)
 #: Separators between alphanumeric words: every ASCII byte that is neither a digit nor a letter.
@@ -55,6 +55,17 @@ def _byte_values(separators: tuple[int, ...], lower: bool) -> tuple[np.ndarray,
     return values, inside
 
 
+@functools.lru_cache(maxsize=8)
+def _codes(separators: tuple[int, ...], lower: bool) -> bytes:
+    """A translation of bytes that leaves 0 for separators alone."""
+    codes = np.arange(256, dtype=np.uint8)
+    if lower:
+        codes[65:91] = codes[97:123]
+    codes[0] = separators[-1]
+    codes[list(separators)] = 0
+    return codes.tobytes()
+
+
 def buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts of a column, and where each text starts and ends; null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
@@ -89,10 +100,10 @@ def _cuts(inside: np.ndarray, first: np.ndarray, n: int) -> Iterator[tuple[int,
 def word_hashes(data: np.ndarray, ends: np.ndarray, separators: tuple[int, ...] = SPACES,
                 lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text where its words start and end among them."""
-    values, is_inside = _byte_values(separators, lower)
+    codes = np.frombuffer(data.tobytes().translate(_codes(separators, lower)), np.uint8)
     first = np.zeros(len(data) + 1, bool)
     first[ends] = True
-    inside = is_inside[data]
+    inside = codes != 0
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for at, to in _cuts(inside, first, len(data)):
         here = inside[at:to]
@@ -102,7 +113,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, separators: tuple[int, ...]
         end = np.flatnonzero(here & ~after)
         size = max(STEP + 1, to - at + 1)
         up, down = _powers(size if size == STEP + 1 else 1 << size.bit_length())
-        total = np.concatenate(([np.uint64(0)], np.cumsum(values[data[at:to]] * up[:to - at], dtype=np.uint64)))
+        total = np.concatenate(([np.uint64(0)], np.cumsum(codes[at:to] * up[:to - at], dtype=np.uint64)))
         hashes.append(mix((total[end + 1] - total[begin]) * down[begin]))
         starts.append(begin + at)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), ends)
@@ -136,7 +147,7 @@ def shingle_hashes(words: np.ndarray, ends: np.ndarray, k: int) -> tuple[np.ndar
     return mix(out), out_ends
 
 
-def pieces(batch: pa.RecordBatch, column: str, limit: int = 4 * STEP) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Runs of a batch's rows that hold at most ``limit`` bytes of text, or a single row."""
     _, ends = buffers(batch.column(column))
     at = 0
