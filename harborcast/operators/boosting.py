@@ -126,8 +126,13 @@ def training_sets(matrix: DataFrame, keys: Sequence[str], target: str, cut_count
 
 def boosted_backtest(matrix: DataFrame, features: Sequence[str], keys: Sequence[str] = ("office",),
                      target: str = "y", cut_counts: Sequence[int] = CUT_COUNTS, modes: Sequence[str] = MODES,
-                     min_train: int = MIN_TRAIN, window: int = SLIDING_WINDOW, rounds: int = ROUNDS) -> DataFrame:
-    """Boosted-tree forecasts at every cut, fitted on earlier rows only; same columns as the other backtests."""
+                     min_train: int = MIN_TRAIN, window: int = SLIDING_WINDOW, rounds: int = ROUNDS,
+                     log_target: bool = False) -> DataFrame:
+    """Boosted-tree forecasts at every cut, fitted on earlier rows only; same columns as the other backtests.
+
+    With ``log_target``, trees fit the logarithm, the model is named 'boosted_log', and
+    cuts whose training rows are not all positive forecast nothing.
+    """
     keys = list(keys)
     features = list(features)
     rows = training_sets(matrix.select(*keys, "month", F.col(target).cast("double").alias("_y"),
@@ -138,10 +143,15 @@ def boosted_backtest(matrix: DataFrame, features: Sequence[str], keys: Sequence[
         cut = int(pdf["cut"].iloc[0])
         train = pdf[pdf["_pos"] < cut]
         test = pdf[pdf["_pos"] == cut]
-        pred = fit_predict(train[features].to_numpy(dtype=float), train["_y"].to_numpy(dtype=float),
-                           test[features].to_numpy(dtype=float)[0], rounds=rounds)
+        y = train["_y"].to_numpy(dtype=float)
+        if log_target and (y <= 0).any():
+            pred = None
+        else:
+            pred = fit_predict(train[features].to_numpy(dtype=float), np.log(y) if log_target else y,
+                               test[features].to_numpy(dtype=float)[0], rounds=rounds)
+            pred = float(np.exp(pred)) if log_target else pred
         out = test[[*keys, "n_cuts", "mode", "month"]].copy()
-        out["model"] = "boosted"
+        out["model"] = "boosted_log" if log_target else "boosted"
         out["position"] = cut
         out["train_size"] = len(train)
         out["observed"] = test["_y"].to_numpy()

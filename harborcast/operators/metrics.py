@@ -81,22 +81,24 @@ def relative_skill(detail: DataFrame, metrics: DataFrame, keys: Sequence[str] =
 
 def model_leaderboard(series: DataFrame, metrics: DataFrame, mase: DataFrame, skill: DataFrame,
                       models: Sequence[str], cut_counts: Sequence[int], mode: str = "expanding",
-                      min_train: int = 36, keys: Sequence[str] = ("office",)) -> DataFrame:
-    """Every series x model x cut count: metrics and rank by WAPE, or an insufficient-history row.
+                      min_train: int = 36, keys: Sequence[str] = ("office",), log_models: Sequence[str] = ()) -> DataFrame:
+    """Every series x model x cut count: metrics and rank by WAPE, or a row that says why there are none.
 
-    ``series`` holds one row per series with its row count ``n``.
+    ``series`` holds one row per series with its row count ``n`` and its ``least`` target
+    value, which must be positive for ``log_models``.
     """
     keys = list(keys)
-    grid = series.select(*keys, "n", F.explode(F.array(*[
+    grid = series.select(*keys, "n", "least", F.explode(F.array(*[
         F.struct(F.lit(m).alias("model"), F.lit(c).alias("n_cuts")) for m in models for c in cut_counts]))
-        .alias("_g")).select(*keys, "n", "_g.model", "_g.n_cuts")
+        .alias("_g")).select(*keys, "n", "least", "_g.model", "_g.n_cuts")
     run = [*keys, "model", "n_cuts"]
     m = metrics.filter(F.col("mode") == mode).select(*run, "wape", "mae", "rmse", "bias")
     s = mase.filter(F.col("mode") == mode).select(*run, "mase_1")
     k = skill.filter(F.col("mode") == mode).select(*run, "skill", "pct_cuts_won")
     j = keyed_join(keyed_join(keyed_join(grid, m, run, "left"), s, run, "left"), k, run, "left")
-    ok = F.col("n") - F.col("n_cuts") >= min_train
-    j = j.withColumn("status", F.when(ok, "ok").otherwise("insufficient_history"))
+    j = j.withColumn("status", F.when(F.col("n") - F.col("n_cuts") < min_train, "insufficient_history")
+                     .when(F.col("model").isin(*log_models) & (F.col("least") <= 0), "not_positive").otherwise("ok"))
+    ok = F.col("status") == "ok"
     metric_cols = ["wape", "mae", "rmse", "bias", "mase_1", "skill", "pct_cuts_won"]
     j = j.select(*keys, "model", F.col("n_cuts").cast("int"), "status",
                  *[F.when(ok, F.col(c)).alias(c) for c in metric_cols])

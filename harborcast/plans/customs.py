@@ -44,6 +44,25 @@ def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
         "office", "month", "cif_usd", "fob_usd", "net_kg", "gross_kg", "n_records", "unit_value")
 
 
+def dimension_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly series of every office by tariff chapter, by country of origin, and by both.
+
+    Records are summed once by both; the coarser levels add those sums up. Origins
+    of digits alone are padded to three, so that both spellings are one country.
+    """
+    digits = F.col("origin").rlike("^[0-9]{1,2}$")
+    records = with_office_key(trusted(spark, folder)).withColumn(
+        "origin", F.when(digits, F.lpad("origin", 3, "0")).otherwise(F.col("origin")))
+    both = series.monthly_series(records, keys=["office", "chapter", "origin"])
+    none = F.lit(None).cast("string")
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), chapter.alias("chapter"), origin.alias("origin")) for level, chapter, origin in (
+        ("chapter", F.col("chapter"), none), ("origin", none, F.col("origin")), ("chapter_origin", F.col("chapter"), F.col("origin")))])
+    sums = (both.select("office", "month", F.explode(levels).alias("_l"), *series.CUSTOMS_MEASURES, "n_records")
+            .groupBy("_l.level", "office", "_l.chapter", "_l.origin", "month")
+            .agg(*[F.sum(c).alias(c) for c in (*series.CUSTOMS_MEASURES, "n_records")]))
+    return sums.withColumn("unit_value", F.when(F.col("net_kg") > 0, F.col("cif_usd") / F.col("net_kg")))
+
+
 def filter_by_code(spark: SparkSession, folder: str) -> DataFrame:
     return office_records(spark, folder)
 

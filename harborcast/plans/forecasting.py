@@ -19,6 +19,7 @@ OFFICE = ["office"]
 EXTERNALS = ("exchange_rate", "oni")
 FEATURES = features.feature_columns(EXTERNALS)
 LEADERBOARD_MODELS = ("naive_1", "seasonal_naive", "drift", "ridge")
+LOG_MODELS = ("ridge_log", "boosted_log")
 CHAMPION_CUTS = 24
 INTERVAL_CUTS = (24, 36)
 
@@ -112,10 +113,10 @@ class Evaluation:
     def skill(self) -> DataFrame:
         return metrics.relative_skill(self.detail, self.metrics(), OFFICE)
 
-    def leaderboard(self) -> DataFrame:
-        sizes = self.matrix.groupBy("office").agg(F.count(F.lit(1)).alias("n"))
-        return metrics.model_leaderboard(sizes, self.metrics(), self.scaled(), self.skill(), LEADERBOARD_MODELS,
-                                         backtest.CUT_COUNTS, "expanding", backtest.MIN_TRAIN, OFFICE)
+    def leaderboard(self, models=LEADERBOARD_MODELS) -> DataFrame:
+        sizes = self.matrix.groupBy("office").agg(F.count(F.lit(1)).alias("n"), F.min("y").alias("least"))
+        return metrics.model_leaderboard(sizes, self.metrics(), self.scaled(), self.skill(), models,
+                                         backtest.CUT_COUNTS, "expanding", backtest.MIN_TRAIN, OFFICE, LOG_MODELS)
 
     def champions(self) -> DataFrame:
         return metrics.champion_selection(self.leaderboard(), OFFICE, CHAMPION_CUTS)
@@ -142,6 +143,35 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return Evaluation(spark, folder).leaderboard()
 
 
+def ridge_log_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the log-target ridge, and its place among the other ranked models."""
+    return Evaluation(spark, folder).leaderboard((*LEADERBOARD_MODELS, "ridge_log")).filter(F.col("model") == "ridge_log")
+
+
+def full_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every model ranked on each office, boosted trees and log-target models included."""
+    ev = Evaluation(spark, folder)
+    for log_target in (False, True):
+        ev.detail = ev.detail.unionByName(boosting.boosted_backtest(ev.matrix, FEATURES, OFFICE, modes=("expanding",), log_target=log_target))
+    ev.detail = materialize(ev.detail)
+    return ev.leaderboard((*LEADERBOARD_MODELS, "boosted", *LOG_MODELS))
+
+
+def port_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest of every port zone's total and container tonnage, with intervals from earlier errors only."""
+    keys = ["zone", "indicator"]
+    tonnage = port.category_series(spark, folder).select("zone", "month", F.explode(F.array(
+        F.struct(F.lit("total").alias("indicator"), F.col("total").alias("tonnes")),
+        F.struct(F.lit("container").alias("indicator"), F.col("container_total").alias("tonnes")))).alias("_s")).select("zone", "month", "_s.*")
+    matrix = materialize(features.feature_matrix(tonnage, "tonnes", keys))
+    detail = materialize(backtest.baseline_backtest(matrix, keys, modes=("expanding",)).unionByName(
+        backtest.ridge_backtest(matrix, {"ridge": features.feature_columns(())}, keys, modes=("expanding",))))
+    run = [*keys, "model", "n_cuts", "position"]
+    bounds = intervals.conformal_intervals(detail, [*keys, "model"], kinds=("quantile",)).select(*run, "lower", "upper", "hit")
+    return keyed_join(detail, bounds, run).select(
+        *keys, "model", "n_cuts", "position", "month", "train_size", "observed", "predicted", "lower", "upper", "hit")
+
+
 def champion_selection(spark: SparkSession, folder: str) -> DataFrame:
     return Evaluation(spark, folder).champions()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators import composition as comp
+from harborcast.operators import diagnostics as diag
 from harborcast.operators import series
 from harborcast.sources import movements as mv
 from harborcast.sources.tables import read_table
@@ -55,6 +56,11 @@ def category_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.category_series(movements(spark, folder), keys=["zone"])
 
 
+def port_extreme_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a zone's total or container tonnage was extreme, for review."""
+    return diag.extreme_months(category_series(spark, folder), ["total", "container_total"], ["zone"])
+
+
 def continuity_report(spark: SparkSession, folder: str) -> DataFrame:
     return series.continuity_report(port_panel(spark, folder), keys=["zone"])
 

@@ -18,19 +18,17 @@ from harborcast.plans import quality as quality_plan
 from harborcast.session import scratch_path
 from harborcast.sources import declarations as decl
 from harborcast.sources import movements as mv
-from harborcast.sources.sinks import publish_table, read_published
+from harborcast.sources.sinks import complete_version, new_version, write_table
 from harborcast.sources.tables import read_table
 
 
 def _publish(df: DataFrame, out: str, name: str, partition_by=None) -> DataFrame:
-    path = f"{out}/{name}"
-    publish_table(df, path, partition_by=partition_by)
-    return read_published(df.sparkSession, path)
+    return df.sparkSession.read.parquet(write_table(df, f"{out}/{name}", partition_by=partition_by))
 
 
 def run_refresh(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    """Build and publish every layer under ``out``; returns table name -> path."""
-    out = out.rstrip("/")
+    """Build every layer as one new version under ``out``, visible at once when all is done; returns table name -> path."""
+    out = new_version(spark, out)
     raw = read_table(spark, folder, "declarations")
     trusted = _publish(customs.trusted(spark, folder).withColumn("year", F.year("month")), out,
                        "trusted/declarations", ["year"]).drop("year")
@@ -39,15 +37,15 @@ def run_refresh(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     moves = _publish(mv.load_movements(read_table(spark, folder, "port_traffic")), out, "trusted/movements")
     flows = _publish(series.flow_totals(moves, keys=["zone"]), out, "trusted/port_series")
 
-    _publish(qa.duplicate_audit([
+    layers = [
         ("raw_declarations", raw, ["archive", "member", "line_no"]),
         ("trusted_declarations", trusted, ["archive", "member", "line_no"]),
         ("movements", moves, ["zone", "operator", "cargo_type", "month"]),
         ("port_series", flows, ["zone", "month"]),
         ("customs_series", panel, ["office", "month"]),
-    ]), out, "audit/duplicate_audit")
-    for layer, df, key in (("raw_declarations", raw, ["archive", "member", "line_no"]),
-                           ("movements", moves, ["zone", "operator", "cargo_type", "month"])):
+    ]
+    _publish(qa.duplicate_audit(layers), out, "audit/duplicate_audit")
+    for layer, df, key in layers:
         _publish(qa.repeated_key_samples(df, key, 5), out, f"audit/repeated_keys/{layer}")
     office_rows = trusted.filter(decl.office_key("office") == customs.MAIN_OFFICE)
     ledger, survivors = qa.exclusion_ledger(office_rows, quality_plan.analysis_rules())
@@ -73,6 +71,7 @@ def run_refresh(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     ci = _publish(intervals.conformal_intervals(ev.champion_detail(forecasting.INTERVAL_CUTS), ["office"]), out,
                   "surface/conformal_intervals")
     _publish(intervals.interval_coverage(ci, ["office"]), out, "surface/interval_coverage")
+    complete_version(spark, out)
     return {"integrated": f"{out}/surface/integrated"}
 
 
@@ -80,4 +79,4 @@ def integrated_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the refresh into a fresh folder under the shared working folder; return the integrated view."""
     out = scratch_path(spark, "refresh")
     paths = run_refresh(spark, folder, out)
-    return read_published(spark, paths["integrated"]).select(*integration.INTEGRATED_COLUMNS)
+    return spark.read.parquet(paths["integrated"]).select(*integration.INTEGRATED_COLUMNS)

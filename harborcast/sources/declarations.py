@@ -139,7 +139,7 @@ def filter_by_code(df: DataFrame, column: str, code: str) -> DataFrame:
 def write_trusted_declarations(trusted: DataFrame, path: str) -> str:
     """Publish trusted declarations partitioned by reference year.
 
-    The table is replaced whole (staged, then swapped), so a rerun after a stop
+    The table is replaced whole by a new version, so a rerun after a stop
     neither duplicates nor loses packages.
     """
     from harborcast.sources.sinks import publish_table

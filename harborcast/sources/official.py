@@ -61,16 +61,15 @@ def upsert_vintage(spark, stored_path: str, vintage_rows: DataFrame) -> str:
     The stored table keeps, per key, every vintage's figures as received
     (one row per office, month and vintage); the merged view is rebuilt from
     them, so a late, repeated or out-of-order vintage lands correctly. The
-    new version is staged and swapped in whole, so a stop mid-way leaves the
+    new version becomes visible whole, so a stop mid-way leaves the
     previous version intact and a rerun with the same input changes nothing.
     """
-    from harborcast.session import exists
-    from harborcast.sources.sinks import publish_table, read_published
+    from harborcast.sources.sinks import current_version, publish_table, read_published
 
     cols = ["vintage", "adua", "month", *OFFICIAL_MEASURES]
     incoming = vintage_rows.select(*cols)
     history = f"{stored_path.rstrip('/')}/vintages"
-    if exists(spark, history):
+    if current_version(spark, history):
         incoming = read_published(spark, history).select(*cols).unionByName(incoming)
     publish_table(incoming.dropDuplicates(["adua", "month", "vintage"]), history)
     merged = merge_latest_vintage(read_published(spark, history))

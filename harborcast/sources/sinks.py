@@ -1,7 +1,9 @@
 """Publishing tables to a data layer.
 
-A table is written to a fresh staging folder and then swapped into place, so a
-reader never sees a half-written table and a rerun replaces the old one whole.
+Every publish writes a new, numbered version folder and marks it complete last,
+with one empty file. Readers take the newest complete version, so they never see
+a half-written table, and a publish that stops at any point leaves the version
+before it in place. Earlier versions stay until whoever owns the layer removes them.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 FORMATS = ("parquet", "csv", "json")
+COMPLETE = "_COMPLETE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -19,41 +22,62 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def publish_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to ``path`` as Parquet, UTF-8 CSV with a header, or JSON lines.
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n for n in names if n.startswith("version-"))
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """An unused folder for the next version of what is published at ``path``."""
+    versions = _versions(spark, path)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    return f"{path.rstrip('/')}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_version(spark: SparkSession, version: str) -> None:
+    """From now on, readers see ``version``."""
+    fs, mark = _fs(spark, f"{version}/{COMPLETE}")
+    fs.create(mark, False).close()
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version at ``path``, or None before the first."""
+    for name in reversed(_versions(spark, path)):
+        fs, mark = _fs(spark, f"{path.rstrip('/')}/{name}/{COMPLETE}")
+        if fs.exists(mark):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
 
-    The write goes to a sibling staging folder; after it commits, the previous
-    table (if any) is renamed aside and the new one renamed into place.
-    """
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to the unused folder ``path`` as Parquet, UTF-8 CSV with a header, or JSON lines."""
     if fmt not in FORMATS:
         raise ValueError(f"unsupported table format {fmt!r}; use one of {FORMATS}")
-    spark = df.sparkSession
-    token = uuid.uuid4().hex
-    staging = f"{path.rstrip('/')}.__staging_{token}"
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", "true").option("encoding", "UTF-8").csv(staging)
+        writer.option("header", "true").option("encoding", "UTF-8").csv(path)
     else:
-        writer.format(fmt).save(staging)
-    fs, target = _fs(spark, path)
-    _, staged = _fs(spark, staging)
-    if fs.exists(target):
-        _, aside = _fs(spark, f"{path.rstrip('/')}.__replaced_{token}")
-        fs.rename(target, aside)
-        fs.rename(staged, target)
-        fs.delete(aside, True)
-    else:
-        fs.mkdirs(target.getParent())
-        fs.rename(staged, target)
+        writer.format(fmt).save(path)
+    return path
+
+
+def publish_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+    """Publish ``df`` as the next version of the table at ``path``."""
+    version = new_version(df.sparkSession, path)
+    write_table(df, f"{version}/table", fmt, partition_by)
+    complete_version(df.sparkSession, version)
     return path
 
 
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a published table back; CSV columns are typed by inference, dates parsed."""
-    if fmt == "csv":
-        return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    """Read a published table's current version; CSV columns are typed by inference, dates parsed."""
     if fmt not in FORMATS:
-        raise ValueError(f"unsupported table format {fmt!r}")
-    return spark.read.format(fmt).load(path)
+        raise ValueError(f"unsupported table format {fmt!r}; use one of {FORMATS}")
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete version at {path}")
+    reader = spark.read.option("header", "true").option("inferSchema", "true") if fmt == "csv" else spark.read
+    return reader.format(fmt).load(f"{version}/table")

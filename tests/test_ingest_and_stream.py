@@ -13,6 +13,7 @@ from harborcast.plans import customs
 from harborcast.sources import ingest
 from harborcast.sources import declarations as decl
 from harborcast.streaming import monthly_totals as mt
+from harborcast.sources.sinks import current_version, new_version, publish_table, read_published, write_table
 
 MONTHS = ["enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre", "octubre",
           "noviembre", "diciembre"]
@@ -122,7 +123,7 @@ def test_vintage_upsert_equals_the_merge_of_all_vintages(spark, small, workdir):
     for v in reversed(vintages):
         official.upsert_vintage(spark, store, rows.filter(F.col("vintage") == v))
     official.upsert_vintage(spark, store, rows.filter(F.col("vintage") == vintages[-1]))
-    got = spark.read.parquet(os.path.join(store, "latest")).toPandas().sort_values(["office", "month"])
+    got = read_published(spark, os.path.join(store, "latest")).toPandas().sort_values(["office", "month"])
     want = official.merge_latest_vintage(rows).toPandas().sort_values(["office", "month"])
     assert len(got) == len(want)
     assert (got["vintage"].to_numpy() == want["vintage"].to_numpy()).all()
@@ -134,9 +135,9 @@ def test_trusted_declarations_are_published_by_reference_year(spark, tiny, workd
     path = os.path.join(workdir, "trusted")
     decl.write_trusted_declarations(trusted, path)
     decl.write_trusted_declarations(trusted, path)
-    years = {d for d in os.listdir(path) if d.startswith("year=")}
+    years = {d for d in os.listdir(os.path.join(current_version(spark, path), "table")) if d.startswith("year=")}
     assert years and len(years) == trusted.select(F.year("month")).distinct().count()
-    assert spark.read.parquet(path).count() == trusted.count()
+    assert read_published(spark, path).count() == trusted.count()
 
 
 def test_refresh_publishes_every_layer_and_reruns_identically(spark, tiny, workdir):
@@ -150,9 +151,21 @@ def test_refresh_publishes_every_layer_and_reruns_identically(spark, tiny, workd
               "audit/availability_calendar", "audit/unavailable_indicators", "surface/integrated",
               "surface/backtest_detail", "surface/model_leaderboard", "surface/champion_selection",
               "surface/conformal_intervals", "surface/interval_coverage"]
-    first = {t: sorted(map(tuple, spark.read.parquet(os.path.join(out, t)).collect()), key=repr) for t in tables}
+    first_version = current_version(spark, out)
+    first = {t: sorted(map(tuple, spark.read.parquet(os.path.join(first_version, t)).collect()), key=repr) for t in tables}
     refresh.run_refresh(spark, tiny, out)
     for t in tables:
-        again = sorted(map(tuple, spark.read.parquet(os.path.join(out, t)).collect()), key=repr)
+        again = sorted(map(tuple, spark.read.parquet(os.path.join(current_version(spark, out), t)).collect()), key=repr)
         assert again == first[t], t
-    assert not [d for d in os.listdir(os.path.join(out, "surface")) if "__" in d]
+    assert current_version(spark, out) != first_version
+
+
+def test_a_publish_that_stops_leaves_the_table_before_it(spark, workdir):
+    path = os.path.join(workdir, "table")
+    write_table(spark.range(1), new_version(spark, path) + "/table")  # stopped before the first version was complete
+    assert current_version(spark, path) is None
+    publish_table(spark.range(3), path)
+    write_table(spark.range(5), new_version(spark, path) + "/table")
+    assert read_published(spark, path).count() == 3
+    publish_table(spark.range(7), path)
+    assert read_published(spark, path).count() == 7
