@@ -9,8 +9,9 @@ equal 32-byte grams, so each SPAN-byte window is filed under the smallest gram
 hash inside it, and only windows of one file can be equal. Neighbouring windows
 share a file and travel as one segment. Files with a single segment are done
 with. Equal segments need only their hash: all but the first are repeats. What is
-left, different segments in one file, is cut from the texts again, and a suffix
-array over a few files at a time shows which windows occur earlier.
+left, different segments in one file, is cut from the texts again. Bytes that no
+window with a recurring hash covers are cut away, and a suffix array over the rest
+of a few files at a time shows which windows occur earlier.
 
 Defined results for odd rows: a null or empty text has no bytes; texts shorter
 than SPAN stay as they are; of equal texts the one with the smallest id stays;
@@ -19,7 +20,6 @@ an empty table gives no rows; ids must be distinct whole numbers.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ from harborcast.session import broadcast_if_small, materialize
 SPAN = 100
 GRAM = 32
 #: Bytes that one suffix array covers, unless a single file of windows holds more.
-CHUNK = 1 << 16
+CHUNK = 1 << 14
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -90,6 +90,30 @@ def _filed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, start long, windows long, file long, body long, doubled boolean")
 
 
+def recurring(slices: list[bytes]) -> list[tuple[int, int, int]]:
+    """(slice, start, end) of the bytes under windows whose hash occurs more than once in ``slices``."""
+    data = np.frombuffer(b"".join(slices), np.uint8)
+    if len(data) < SPAN:
+        return []
+    sizes = np.array([len(s) for s in slices])
+    ends = np.cumsum(sizes)
+    values, _ = _byte_values((), False)
+    up, down = _powers(1 << len(data).bit_length())
+    total = np.concatenate(([np.uint64(0)], np.cumsum(values[data] * up[:len(data)], dtype=np.uint64)))
+    hashes = (total[SPAN:] - total[:-SPAN]) * down[:len(total) - SPAN]
+    owner = np.repeat(np.arange(len(slices)), sizes)
+    places = np.flatnonzero(np.arange(SPAN, len(data) + 1) <= ends[owner[:len(hashes)]])
+    _, which, times = np.unique(hashes[places], return_inverse=True, return_counts=True)
+    again = places[times[which] > 1]
+    if not len(again):
+        return []
+    cut = np.flatnonzero(np.diff(again) != 1)
+    first, last = again[np.append(0, cut + 1)], again[np.append(cut, len(again) - 1)]
+    of = owner[first]
+    before = ends[of] - sizes[of]
+    return list(zip(of.tolist(), (first - before).tolist(), (last - before + SPAN).tolist()))
+
+
 def earlier_windows(slices: list[bytes], ids: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int]]:
     """(id, start, end) of the bytes of ``slices`` under windows that also start earlier."""
     sizes = np.array([len(s) for s in slices])
@@ -120,7 +144,9 @@ def _compare(slices: DataFrame) -> DataFrame:
         held, size, last = [], 0, None
 
         def solve():
-            found = earlier_windows([h[2] for h in held], np.array([h[0] for h in held]), np.array([h[1] for h in held]))
+            parts = recurring([h[2] for h in held])
+            found = earlier_windows([held[i][2][a:b] for i, a, b in parts], np.array([held[i][0] for i, _, _ in parts]),
+                                    np.array([held[i][1] + a for i, a, _ in parts])) if parts else []
             return pa.record_batch([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["id", "start", "end"])
 
         for batch in batches:

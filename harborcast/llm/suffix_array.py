@@ -27,18 +27,39 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if not n:
         return np.zeros(0, np.int64)
     order = np.argsort(text, kind="stable")
-    symbols, starts = np.unique(text[order], return_index=True)
+    fresh = np.append(True, np.diff(text[order]) != 0)
+    starts = np.flatnonzero(fresh)
+    places = np.empty(n, np.int64)
+    places[order] = np.arange(n)
     # A group is known by where it starts in the final order; ``members`` has the groups side by side.
-    group = np.repeat(starts, np.diff(np.append(starts, n)))[np.argsort(order, kind="stable")].tolist()
-    members, place = order.tolist(), np.argsort(order, kind="stable").tolist()
-    size = dict(zip(starts.tolist(), np.diff(np.append(starts, n)).tolist()))
+    group = starts[np.cumsum(fresh) - 1][places].tolist()
+    sizes = np.zeros(n, np.int64)
+    sizes[starts] = np.diff(np.append(starts, n))
+    size, members, place = sizes.tolist(), order.tolist(), places.tolist()
     left = list(range(-1, n - 1))
     ends = list(range(1, n + 1))
     done = bytearray(n)
+
+    def split(old: int, parts: list[int]) -> None:
+        """Make ``parts`` of a group one of their own, just above what stays."""
+        first = old + size[old] - len(parts)
+        if first == old:
+            return
+        for to, p in enumerate(parts, first):
+            at, other = place[p], members[to]
+            members[at], place[other] = other, at
+            members[to], place[p] = p, to
+            group[p] = first
+        size[old] -= len(parts)
+        size[first] = len(parts)
+
     top = n
     while top > 0:
         start = group[members[top - 1]]
-        run = sorted(members[start:top])
+        run = members[start:top]
+        top = start
+        if len(run) > 1:
+            run.sort()
         for i in run:
             done[i] = 1
         times: dict[int, int] = {}
@@ -50,37 +71,24 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
             if q >= 0:
                 times[q] = times.get(q, 0) + 1
                 ends[q] = ends[i]
-        for count in sorted(set(times.values()), reverse=True):
-            moving: dict[int, list[int]] = {}
-            for p, k in times.items():
-                if k == count:
-                    moving.setdefault(group[p], []).append(p)
-            for old, parts in moving.items():
-                first = old + size[old] - len(parts)
-                if first == old:
-                    continue
-                for to, p in enumerate(parts, first):
-                    at, other = place[p], members[to]
-                    members[at], place[other] = other, at
-                    members[to], place[p] = p, to
-                size[old] -= len(parts)
-                size[first] = len(parts)
-                for p in parts:
-                    group[p] = first
-        top = start
-    waiting: dict[int, list[int]] = {}
-    for i, end in enumerate(ends):
-        waiting.setdefault(end, []).append(i)
-    result = [-1] * n
-    filled = dict.fromkeys(size, 0)
+        if len(times) == 1:
+            q, = times
+            split(group[q], [q])
+            continue
+        moving: dict[tuple[int, int], list[int]] = {}
+        for p, count in times.items():
+            moving.setdefault((-count, group[p]), []).append(p)
+        for _, old in sorted(moving):
+            split(old, moving[_, old])
 
-    def put(end: int) -> None:
-        for i in waiting.get(end, ()):
+    by_end = np.argsort(ends, kind="stable")
+    bounds = np.searchsorted(np.array(ends)[by_end], np.arange(n + 2)).tolist()
+    waiting, result, free = by_end.tolist(), [n] * (n + 1), list(range(1, n + 1))
+    # The empty suffix stands before all others.
+    for at in range(n + 1):
+        end = result[at]
+        for i in waiting[bounds[end]:bounds[end + 1]]:
             g = group[i]
-            result[g + filled[g]] = i
-            filled[g] += 1
-
-    put(n)
-    for at in range(n):
-        put(result[at])
-    return np.array(result, np.int64)
+            result[free[g]] = i
+            free[g] += 1
+    return np.array(result[1:], np.int64)
