@@ -10,9 +10,10 @@ PRIOR imagined observations: (pairs + PRIOR * p(token)) / (context + PRIOR).
 
 Both levels are counted and built on the cluster. The second is dealt by hash of
 the pair, so that frequent words do not gather in one task; each build task holds
-a bounded number of pairs. The files go to the shared folder, Spark ships them to
-the executors, and tasks map them into memory. The model grows with the corpus,
-at four to five bytes a distinct pair.
+a bounded number of pairs. The files go to the shared folder. Where that is
+mounted as a file system, tasks map them into memory as they lie there; from any
+other store, Spark first copies them to the executors. The model grows with the
+corpus, at four to five bytes a distinct pair.
 
 Defined results for odd rows: a null or empty text is just its end token; tokens
 that training never saw get the probability of one unseen token; without
@@ -62,7 +63,7 @@ def _write(folder: str, arrays: list[np.ndarray]) -> str:
 
 @lru_cache(maxsize=4096)
 def _mapped(name: str) -> np.ndarray:
-    return np.memmap(SparkFiles.get(name), np.uint64, "r")
+    return np.memmap(name if name.startswith("/") else SparkFiles.get(name), np.uint64, "r")
 
 
 class Tokens:
@@ -162,9 +163,15 @@ def _numbered(known: Tokens, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _ship(spark: SparkSession, paths: list[str]) -> list[str]:
-    for path in filter(None, paths):
-        spark.sparkContext.addFile(path)
-    return [path.rsplit("/", 1)[-1] for path in paths]
+    """Where tasks find the files: a path on a mounted folder, or the name of a copy on each executor."""
+    found = []
+    for path in paths:
+        system, place = fs.FileSystem.from_uri(path) if path else (None, "")
+        if path and not isinstance(system, fs.LocalFileSystem):
+            spark.sparkContext.addFile(path)
+            place = path.rsplit("/", 1)[-1]
+        found.append(place)
+    return found
 
 
 def score(docs: DataFrame, model: dict) -> DataFrame:
