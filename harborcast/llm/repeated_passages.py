@@ -60,7 +60,6 @@ def _segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         places = np.arange(len(grams), dtype=np.uint64)
         width = SPAN - GRAM + 1
         first = (_least((grams & ~low) | places, width) & low).astype(np.int64)
-        last = (low - (_least((grams & ~low) | (low - places), width) & low)).astype(np.int64)
         file = grams[first]
         text = np.searchsorted(ends, np.arange(at, at + len(file)), side="right") - 1
         inside = np.arange(at, at + len(file)) + SPAN <= ends[text + 1]
@@ -71,7 +70,9 @@ def _segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
             continue
         number = np.cumsum(fresh) - 1
         windows = np.bincount(number[inside], minlength=len(start))
-        doubled = np.bincount(number[inside], weights=(first != last)[inside], minlength=len(start)) > 0
+        # Equal windows of one segment have their smallest gram at the same distance, so its place changes between them.
+        moved = np.append(False, first[1:] != first[:-1]) & inside & ~fresh
+        doubled = np.bincount(number[moved], minlength=len(start)) > 0
         stop = start + windows + SPAN - 1
         body = mix((total[stop] - total[start]) * down[start] + windows.astype(np.uint64))
         found.append((text[start], start + at - ends[text[start]], windows, file[start], body, doubled))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 
@@ -47,10 +48,10 @@ def test_benchmark_leaks(spark):
     assert got[15] == (15, ["b"]) and got[4] == got[5] == (2, ["a"]) and got[6] == (1, []) and got[0] == got[1] == (0, [])
 
 
-def test_repeated_passages(spark):
-    got = {r.doc_id: r for r in repeated_passages.remove_repeats(corpus(spark)).collect()}
+def check_passages(spark, texts):
+    got = {r.doc_id: r for r in repeated_passages.remove_repeats(corpus(spark, texts)).collect()}
     seen = set()
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = set()
         for p in range(len(data) - 99):
@@ -61,6 +62,15 @@ def test_repeated_passages(spark):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(data), len(gone), sum(p - 1 not in gone for p in gone))
 
 
+def test_repeated_passages(spark):
+    check_passages(spark, TEXTS)
+
+
+def test_passages_repeated_inside_a_text_at_any_distance(spark):
+    # Made-up lines of 60 to 110 bytes, each standing six times in a row.
+    check_passages(spark, [("".join(Random(n).choices("abcdefgh ", k=n - 1)) + "\n") * 6 for n in range(60, 111)])
+
+
 def test_language_model(spark):
     docs = corpus(spark).select("doc_id", "text").withColumnRenamed("doc_id", "id")
     model = language_model.train(docs.where("id % 3 > 0"))
