@@ -15,7 +15,9 @@ of a few files at a time shows which windows occur earlier.
 
 Defined results for odd rows: a null or empty text has no bytes; texts shorter
 than SPAN stay as they are; of equal texts the one with the smallest id stays;
-an empty table gives no rows; ids must be distinct whole numbers.
+an empty table gives no rows. Rows that share an id are documents of their own:
+one has the place of the id, and the others, like rows without an id, come after
+all documents. So one of several equal rows stays. Ids are whole numbers.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.llm.suffix_array import suffix_array
-from harborcast.llm.tables import documents
+from harborcast.llm.tables import documents, key_rows
 from harborcast.llm.words import STEP, _byte_values, _powers, buffers, mix
 from harborcast.session import broadcast_if_small, materialize
 
@@ -167,7 +169,7 @@ def _compare(slices: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(id, start, end) of bytes of (id, text) rows that stand in an earlier SPAN-byte string; spans may overlap."""
+    """(id, start, end) of bytes of (id, text) rows, with distinct ids, that stand in an earlier SPAN-byte string; spans may overlap."""
     filed = materialize(_filed(docs))
     busy = filed.groupBy("file").agg(F.count("*").alias("n"), F.max("doubled").alias("d")).where("n > 1 or d").select("file")
     shared = materialize(filed.join(busy, "file", "left_semi"))
@@ -188,8 +190,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept): what is left of every text's bytes without repeated passages."""
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    spans = materialize(repeated_spans(docs).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    docs = key_rows(docs.select(F.col(id_column).cast("long").alias("name"), F.col(text_column).alias("text")), "name", "id")
+    spans = materialize(repeated_spans(docs.select("id", "text")).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 
     def run(batches):
         for batch in batches:
@@ -206,11 +208,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     text = text[~gone]
                 rows.append((int(ends[i + 1] - ends[i]), removed, runs, text.tobytes()))
             columns = list(zip(*rows)) if rows else [()] * 4
-            yield pa.record_batch([batch.column("id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
-                                  ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.record_batch([batch.column("name"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
+                                  ["name", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(spans, "id", "left").mapInArrow(run, "id long, n_bytes long, n_removed long, n_spans long, kept binary") \
-        .withColumnRenamed("id", id_column)
+    return docs.join(spans, "id", "left").mapInArrow(run, "name long, n_bytes long, n_removed long, n_spans long, kept binary") \
+        .withColumnRenamed("name", id_column)
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,15 @@ def test_passages_repeated_inside_a_text_at_any_distance(spark):
     check_passages(spark, [("".join(Random(n).choices("abcdefgh ", k=n - 1)) + "\n") * 6 for n in range(60, 111)])
 
 
+def test_one_of_several_equal_rows_keeps_its_passages(spark):
+    # Made-up texts that share a passage in their middle.
+    a, b, c, d, e, shared = ("".join(Random(n).choices("abcdefgh ", k=300)) for n in range(6))
+    rows = [(5, a + shared + b)] * 2 + [(9, c + shared[50:] + d)] + [(None, e + shared[:200])] * 2
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in got) == Counter(
+        [(5, a + shared + b), (5, ""), (9, c + d), (None, e), (None, "")])
+
+
 def test_language_model(spark):
     docs = corpus(spark).select("doc_id", "text").withColumnRenamed("doc_id", "id")
     model = language_model.train(docs.where("id % 3 > 0"))
