@@ -3,6 +3,9 @@
 Each stage is a function of (spark, docs, folder). ``run`` writes its result to
 the shared folder and reads it again as the next stage's documents, so a lost
 executor costs part of one stage at most.
+
+Rows are documents of their own even where they share an id or have none: stages
+that join decisions to documents do so by a key that each row has to itself.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from harborcast.llm.jaccard_join import similar_groups
 from harborcast.llm.mixing import mix_sources
 from harborcast.llm.quality_rules import keep_good
 from harborcast.llm.sharding import assign_shards, shard_names
-from harborcast.llm.tables import documents, table
+from harborcast.llm.tables import documents, key_rows, table
 from harborcast.session import materialize
 
 
@@ -25,21 +28,24 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    kept = similar_groups(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document, that with the smallest key, of each group of near copies."""
+    keyed = key_rows(docs)
+    kept = similar_groups(keyed, "row_key").where("component_id = row_key").select("row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    leaked = find_leaks(docs, table(spark, folder, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti")
+    keyed = key_rows(docs)
+    leaked = find_leaks(keyed, table(spark, folder, "benchmark"), "row_key").where("n_hit > 0").select("row_key")
+    return keyed.join(leaked, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    keyed = key_rows(docs)
+    copies = mix_sources(keyed, id_column="row_key").where("copies > 0").select("row_key", "copies")
+    repeated = keyed.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select(docs.columns)
 
 
