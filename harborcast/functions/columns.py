@@ -65,6 +65,14 @@ def zero_fill(c: str | Column, width: int) -> Column:
     return F.when(F.length(x) < width, F.lpad(x, width, "0")).otherwise(x)
 
 
+def decimal_number(t: Column) -> Column:
+    """Text of a decimal number to double, else null.
+
+    A cast also takes type suffixes and hexadecimal powers ('12d', '12f', '0x1p3'); no decimal number holds their letters.
+    """
+    return F.when(~t.rlike("[dDfFpP]"), t.try_cast("double"))
+
+
 def parse_number(c: str | Column, decimal_comma: Column | bool) -> Column:
     """Text to double in the file's dialect.
 
@@ -77,7 +85,7 @@ def parse_number(c: str | Column, decimal_comma: Column | bool) -> Column:
         t = F.when(decimal_comma, comma).otherwise(t)
     elif decimal_comma:
         t = comma
-    return keep_if(t.try_cast("double"), lambda v: ~F.isnan(v) & (F.abs(v) < SENTINEL_MAGNITUDE))
+    return keep_if(decimal_number(t), lambda v: ~F.isnan(v) & (F.abs(v) < SENTINEL_MAGNITUDE))
 
 
 def month_from_yymm(c: str | Column) -> Column:

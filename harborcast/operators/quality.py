@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harborcast.functions import columns as C
 from harborcast.operators.common import keyed_join
 from harborcast.operators.order_stats import exact_percentiles
-from harborcast.session import materialize
+from harborcast.session import discard, materialize
 
 # Code values that mean "unknown" once trimmed (case matters).
 UNKNOWN_MARKERS = ("", "0", "00", "000", "999", "ZZ", "NA")
@@ -24,60 +24,56 @@ def _stack(rows: list[Column]) -> Column:
     return F.explode(F.array(*rows))
 
 
-def stage_funnel(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Rows per stage with loss and loss % (4 dp) against the previous stage; null for the first."""
-    parts = None
-    for i, (name, df) in enumerate(stages, start=1):
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(i).alias("stage_order"), F.lit(name).alias("stage"), "rows")
-        parts = part if parts is None else parts.unionByName(part)
-    w = Window.orderBy("stage_order")
-    prev = F.lag("rows").over(w)
-    return (parts.coalesce(1).withColumn("loss", prev - F.col("rows"))
-            .withColumn("loss_pct", F.when(prev != 0, F.bround(100.0 * (prev - F.col("rows")) / prev, 4)))
-            .select(F.col("stage_order").cast("int"), "stage", "rows", "loss", "loss_pct"))
+def stage_funnel(stages: Sequence[tuple[str, DataFrame | int]]) -> DataFrame:
+    """Rows per stage with loss and loss % (4 dp) against the previous stage; null for the first.
+
+    A stage is given by its rows or, where they were counted on the way, by their number.
+    """
+    counts = [(i, name, rows if isinstance(rows, int) else rows.count()) for i, (name, rows) in enumerate(stages, start=1)]
+    table = SparkSession.active().createDataFrame(counts, "stage_order int, stage string, rows long").coalesce(1)
+    prev = F.lag("rows").over(Window.orderBy("stage_order"))
+    return (table.withColumn("loss", prev - F.col("rows"))
+            .withColumn("loss_pct", F.when(prev != 0, F.bround(100.0 * (prev - F.col("rows")) / prev, 4))))
 
 
 def exclusion_ledger(df: DataFrame, rules: Sequence[tuple[str, Column | None]]) -> tuple[DataFrame, DataFrame]:
     """Apply ordered exclusion rules; return (ledger, survivors).
 
     A rule is (name, predicate) where the predicate marks rows to remove, or
-    (name, None) for "exact duplicate": among rows still present, all copies
-    of a row but one are removed (nulls compare equal). Each ledger row counts
-    rows reaching the rule, rows removed by it and the % removed (4 dp).
+    (name, None) for "exact duplicate", which comes last: of the rows still
+    present, all copies of a row but one are removed (nulls compare equal).
+    Each ledger row counts rows reaching the rule, rows removed by it and the
+    % removed (4 dp).
+
+    ``df`` is computed once: what each rule removes is counted while the rows
+    that pass are written. No shuffle lies between the counts and the files, and
+    Spark takes the counts of a written partition once, even if its task is run again.
     """
-    first_fail = None
-    names = [n for n, _ in rules]
-    for i, (name, pred) in enumerate(rules, start=1):
-        if pred is None:
-            continue
-        cond = F.coalesce(pred, F.lit(False))
-        first_fail = F.when(cond, F.lit(i)) if first_fail is None else first_fail.when(cond, F.lit(i))
-    tagged = df.withColumn("_rule", first_fail.otherwise(F.lit(None).cast("int")) if first_fail is not None
-                           else F.lit(None).cast("int"))
-    passed = tagged.filter(F.col("_rule").isNull()).drop("_rule")
-    dup_index = [i for i, (_, p) in enumerate(rules, start=1) if p is None]
-    survivors = passed.dropDuplicates() if dup_index else passed
-    removed = tagged.filter(F.col("_rule").isNotNull()).groupBy("_rule").agg(F.count(F.lit(1)).alias("removed"))
-    counts = df.agg(F.count(F.lit(1)).alias("_total"))
-    if dup_index:
-        dup = (passed.groupBy(*passed.columns).agg(F.count(F.lit(1)).alias("_c"))
-               .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("removed"))
-               .select(F.lit(dup_index[0]).alias("_rule"), "removed"))
-        removed = removed.unionByName(dup)
-    spec = df.sparkSession.createDataFrame([(i, n) for i, n in enumerate(names, start=1)], "rule_order int, rule string")
-    ledger = (spec.join(F.broadcast(removed.withColumnRenamed("_rule", "rule_order")), "rule_order", "left")
-              .crossJoin(F.broadcast(counts))
-              .withColumn("removed", F.coalesce("removed", F.lit(0)).cast("bigint")))
-    w = Window.orderBy("rule_order")
-    ledger = (ledger.coalesce(1)
-              .withColumn("rows_in", F.col("_total") - F.coalesce(
-                  F.sum("removed").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("rows_out", F.col("rows_in") - F.col("removed"))
-              .withColumn("pct_removed", F.when(F.col("rows_in") != 0,
-                                                F.bround(100.0 * F.col("removed") / F.col("rows_in"), 4))))
-    return (ledger.select("rule_order", "rule", F.col("rows_in").cast("bigint"), "removed",
-                          F.col("rows_out").cast("bigint"), "pct_removed"), survivors)
+    spark = df.sparkSession
+    checks = [(i, F.coalesce(pred, F.lit(False))) for i, (_, pred) in enumerate(rules) if pred is not None]
+    first = F.lit(None).cast("int")
+    for i, fails in reversed(checks):
+        first = F.when(fails, F.lit(i)).otherwise(first)
+    seen = Observation()
+    tagged = df.withColumn("_rule", first).observe(
+        seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col("_rule") == i).alias(f"rule{i}") for i, _ in checks])
+    passed = materialize(tagged.filter(F.col("_rule").isNull()).drop("_rule"))
+    survivors = passed
+    counts = seen.get
+    removed = {i: counts[f"rule{i}"] for i, _ in checks}
+    for i in range(len(rules)):
+        if i not in removed:
+            survivors = materialize(passed.dropDuplicates())
+            removed[i] = passed.count() - survivors.count()
+            discard(passed)
+            passed = survivors
+    rows, left = [], counts["rows"]
+    for i, (name, _) in enumerate(rules):
+        rows.append((i + 1, name, left, removed[i], left - removed[i]))
+        left -= removed[i]
+    ledger = spark.createDataFrame(rows, "rule_order int, rule string, rows_in long, removed long, rows_out long")
+    share = F.when(F.col("rows_in") != 0, F.bround(100.0 * F.col("removed") / F.col("rows_in"), 4))
+    return ledger.withColumn("pct_removed", share), survivors
 
 
 def type_name(data_type) -> str:
@@ -87,42 +83,62 @@ def type_name(data_type) -> str:
 
 
 def schema_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Per table and column: type, rows, nulls, exact distinct non-null values, and type count per name."""
-    parts = None
+    """Per table and column: type, rows, nulls, exact distinct non-null values, and type count per name.
+
+    All tables are read into one long table of (column, value), which is counted
+    in two levels: equal values are combined before the only large shuffle, and
+    what is left of a column is counted before the small one.
+    """
+    spark = tables[0][1].sparkSession
+    columns, long = [], None
     for name, df in tables:
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(df.columns):
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.count_distinct(F.col(c)).alias(f"_d{i}")]
-        one = df.agg(*aggs)
-        rows = [F.struct(F.lit(c).alias("column_name"), F.lit(type_name(df.schema[c].dataType)).alias("data_type"),
-                         F.col(f"_n{i}").alias("n_nulls"), F.col(f"_d{i}").alias("n_distinct"))
-                for i, c in enumerate(df.columns)]
-        part = one.select(F.lit(name).alias("source"), F.col("_rows").alias("n_rows"), _stack(rows).alias("_c")).select(
-            "source", "_c.column_name", "_c.data_type", "n_rows", "_c.n_nulls", "_c.n_distinct")
-        parts = part if parts is None else parts.unionByName(part)
-    types = parts.groupBy("column_name").agg(F.count_distinct("data_type").alias("n_types"))
-    return parts.join(F.broadcast(types), "column_name").select(
-        "source", "column_name", "data_type", "n_rows", "n_nulls", "n_distinct", "n_types")
+        values = []
+        for c in df.columns:
+            kind, value = df.schema[c].dataType, F.col(f"`{c}`")
+            # Adding zero turns the negative zero into the other one, which it equals.
+            text = (value + F.lit(0.0)).cast("string") if kind.typeName() in ("double", "float") else value.cast("string")
+            values.append(F.struct(F.lit(len(columns)).alias("_c"), text.alias("_value")))
+            columns.append((len(columns), name, c, type_name(kind)))
+        part = df.select(_stack(values).alias("_x")).select("_x.*")
+        long = part if long is None else long.unionByName(part)
+    counts = (long.groupBy("_c", "_value").agg(F.count(F.lit(1)).alias("_rows"))
+              .groupBy("_c").agg(F.sum("_rows").alias("n_rows"), F.sum(F.when(F.col("_value").isNull(), F.col("_rows"))).alias("n_nulls"),
+                                 F.count("_value").alias("n_distinct")))
+    spec = spark.createDataFrame(columns, "_c int, source string, column_name string, data_type string")
+    types = spec.groupBy("column_name").agg(F.count_distinct("data_type").alias("n_types"))
+    none = F.lit(0).cast("long")
+    return spec.join(counts, "_c", "left").join(F.broadcast(types), "column_name").select(
+        "source", "column_name", "data_type", *[F.coalesce(c, none).alias(c) for c in ("n_rows", "n_nulls", "n_distinct")], "n_types")
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that two rows share only if they agree in all ``columns``, nulls included."""
+    nulls = F.concat(*[F.when(F.col(f"`{c}`").isNull(), "0").otherwise("1") for c in columns])
+    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *[F.col(f"`{c}`") for c in columns]).alias(f"h{seed}") for seed in (0, 1)])
 
 
 def duplicate_audit(layers: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
-    """Per layer: rows, surplus exact copies and surplus business-key copies, key % (6 dp).
+    """Per layer: rows, surplus exact copies and surplus business-key copies, key % (6 dp); nulls are equal.
 
-    Distinct counts come from group-by counts (nulls equal), partial on the map
-    side, so a row repeated many times collapses before the shuffle.
+    Rows become a digest of the whole row and one of the key. All digests of all
+    layers are counted in one shuffle, equal ones combined before it, so a row or
+    key that is repeated many times costs no more than another.
     """
-    parts = None
-    for name, df, key in layers:
-        exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).agg(
-            F.coalesce(F.sum("_c"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("_distinct"))
-        by_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_c")).agg(F.count(F.lit(1)).alias("_keys"))
-        part = exact.crossJoin(by_key).select(
-            F.lit(name).alias("layer"), F.col("rows").cast("bigint").alias("rows"),
-            (F.col("rows") - F.col("_distinct")).cast("bigint").alias("exact_surplus"),
-            (F.col("rows") - F.col("_keys")).cast("bigint").alias("key_surplus"))
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.withColumn("key_pct", F.when(F.col("rows") > 0, F.bround(100.0 * F.col("key_surplus") / F.col("rows"), 6))
-                            .otherwise(F.lit(0.0)))
+    spark = layers[0][1].sparkSession
+    digests = None
+    for i, (_, df, key) in enumerate(layers):
+        both = F.array(*[F.struct(F.lit(of).alias("_of"), row_digest(columns).alias("_d")) for of, columns in enumerate((df.columns, key))])
+        part = df.select(F.lit(i).alias("_layer"), F.explode(both).alias("_x")).select("_layer", "_x.*")
+        digests = part if digests is None else digests.unionByName(part)
+    surplus = (digests.groupBy("_layer", "_of", "_d").agg(F.count(F.lit(1)).alias("_c"))
+               .groupBy("_layer").agg(F.sum(F.when(F.col("_of") == 0, F.col("_c"))).alias("rows"),
+                                      *[F.sum(F.when(F.col("_of") == of, F.col("_c") - 1)).alias(name)
+                                        for of, name in enumerate(("exact_surplus", "key_surplus"))]))
+    names = spark.createDataFrame([(i, name) for i, (name, _, _) in enumerate(layers)], "_layer int, layer string")
+    none = F.lit(0).cast("long")
+    return names.join(surplus, "_layer", "left").select(
+        "layer", *[F.coalesce(c, none).alias(c) for c in ("rows", "exact_surplus", "key_surplus")]).withColumn(
+        "key_pct", F.when(F.col("rows") > 0, F.bround(100.0 * F.col("key_surplus") / F.col("rows"), 6)).otherwise(F.lit(0.0)))
 
 
 def repeated_key_samples(df: DataFrame, key: Sequence[str], n: int = 5) -> DataFrame:
@@ -216,7 +232,7 @@ def value_coherence(df: DataFrame, keys: Sequence[str] = ("office",), value: str
         F.count(F.lit(1)).alias("rows"), F.count("_ratio").alias("n_ratio"),
         F.count_if(F.col("_ratio") < 1).alias("below_one"),
         F.count_if(F.col("_base").isNull() | (F.col("_base") <= 0)).alias("fob_invalid"))
-    pct = exact_percentiles(r, keys, "_ratio", [0.01, 0.5, 0.99], ["p01", "median", "p99"], stored=True)
+    pct = exact_percentiles(r, keys, "_ratio", [0.01, 0.5, 0.99], ["p01", "median", "p99"])
     return (keyed_join(counts, pct, keys, "left")
             .withColumn("below_one_pct", 100.0 * F.col("below_one") / F.col("rows"))
             .select(*keys, "rows", "n_ratio", "p01", "median", "p99", "below_one", "below_one_pct", "fob_invalid"))
@@ -234,7 +250,7 @@ def weight_coherence(df: DataFrame, keys: Sequence[str] = ("office",), gross: st
         F.count_if(F.col("_g") < F.col("_n")).alias("gross_below_net"),
         F.count_if(F.col("_n") == 0).alias("zero_net"),
         F.coalesce(F.bool_or((F.col("_ratio") > 100) | (F.col("_ratio") < 0.01)), F.lit(False)).alias("mixed_units"))
-    med = exact_percentiles(r, keys, "_ratio", [0.5], ["median_ratio"], stored=True)
+    med = exact_percentiles(r, keys, "_ratio", [0.5], ["median_ratio"])
     return (keyed_join(counts, med, keys, "left")
             .withColumn("gross_below_net_pct", 100.0 * F.col("gross_below_net") / F.col("rows"))
             .select(*keys, "rows", "n_ratio", "median_ratio", "gross_below_net", "gross_below_net_pct",

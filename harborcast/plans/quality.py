@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators import quality as qa
@@ -43,17 +43,16 @@ def analysis_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows surviving each stage; the trusted rows are parsed once and stored, as four stages read them."""
-    raw = read_table(spark, folder, "declarations")
-    trusted = materialize(customs.trusted(spark, folder))
-    office = decl.filter_by_code(trusted, "office", customs.MAIN_OFFICE)
-    return qa.stage_funnel([
-        ("raw", raw),
-        ("harmonized", trusted),
-        ("dated", trusted.filter(F.col("month").isNotNull())),
-        ("office", office.filter(F.col("month").isNotNull())),
-        ("analysis", qa.exclusion_ledger(office, analysis_rules())[1]),
-    ])
+    """Rows surviving each stage, counted while the last stage's rows are written: declarations are parsed once."""
+    seen = Observation()
+    dated, of_office = F.col("month").isNotNull(), decl.has_code("office", customs.MAIN_OFFICE)
+    trusted = customs.trusted(spark, folder).observe(
+        seen, F.count(F.lit(1)).alias("harmonized"), F.count_if(dated).alias("dated"), F.count_if(dated & of_office).alias("office"))
+    _, survivors = qa.exclusion_ledger(trusted.filter(of_office), analysis_rules())
+    counts = seen.get
+    return qa.stage_funnel([("raw", read_table(spark, folder, "declarations")),
+                            *[(stage, counts[stage]) for stage in ("harmonized", "dated", "office")],
+                            ("analysis", survivors)])
 
 
 def schema_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harborcast.functions import columns as C
+from harborcast.session import broadcast_if_small, materialize
 
 # Delivered column names and the names used in the trusted table.
 CODE_COLUMNS = {
@@ -79,7 +80,8 @@ def drop_redeliveries(raw: DataFrame) -> DataFrame:
 
     The delivery month is read from the file path once per distinct file, not
     once per row. One grouping of the distinct files by package and month finds
-    those to drop; a group holds a few files.
+    those to drop; a group holds a few files. Their list is stored, so that its
+    size is known before the join and records needn't be shuffled by file.
     """
     second = C.is_redelivery("archive")
     groups = (raw.select("archive", "member").distinct()
@@ -87,8 +89,8 @@ def drop_redeliveries(raw: DataFrame) -> DataFrame:
                        C.member_month("member").alias("month_no"))
               .agg(F.bool_or(~second).alias("_original"), F.collect_list(F.struct("archive", "member")).alias("_files"))
               .filter(F.col("_original") & F.col("month_no").isNotNull()))
-    dropped = groups.select(F.explode("_files").alias("_f")).select("_f.*").filter(second)
-    return raw.join(dropped, ["archive", "member"], "left_anti")
+    dropped = materialize(groups.select(F.explode("_files").alias("_f")).select("_f.*").filter(second))
+    return raw.join(broadcast_if_small(dropped), ["archive", "member"], "left_anti")
 
 
 def comma_dialect() -> Column:
@@ -130,10 +132,13 @@ def office_key(c: str | Column = "office") -> Column:
     return C.strip_zeros(c)
 
 
+def has_code(column: str, code: str) -> Column:
+    """Whether a code matches ``code`` once both are trimmed and stripped of leading zeros."""
+    return C.strip_zeros(column) == C.strip_zeros(F.lit(code))
+
+
 def filter_by_code(df: DataFrame, column: str, code: str) -> DataFrame:
-    """Rows whose code matches ``code`` once both are trimmed and stripped of leading zeros."""
-    target = C.strip_zeros(F.lit(code))
-    return df.filter(C.strip_zeros(column) == target)
+    return df.filter(has_code(column, code))
 
 
 def write_trusted_declarations(trusted: DataFrame, path: str) -> str:

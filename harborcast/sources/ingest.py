@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harborcast.functions import columns as C
+from harborcast.session import broadcast_if_small, materialize
 from harborcast.sources import declarations as decl
 
 # Delivered column names, in the order of a complete header.
@@ -47,30 +48,30 @@ def _split(line: Column, sep: Column) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """(archive, member, separator, header_names, n_columns, month_no): one row per file."""
+    """(archive, member, separator, header_names, n_columns, month_no): a stored row per file."""
     head = lines.filter(F.col("line_no") == 1)
     semis = F.length("line") - F.length(F.regexp_replace("line", ";", ""))
     commas = F.length("line") - F.length(F.regexp_replace("line", ",", ""))
     sep = F.when(semis > commas, F.lit(";")).otherwise(F.lit(","))
     with_sep = head.select("archive", "member", sep.alias("separator"), "line")
     names = F.transform(_split(F.col("line"), F.col("separator")), clean_header_name)
-    return with_sep.select("archive", "member", "separator", names.alias("header_names"),
-                           F.size(names).cast("bigint").alias("n_columns"),
-                           C.member_month("member").alias("month_no"))
+    return materialize(with_sep.select("archive", "member", "separator", names.alias("header_names"),
+                                       F.size(names).cast("bigint").alias("n_columns"),
+                                       C.member_month("member").alias("month_no")))
 
 
 def skipped_files(headers: DataFrame) -> DataFrame:
     """(archive, member) of '_b' packages whose original package delivered a file of the same month."""
     files = headers.select("archive", "month_no").distinct()
     dropped = decl.redelivered_files(files)
-    return headers.join(dropped, ["archive", "month_no"], "left_semi").select("archive", "member")
+    return materialize(headers.join(dropped, ["archive", "month_no"], "left_semi").select("archive", "member"))
 
 
 def parsed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every data line with its file's header: fields, status ('empty', 'malformed', 'record') and raw columns."""
     headers = headers if headers is not None else file_headers(lines)
     data = lines.filter(F.col("line_no") > 1)
-    j = data.join(headers, ["archive", "member"], "inner")
+    j = data.join(broadcast_if_small(headers), ["archive", "member"], "inner")
     fields = _split(F.col("line"), F.col("separator"))
     status = (F.when(F.trim("line") == "", "empty")
               .when(F.size(fields) != F.col("n_columns"), "malformed").otherwise("record"))
@@ -92,7 +93,7 @@ def declaration_records(lines: DataFrame, known_headers: DataFrame | None = None
     headers = file_headers(lines)
     parsed = parsed_lines(lines, headers)
     skip = skipped_files(known_headers if known_headers is not None else headers)
-    kept = parsed.join(skip, ["archive", "member"], "left_anti")
+    kept = parsed.join(broadcast_if_small(skip), ["archive", "member"], "left_anti")
     records = kept.filter(F.col("status") == "record").select(
         *decl.trusted_projection(F.col("separator") == ";"))
     quarantine = kept.filter(F.col("status") == "malformed").select(

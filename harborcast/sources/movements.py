@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harborcast.functions.columns import decimal_number
+
 MOVEMENT_COLUMNS = ["zone", "operator", "cargo_type", "month", "imports", "exports", "transshipment"]
 FLOW_SOURCES = {"imports": "sum_importacion", "exports": "sum_exportacion", "transshipment": "sum_transbordo"}
 
 
 def flow_value(c: str) -> Column:
     """Tonnes from delivered text: trimmed and parsed; null, empty or unparsable gives 0."""
-    v = F.trim(F.col(c).cast("string")).try_cast("double")
+    v = decimal_number(F.trim(F.col(c).cast("string")))
     return F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
 
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harborcast.operators import diagnostics, intervals
-from harborcast.operators.order_stats import exact_percentiles, top_share
+from harborcast.operators.order_stats import exact_percentiles, sortable_number, top_share
 from harborcast.sources import fingerprints
 
 
@@ -30,6 +30,28 @@ def skewed_values(spark, seed=3):
     return spark.createDataFrame(rows, "key string, v double"), pd.DataFrame(rows, columns=["key", "v"])
 
 
+def test_sortable_numbers_are_the_bits_of_doubles(spark):
+    rng = np.random.default_rng(1)
+    powers = np.ldexp(1.0, np.arange(-1074, 1024))
+    v = np.concatenate((powers, np.nextafter(powers, 0), np.nextafter(powers, np.inf), rng.normal(0, 1, 2000) ** 9, [0.0, np.inf]))
+    v = np.concatenate((v, -v))
+    bits = v.view(np.int64)
+    want = np.where(np.signbit(v), -(bits & np.int64(2 ** 63 - 1)), bits)
+    df = spark.createDataFrame(pd.DataFrame({"v": v, "want": want}))
+    assert df.count() == df.where(sortable_number(F.col("v")) == F.col("want")).count()
+
+
+def test_percentiles_of_close_values_and_odd_keys(spark):
+    """Values that differ in their last bits only, of either sign, under a null key and beside nulls and NaN."""
+    close = [1.0 + k * 2.0 ** -52 for k in range(50)] + [-1e-310, 0.0, -5.5, 3e200, math.inf]
+    rows = [(None, v) for v in close] + [("x", None), ("x", math.nan), ("y", -1.0), ("y", None)]
+    df = spark.createDataFrame(rows, "key string, v double")
+    got = {r.key: r for r in exact_percentiles(df, ["key"], "v", (0.25, 0.5, 0.75), ("a", "b", "c")).collect()}
+    assert set(got) == {None, "y"} and [got["y"][i] for i in (1, 2, 3)] == [-1.0] * 3
+    assert [got[None][i] for i in (1, 2, 3)] == list(np.percentile(close, (25, 50, 75)))
+    assert exact_percentiles(df.limit(0), ["key"], "v", (0.5,), ("m",)).count() == 0
+
+
 def test_exact_percentiles_match_numpy(spark):
     df, pdf = skewed_values(spark)
     probs = (0.01, 0.25, 0.5, 0.9, 0.99)
