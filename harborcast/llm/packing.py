@@ -21,6 +21,7 @@ length counts as 0; an empty table gives no rows.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -30,6 +31,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -45,6 +48,8 @@ END = 2
 BLOCK, DEALT = 17, 12
 #: Blocks that one step of the tree packs together.
 FAN = 32
+#: Words that are tokenised in one row.
+ROW = 1000
 #: Most known strings that a tokenising process remembers.
 KNOWN = 1 << 20
 
@@ -52,27 +57,27 @@ KNOWN = 1 << 20
 STRETCH = re.compile(r"\s*\S+|\s+")
 
 
-class Stretches(dict):
-    """Numbers of stretches of text, dealt when they are first asked for.
+#: How byte-level vocabularies cut a text into words.
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    A key without a space in front stands for the key behind a space, any other
-    key for what follows its space.
-    """
 
-    def __init__(self):
-        self.new: list[str] = []
-        self.open: list[bool] = []  # whether each ends in white space, which what follows may belong to
+def ranks(definition: str) -> dict[bytes, int]:
+    """The tokens of a byte-level vocabulary as bytes, each with its id, which is its rank among merges.
 
-    def __missing__(self, key: str) -> int:
-        number = self[key] = len(self)
-        stretch = key[1:] if key[:1] == " " else f" {key}"
-        self.new.append(stretch)
-        self.open.append(stretch[-1:].isspace())
-        return number
+    Such a vocabulary writes bytes that print as Latin-1 as their characters, and
+    the others, in order, as the characters from 256 on.
+    """
+    model = json.loads(definition)["model"]
+    merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+    if any(model["vocab"][token] != 256 + i for i, token in enumerate(merged)):
+        raise ValueError("the vocabulary's ids do not follow its merges")
+    prints = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte = {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)}.difference(prints)))}
+    return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if i < 256 + len(merged)}
 
 
 class Encoder:
-    """Token ids of texts by a byte-level vocabulary, which tokenises each distinct stretch of text once.
+    """The ids that the tokenizers library gives texts, for byte-level vocabularies; each distinct stretch of text is tokenised once.
 
     Such a vocabulary starts a new word at white space that follows anything
     else, whatever stands before. Most texts are just cut at their spaces; those
@@ -82,37 +87,64 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
+        # The same vocabulary in a library that is several times faster on words.
+        self.words = tiktoken.Encoding("words", pat_str=WORD, mergeable_ranks=ranks(definition), special_tokens={})
+        # A byte-level vocabulary writes each byte of a token as one character.
+        self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.forget()
 
     def forget(self) -> None:
-        self.known = Stretches()
+        self.known: dict[str, int] = {}
+        self.open = np.zeros(0, bool)  # whether each stretch ends in white space, which what follows may belong to
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def number(self, text: str) -> list[int]:
-        first, *rest = text.split(" ")
-        return [self.known[f" {first}"], *map(self.known.__getitem__, rest)]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def number(self, stretches: list[str]) -> np.ndarray:
+        """The number of each stretch; those not seen before are tokenised."""
+        known = self.known
+        new = [s for s in dict.fromkeys(stretches) if s not in known]
+        if new:
+            # Words behind a space can be tokenised in a row: each starts a new token.
+            plain = [s[:1] == " " and not s[-1].isspace() and not any(t in s for t in self.special) for s in new]
+            closed, others = [s for s, p in zip(new, plain) if p], [s for s, p in zip(new, plain) if not p]
+            rows = [self.words.encode_ordinary("".join(closed[i:i + ROW])) for i in range(0, len(closed), ROW)]
+            rows += [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+            ids = np.fromiter(chain.from_iterable(rows), np.uint32)
+            passed = np.concatenate(([0], np.cumsum(self.bytes[ids])))
+            ends = np.searchsorted(passed, np.cumsum([len(s.encode()) for s in chain(closed, others)]))
+            known.update(zip(chain(closed, others), range(len(known), len(known) + len(new))))
+            self.open = np.concatenate((self.open, np.zeros(len(closed), bool), np.array([s[-1:].isspace() for s in others], bool)))
+            self.ends = np.concatenate((self.ends, self.ends[-1] + ends))
+            self.ids = np.concatenate((self.ids, ids))
+        return np.fromiter(map(known.__getitem__, stretches), np.int64, len(stretches))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts and ends among them."""
         if len(self.known) > KNOWN:
             self.forget()
-        numbered = [np.array(self.number(text)) for text in texts]
-        unclear = np.array(self.known.open)
-        for i, numbers in enumerate(numbered):
-            if unclear[numbers[:-1]].any():
-                numbered[i] = np.array([self.known[f" {s}"] for s in STRETCH.findall(texts[i])], np.int64)
-        new, self.known.new = self.known.new, []
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(i) for i in found])))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
-        words = np.concatenate(numbered)
-        begin = self.ends[words]
-        sizes = self.ends[words + 1] - begin
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        texts = texts.fill_null("")
+        cut = pc.split_pattern(texts, " ")
+        words, bounds = cut.flatten(), np.concatenate(([0], np.cumsum(pc.list_value_length(cut).to_numpy())))
+        first = bounds[:-1]
+        coded = words.dictionary_encode()
+        numbers = self.number([f" {word}" for word in coded.dictionary.to_pylist()])[coded.indices.to_numpy()]
+        numbers[first] = self.number(words.take(pa.array(first)).to_pylist())
+        unclear = self.open[numbers]
+        unclear[bounds[1:] - 1] = False
+        unclear = np.flatnonzero(np.logical_or.reduceat(unclear, first))
+        if unclear.size:
+            parts = np.split(numbers, bounds[1:-1])
+            for i in unclear.tolist():
+                parts[i] = self.number(STRETCH.findall(texts[i].as_py()))
+            numbers, bounds = np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+        begin = self.ends[numbers]
+        sizes = self.ends[numbers + 1] - begin
         at = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.arange(at[-1]) + np.repeat(begin - at[:-1], sizes)]
-        return ids, at[np.concatenate(([0], np.cumsum([len(n) for n in numbered])))]
+        return ids, at[bounds]
 
 
 @lru_cache(maxsize=1)
@@ -132,7 +164,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", cap
         encoder = _encoder(shared.value)
         for batch in batches:
             for part in pieces(batch, "text"):
-                ids, ends = encoder.encode([text or "" for text in part.column("text").to_pylist()])
+                ids, ends = encoder.encode(part.column("text"))
                 ids = np.insert(ids, ends[1:], end)
                 ends = ends + np.arange(len(ends))
                 sizes = np.diff(ends)

@@ -10,6 +10,7 @@ import zlib
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -58,13 +59,13 @@ def vocabulary():
 
 
 def test_token_ids_equal_those_of_whole_texts(vocabulary):
-    parts = [" ", "  ", "\n", " \n", "\n ", "\t", "a", "B", "é", "'s", "'", "12", ".", " ", "　", "😀", "\r\n", "ing", " the", "\x1c", "\x85"]
+    parts = [" ", "  ", "\n", " \n", "\n ", "\t", "a", "B", "é", "'s", "'", "12", ".", " ", "　", "😀", "\r\n", "ing", " the", "\x1c", "\x85", "<|endoftext|>"]
     draw = Random(5)
     texts = [t or "" for t in LINES] + ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
     with open(vocabulary, encoding="utf-8") as f:
         encoder = packing.Encoder(f.read())
     for _ in range(2):
-        ids, ends = encoder.encode(texts)
+        ids, ends = encoder.encode(pa.array(texts))
         whole = [e.ids for e in Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)]
         assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == whole
 
