@@ -8,8 +8,8 @@ series needs at least ``min_train`` rows before its first cut.
   frame that ends before the cut), so every cut of every series comes out of
   one select; nothing loops over cuts.
 * Ridge models are refit at every cut. A series is one group (bounded by the
-  months it spans); its cuts are solved in NumPy inside that group's task,
-  so the work spreads over the cluster by series.
+  months it spans); all its cuts are solved in NumPy inside that group's task,
+  from running cross products, so the work spreads over the cluster by series.
 """
 
 from __future__ import annotations
@@ -84,18 +84,39 @@ def finish_detail(df: DataFrame, keys: Sequence[str]) -> DataFrame:
                      F.abs(err).alias("abs_error"))
 
 
-def _ridge_predict(X, y, x_new, alpha):
-    """Fit ridge with an unpenalised intercept on standardised features; predict one row."""
+def ridge_forecasts(X, y, starts, cuts, alpha=RIDGE_ALPHA):
+    """For each cut, the forecast of its row by ridge fitted on the rows from its start up to it.
+
+    Features are standardised by the training rows' mean and population sd (a
+    constant one counts as sd 1); the intercept is not penalised. Running sums of
+    the rows and of their cross products give every training set's moments by one
+    subtraction, so that no cut goes through its rows again, and all systems are
+    solved at once. Sums are taken of values standardised by the rows before the
+    first cut, which keeps them accurate and lets no later row play a part.
+    """
     import numpy as np
 
-    mu = X.mean(axis=0)
-    sd = X.std(axis=0)
-    sd = np.where(sd == 0, 1.0, sd)
-    Z = (X - mu) / sd
-    ybar = y.mean()
-    A = Z.T @ Z + alpha * np.eye(Z.shape[1])
-    beta = np.linalg.solve(A, Z.T @ (y - ybar))
-    return float(ybar + ((x_new - mu) / sd) @ beta)
+    k = X.shape[1]
+    rows = np.column_stack((X, y))
+    known = rows[:cuts.min()]
+    centre, scale = known.mean(axis=0), known.std(axis=0)
+    scale[scale == 0] = 1.0
+    R = (rows - centre) / scale
+    nothing = np.zeros((1, k + 1))
+    sums = np.concatenate((nothing, np.cumsum(R, axis=0)))
+    cross = np.concatenate((nothing[..., None] * nothing, np.cumsum(R[:, :, None] * R[:, None, :], axis=0)))
+    size = (cuts - starts)[:, None]
+    mean = (sums[cuts] - sums[starts]) / size
+    cov = (cross[cuts] - cross[starts]) / size[..., None] - mean[:, :, None] * mean[:, None, :]
+    # Where each row's value last changed: rounding would leave constant features a tiny variance.
+    changed = np.maximum.accumulate(np.where(np.diff(rows, axis=0, prepend=rows[:1]) != 0, np.arange(len(rows))[:, None], 0), axis=0)
+    constant = changed[cuts - 1] <= starts[:, None]
+    cov = np.where(constant[:, :, None] | constant[:, None, :], 0.0, cov)
+    sd = np.where(constant, 1.0, np.sqrt(np.maximum(np.diagonal(cov, axis1=1, axis2=2), 0.0)))[:, :k]
+    A = size[..., None] * cov[:, :k, :k] / (sd[:, :, None] * sd[:, None, :]) + alpha * np.eye(k)
+    beta = np.linalg.solve(A, (size * cov[:, :k, k] / sd)[..., None])[..., 0]
+    fit = mean[:, k] + (((R[cuts, :k] - mean[:, :k]) / sd) * beta).sum(axis=1)
+    return fit * scale[k] + centre[k]
 
 
 def ridge_backtest(matrix: DataFrame, feature_sets: Mapping[str, Sequence[str]], keys: Sequence[str] = ("office",),
@@ -104,7 +125,7 @@ def ridge_backtest(matrix: DataFrame, feature_sets: Mapping[str, Sequence[str]],
                    log_target: bool | Sequence[str] = False) -> DataFrame:
     """Ridge refit at every cut on earlier rows only, once per named feature set.
 
-    The set's name is the ``model`` column. Sets named in ``log_target`` (or
+    A last row without a target is forecast like the others. The set's name is the ``model`` column. Sets named in ``log_target`` (or
     every set, when it is True) fit ln y and forecast exp of the fit; for them
     a series with any y <= 0 gives no rows. Features are standardised by the
     training rows' mean and population sd (sd 0 counts as 1), so no later row
@@ -124,22 +145,23 @@ def ridge_backtest(matrix: DataFrame, feature_sets: Mapping[str, Sequence[str]],
         y = pdf["_y"].to_numpy(dtype=float)
         rows = []
         positive = bool(np.all(np.isfinite(y)) and np.all(y > 0))
+        runs = [c for c in cut_counts if n - c >= min_train]
+        most = max(runs, default=0)
         for name, cols in sets.items():
             as_log = name in logged
-            if as_log and not positive:
+            if not most or (as_log and not positive):
                 continue
             fit_y = np.log(y) if as_log else y
             X = pdf[cols].to_numpy(dtype=float)
-            for n_cuts in cut_counts:
-                if n - n_cuts < min_train:
-                    continue
-                for mode in modes:
-                    for p in range(n - n_cuts, n):
-                        start = 0 if mode == "expanding" else max(0, p - window)
-                        pred = _ridge_predict(X[start:p], fit_y[start:p], X[p], alpha)
-                        if as_log:
-                            pred = float(np.exp(pred))
-                        rows.append((name, n_cuts, mode, p, pdf["month"].iloc[p], p - start, y[p], pred))
+            for mode in modes:
+                # Runs that differ in their number of cuts share the fits of their last ones.
+                cuts = np.arange(n - most, n)
+                starts = np.zeros_like(cuts) if mode == "expanding" else np.maximum(cuts - window, 0)
+                fits = ridge_forecasts(X, fit_y, starts, cuts, alpha)
+                fits = np.exp(fits) if as_log else fits
+                for n_cuts in runs:
+                    rows.extend((name, n_cuts, mode, p, pdf["month"].iloc[p], p - start, y[p], fit)
+                                for p, start, fit in zip(cuts[-n_cuts:].tolist(), starts[-n_cuts:].tolist(), fits[-n_cuts:].tolist()))
         res = pd.DataFrame(rows, columns=["model", "n_cuts", "mode", "position", "month", "train_size",
                                           "observed", "predicted"])
         for k in reversed(keys):

@@ -68,21 +68,29 @@ def feature_columns(externals: Sequence[str]) -> list[str]:
 
 
 def feature_matrix(panel: DataFrame, target: str, keys: Sequence[str] = ("office",),
-                   externals: Sequence[tuple[DataFrame, str, str]] = ()) -> DataFrame:
+                   externals: Sequence[tuple[DataFrame, str, str]] = (), ahead: bool = False) -> DataFrame:
     """(keys, month, y, features...) with incomplete rows dropped.
 
     ``externals`` is a list of (monthly frame, value column, feature prefix).
     The trend is numbered before rows are dropped, so it keeps counting the
-    series' rows from its first month.
+    series' rows from its first month. With ``ahead``, each series ends with a
+    row for the month after its last one, which has features but no ``y`` yet.
     """
     keys = list(keys)
     base = panel.select(*keys, "month", F.col(target).cast("double").alias("y"))
+    if ahead:
+        after = base.groupBy(*keys).agg(F.add_months(F.max("month"), 1).alias("month"), F.lit(None).cast("double").alias("y"))
+        base = base.withColumn("_ahead", F.lit(False)).unionByName(after.withColumn("_ahead", F.lit(True)))
     out = lag_features(base, "y", keys, TARGET_LAGS)
     out = rolling_features(out, "y", keys, ROLLING_WINDOWS)
     out = out.select("*", *calendar_columns(keys, include_year=False))
     for frame, column, prefix in externals:
         out = external_lags(out, frame, column, keys, EXTERNAL_LAGS, prefix)
     cols = feature_columns([p for _, _, p in externals])
+    if ahead:
+        complete = F.forall(F.array(*[F.col(c).isNotNull() for c in ("y", *cols)]), lambda known: known)
+        out = out.filter(F.col("_ahead") | complete)
+        return out.select(*keys, "month", "y", *cols)
     return out.select(*keys, "month", "y", *cols).dropna(subset=["y", *cols])
 
 

@@ -64,16 +64,21 @@ def reconcile_totals(own: DataFrame, official: DataFrame, keys: Sequence[str] =
             .select(*keys, "month", "own", "official", "difference", "relative", "within"))
 
 
+def event_months(events: DataFrame) -> DataFrame:
+    """One row per event and month of its inclusive range; ranges without a valid start and end, in order, have none."""
+    start, end = C.month_start_from_text("start_month"), C.month_start_from_text("end_month")
+    return events.withColumn("_start", start).withColumn("_end", end).filter(F.col("_start") <= F.col("_end")).withColumn(
+        "month", F.explode(F.sequence("_start", "_end", F.expr("interval 1 month")))).drop("_start", "_end")
+
+
 def event_overlay(months: DataFrame, events: DataFrame) -> DataFrame:
-    """Tag each month with every event whose inclusive month range contains it (a range join).
+    """Tag each month with every event whose inclusive month range contains it.
 
-    The event catalogue is a short list of named disruptions, so it is
-    broadcast; months without an event keep one row with null event.
+    Events are spread over the months they cover first, so that ranges are
+    matched by equal months, whatever the number of events. Months without an
+    event keep one row with null event.
     """
-    ev = events.select("event", "domain", C.month_start_from_text("start_month").alias("_start"),
-                       C.month_start_from_text("end_month").alias("_end"))
-    m = months.select("month").distinct()
-    return (m.join(F.broadcast(ev), (m["month"] >= ev["_start"]) & (m["month"] <= ev["_end"]), "left")
+    return (months.select("month").distinct().join(event_months(events).select("month", "event", "domain"), "month", "left")
             .select("month", "event", "domain"))
 
 

@@ -119,11 +119,10 @@ def model_stability(leaderboard: DataFrame, keys: Sequence[str] = ("office",), s
                     ) -> DataFrame:
     """Spread of each model's WAPE across cut counts; stable when its sd (null as 0) is below ``stable_sd``."""
     keys = list(keys)
-    ok = leaderboard.filter((F.col("status") == "ok") & F.col("wape").isNotNull())
+    ok = leaderboard.filter(F.col("status") == "ok")
     out = ok.groupBy(*keys, "model").agg(
         F.count(F.lit(1)).alias("n_windows"), F.avg("wape").alias("mean_wape"),
         F.stddev_samp("wape").alias("sd_wape"), F.min("wape").alias("min_wape"), F.max("wape").alias("max_wape"))
-    out = out.withColumn("sd_wape", F.when(F.col("n_windows") >= 2, F.col("sd_wape")))
     return out.select(*keys, "model", "n_windows", "mean_wape", "sd_wape", "min_wape", "max_wape",
                       (F.col("max_wape") - F.col("min_wape")).alias("range_wape"),
                       (F.coalesce(F.col("sd_wape"), F.lit(0.0)) < stable_sd).alias("stable"))

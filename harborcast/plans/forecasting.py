@@ -157,21 +157,6 @@ def full_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return ev.leaderboard((*LEADERBOARD_MODELS, "boosted", *LOG_MODELS))
 
 
-def port_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Backtest of every port zone's total and container tonnage, with intervals from earlier errors only."""
-    keys = ["zone", "indicator"]
-    tonnage = port.category_series(spark, folder).select("zone", "month", F.explode(F.array(
-        F.struct(F.lit("total").alias("indicator"), F.col("total").alias("tonnes")),
-        F.struct(F.lit("container").alias("indicator"), F.col("container_total").alias("tonnes")))).alias("_s")).select("zone", "month", "_s.*")
-    matrix = materialize(features.feature_matrix(tonnage, "tonnes", keys))
-    detail = materialize(backtest.baseline_backtest(matrix, keys, modes=("expanding",)).unionByName(
-        backtest.ridge_backtest(matrix, {"ridge": features.feature_columns(())}, keys, modes=("expanding",))))
-    run = [*keys, "model", "n_cuts", "position"]
-    bounds = intervals.conformal_intervals(detail, [*keys, "model"], kinds=("quantile",)).select(*run, "lower", "upper", "hit")
-    return keyed_join(detail, bounds, run).select(
-        *keys, "model", "n_cuts", "position", "month", "train_size", "observed", "predicted", "lower", "upper", "hit")
-
-
 def champion_selection(spark: SparkSession, folder: str) -> DataFrame:
     return Evaluation(spark, folder).champions()
 
@@ -266,7 +251,7 @@ def cross_domain_ablation(spark: SparkSession, folder: str) -> DataFrame:
     n_feat = F.coalesce(*[F.when(F.col("model") == k, F.lit(v)) for k, v in sizes.items()], F.lit(0))
     own = F.max(F.when(F.col("model") == "own", F.col("wape"))).over(series_partition(keys))
     return m.select(F.col("model").alias("feature_set"), n_feat.cast("int").alias("n_features"),
-                    F.bround("wape", 3).alias("wape"), F.bround(own - F.col("wape"), 3).alias("gain"))
+                    F.bround("wape", 3).alias("wape"), F.bround(F.bround(own, 3) - F.bround("wape", 3), 3).alias("gain"))
 
 
 # SQL restatements (DuckDB) of the feature matrix, the baseline backtest and two reports built on them.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same_rows, duck
 
-from harborcast.plans import customs, forecasting, ingest, integration, port, quality, series_reports
+from harborcast.plans import customs, forecasting, ingest, integration, outlook, port, quality, series_reports
 
 CASES = {
     "harmonize_declarations": (customs.harmonize_declarations, customs.HARMONIZE_DECLARATIONS_SQL,
@@ -92,6 +92,7 @@ CASES = {
                           ["variable", "mode", "lag"]),
     "best_usable_lag": (series_reports.best_usable_lag, series_reports.BEST_USABLE_LAG_SQL, ["variable", "mode"]),
     "extreme_crosstab": (series_reports.extreme_crosstab, series_reports.EXTREME_CROSSTAB_SQL, ["origin", "chapter"]),
+    "event_coincidence": (outlook.event_coincidence, outlook.EVENT_COINCIDENCE_SQL, ["event", "series"]),
     "feature_matrix": (forecasting.feature_matrix, forecasting.FEATURE_MATRIX_SQL, ["office", "month"]),
     "baseline_backtest": (forecasting.baseline_backtest, forecasting.BASELINE_BACKTEST_SQL,
                           ["office", "model", "n_cuts", "mode", "position"]),
