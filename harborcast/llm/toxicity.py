@@ -2,14 +2,17 @@
 
 The model is P(grade > j) = logistic(w . x - threshold j): one set of word
 weights shared by all grades, and one rising threshold a grade. ``x`` says
-which of the telling words occur; these are the words whose share among graded
-texts differs most from chance. Training uses a bounded sample of graded
-documents; scoring reads every whole text in one pass, with the few weights
-sent along.
+which of the telling words occur: those that stand in harmful texts more often
+than chance explains. Training uses a bounded sample of graded documents, of
+which it keeps telling words alone; scoring reads every whole text in one pass,
+with the weights sent along.
 
 Defined results for odd rows: a null or empty text has no words and gets the
-grade that the thresholds alone give; repeated rows are scored alike; without
-any graded document above 0, every severity is 0; an empty table gives no rows.
+severity that the thresholds alone give; repeated rows are scored alike, and an
+id with several texts or labels trains with the first text and the highest
+grade; a text whose chance of harm is exactly one half counts as harmful;
+without any graded document above 0, every severity is 0; an empty table gives
+no rows; other columns are not read.
 """
 
 from __future__ import annotations
@@ -18,20 +21,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.llm.tables import documents, table
 from harborcast.llm.words import PUNCTUATION, buffers, pieces, word_hashes
 from harborcast.session import materialize
 
-#: Most graded documents that the model is fitted on, the first by hash of their ids.
+#: Most graded documents that the model is fitted on by default, the first by hash of their ids.
 SAMPLE = 10_000
-#: A telling word deviates from chance by so many standard errors, and stands in this share of the harmful texts.
-TELLING = 4.0
-SUPPORT = 0.05
-MOST_WORDS = 400
+#: A telling word deviates from chance by so many standard errors.
+TELLING = 3.0
 RIDGE = 0.05
+#: How often a harmful text counts in training: to miss one is worse than to suspect a harmless one.
+HARM_WEIGHT = 3.0
 
 
 @dataclass(frozen=True)
@@ -63,56 +66,73 @@ def _gather(texts: DataFrame) -> DataFrame:
     return texts.select("grade", "text").mapInArrow(run, "grade int, words array<long>")
 
 
-def fit(present: np.ndarray, grades: np.ndarray, rounds: int = 800, ridge: float = RIDGE) -> tuple[np.ndarray, np.ndarray]:
+def fit(rows: np.ndarray, words: np.ndarray, grades: np.ndarray, n_words: int, rounds: int = 800, ridge: float = RIDGE,
+        harm_weight: float = HARM_WEIGHT) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds that maximise the penalised likelihood, by gradient steps of adaptive size.
 
-    Thresholds are a first value and positive gaps, so they stay in order. Telling
-    words only ever add harm, so a long text cannot outweigh them.
+    Text ``rows[i]`` has word ``words[i]``. Thresholds are a first value and
+    positive gaps, so they stay in order. Telling words only ever add harm, so a
+    long text cannot outweigh them.
     """
-    n, d, levels = *present.shape, int(grades.max())
-    share = np.array([(grades > j).mean() for j in range(levels)])
+    n, d, levels = len(grades), n_words, int(grades.max())
+    counts = np.where(grades > 0, harm_weight, 1.0)
+    share = np.array([np.average(grades > j, weights=counts) for j in range(levels)])
     first = np.log((1 - share) / share)
     free = np.concatenate((np.zeros(d), first[:1], np.log(np.maximum(np.diff(first), 1e-2))))
     mean, square = np.zeros_like(free), np.zeros_like(free)
     for t in range(1, rounds + 1):
         gaps = np.exp(free[d + 1:])
         cuts = free[d] + np.concatenate(([0.0], np.cumsum(gaps)))
-        up = 1 / (1 + np.exp(-np.clip((present @ free[:d])[:, None] - cuts, -50, 50)))
+        score = np.bincount(rows, weights=free[words], minlength=n)
+        up = 1 / (1 + np.exp(-np.clip(score[:, None] - cuts, -50, 50)))
         full = np.column_stack((np.ones(n), up, np.zeros(n)))
         chance = np.maximum(full[np.arange(n), grades] - full[np.arange(n), grades + 1], 1e-12)
         slope = full * (1 - full)
         push = np.zeros((n, levels))
         for j in range(levels):
-            push[:, j] = ((grades == j + 1) * slope[:, j + 1] - (grades == j) * slope[:, j + 1]) / chance
+            push[:, j] = counts * ((grades == j + 1) * slope[:, j + 1] - (grades == j) * slope[:, j + 1]) / chance
         of_cuts = -push.sum(axis=0)
-        gradient = np.concatenate((present.T @ push.sum(axis=1) - ridge * free[:d], [of_cuts.sum()],
-                                   gaps * np.cumsum(of_cuts[::-1])[::-1][1:])) / n
+        of_words = np.bincount(words, weights=push.sum(axis=1)[rows], minlength=d)
+        gradient = np.concatenate((of_words - ridge * free[:d], [of_cuts.sum()], gaps * np.cumsum(of_cuts[::-1])[::-1][1:])) / n
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         free = free + 0.1 * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
         free[:d] = np.maximum(free[:d], 0)
     return free[:d], free[d] + np.concatenate(([0.0], np.cumsum(np.exp(free[d + 1:]))))
 
 
-def train(graded: DataFrame, sample: int = SAMPLE) -> GradeModel:
-    """A model from texts with a whole-number ``grade``, 0 being harmless."""
-    rows = materialize(_gather(graded.where("grade is not null")).limit(sample))
+def _places(words: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are telling ones, and which each of those is."""
+    at = np.minimum(np.searchsorted(telling, words), len(telling) - 1)
+    known = telling[at] == words
+    return known, at[known]
+
+
+def train(graded: DataFrame) -> GradeModel:
+    """A model from texts with a whole-number ``grade``, 0 being harmless; ``graded`` is a sample of bounded size."""
+    rows = materialize(_gather(graded.where("grade is not null")))
     texts, harmful = rows.agg(F.count("*"), F.coalesce(F.sum((F.col("grade") > 0).cast("long")), F.lit(0))).first()
     if not harmful:
         return GradeModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, np.inf))
     share = harmful / texts
     deviation = (F.col("harmful") - share * F.col("seen")) / F.sqrt(F.greatest(share * (1 - share) * F.col("seen"), F.lit(1.0)))
     counted = (rows.select((F.col("grade") > 0).cast("long").alias("harm"), F.explode("words").alias("word"))
-               .groupBy("word").agg(F.count("*").alias("seen"), F.sum("harm").alias("harmful")).withColumn("z", deviation)
-               .where((F.col("z") >= TELLING) & (F.col("harmful") >= max(2.0, SUPPORT * harmful))))
-    telling = [r["word"] for r in counted.orderBy(F.desc("z"), "word").limit(MOST_WORDS).collect()]
-    words = np.sort(np.array(telling, np.int64).view(np.uint64))
-    listed = F.array(*map(F.lit, telling)).cast("array<long>")
-    held = rows.select("grade", F.array_intersect("words", listed).alias("words")).toPandas()
-    _, grades = np.unique(np.append(0, held["grade"].to_numpy(np.int64)), return_inverse=True)
-    present = np.zeros((len(held), len(words)))
-    for i, found in enumerate(held["words"]):
-        present[i, np.searchsorted(words, np.array(found, np.int64).view(np.uint64))] = 1
-    weights, thresholds = fit(present, grades[1:])
+               .groupBy("word").agg(F.count("*").alias("seen"), F.sum("harm").alias("harmful")).where(deviation >= TELLING))
+    words = np.sort(counted.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
+
+    def keep_telling(batches):
+        for batch in batches:
+            column = batch.column("words")
+            ends = column.offsets.to_numpy() - column.offsets[0].as_py()
+            known, at = _places(column.flatten().to_numpy().view(np.uint64), words) if len(words) else (np.zeros(ends[-1], bool), np.zeros(0, np.int64))
+            kept = np.concatenate(([0], np.cumsum(known)))[ends]
+            yield pa.record_batch({"grade": batch.column("grade"),
+                                   "words": pa.ListArray.from_arrays(pa.array(kept, pa.int32()), pa.array(at, pa.int32()))})
+
+    held = rows.mapInArrow(keep_telling, "grade int, words array<int>").toArrow()
+    _, grades = np.unique(np.append(0, held.column("grade").to_numpy()), return_inverse=True)
+    found = held.column("words").combine_chunks()
+    at = np.repeat(np.arange(texts), np.diff(found.offsets.to_numpy()))
+    weights, thresholds = fit(at, found.flatten().to_numpy(), grades[1:], len(words))
     return GradeModel(words, weights, thresholds)
 
 
@@ -122,9 +142,8 @@ def grade(docs: DataFrame, model: GradeModel, id_column: str = "doc_id", text_co
         for piece, words, rows in _word_sets(batches):
             score = np.zeros(piece.num_rows)
             if len(model.words):
-                at = np.minimum(np.searchsorted(model.words, words), len(model.words) - 1)
-                known = model.words[at] == words
-                once = np.unique(rows[known] * len(model.words) + at[known])
+                known, at = _places(words, model.words)
+                once = np.unique(rows[known] * len(model.words) + at)
                 np.add.at(score, once // len(model.words), model.weights[once % len(model.words)])
             above = model.above(score)
             yield pa.record_batch({"id": piece.column("id"), "toxicity": pa.array(above[:, 0]),
@@ -135,10 +154,15 @@ def grade(docs: DataFrame, model: GradeModel, id_column: str = "doc_id", text_co
     return texts.mapInArrow(run, f"id {kind}, toxicity double, severity double, grade int").withColumnRenamed("id", id_column)
 
 
-def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected toxicity of every document; the labels tell harmless from toxic, so there is one threshold."""
+def severity_grade() -> Column:
+    """0 for harmless texts, 1 for toxic ones, 2 for those that are of low quality as well, which nothing redeems."""
+    return F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, F.when(F.col("quality") == 0, 2).otherwise(1)).cast("int")
+
+
+def document_toxicity(spark: SparkSession, folder: str, sample: int = SAMPLE) -> DataFrame:
+    """Chance of harm and expected severity of every document, learnt from at most ``sample`` labelled ones."""
     docs = documents(spark, folder).select("doc_id", "text")
-    chosen = (table(spark, folder, "labels").where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-              .select("doc_id", F.col("toxic").cast("int").alias("grade")))
-    model = train(docs.join(F.broadcast(chosen), "doc_id"))
-    return grade(docs, model).withColumn("toxic", F.col("grade") > 0)
+    grades = table(spark, folder, "labels").withColumn("grade", severity_grade()).where("doc_id is not null and grade is not null")
+    chosen = grades.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    graded = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("grade").alias("grade"))
+    return grade(docs, train(graded)).withColumn("toxic", F.col("toxicity") >= 0.5)

@@ -127,7 +127,7 @@ def shingle_hashes(words: np.ndarray, ends: np.ndarray, k: int) -> tuple[np.ndar
     counts = np.diff(ends)
     total = np.zeros(max(0, len(words) - k + 1), np.uint64)
     weights = mix(np.arange(11, 11 + k, dtype=np.uint64)) | np.uint64(1)
-    for j in range(k):
+    for j in range(k if len(words) >= k else 0):
         total += words[j:len(words) - k + 1 + j] * weights[j]
     valid = np.zeros(len(words) + 1, np.int32)
     long = counts >= k

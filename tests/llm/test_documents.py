@@ -6,10 +6,12 @@ import math
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from harborcast.llm import (decontaminate, jaccard_join, language_model, mixing, quality_rules, repeated_passages, sharding,
                             toxicity)
+from harborcast.llm.words import buffers, shingle_hashes, word_hashes
 from tests.llm.helpers import LOWER, TEXTS, corpus, words
 
 
@@ -132,6 +134,35 @@ def test_toxicity_on_unseen_texts(spark):
     assert toxicity.grade(corpus(spark, [None, ""]), model).where("grade = 0").count() == 2
 
 
+def test_toxicity_in_each_language(spark, data_root):
+    """Held-out labels of the stored corpus: harm is found in every language, and harmless texts are left alone."""
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    graded = docs.join(labels.withColumn("grade", toxicity.severity_grade()), "doc_id").select("doc_id", "text", "lang", "grade")
+    model = toxicity.train(graded.where("doc_id % 5 <> 0"))
+    assert len(model.thresholds) == 2 and model.thresholds[0] < model.thresholds[1]
+    held = graded.where("doc_id % 5 = 0")
+    rows = toxicity.grade(held, model).join(held.select("doc_id", "lang", "grade").withColumnRenamed("grade", "truth"), "doc_id").toPandas()
+    found = (rows.toxicity >= 0.5).groupby([rows.truth > 0, rows.lang]).mean()
+    assert (found[True] >= 0.8).all() and (rows[rows.truth > 0].toxicity >= 0.5).mean() >= 0.9
+    assert (rows[rows.truth == 0].toxicity >= 0.5).mean() < 0.01
+    assert rows.severity.corr(rows.truth) > 0.7
+
+
+@pytest.mark.parametrize("n", range(11))
+def test_shingles_of_short_pieces(n):
+    """Texts of every length alone in a piece, and between others, have equal shingles."""
+    text = " ".join("abcdefghijk"[:n])
+    alone, ends = shingle_hashes(*word_hashes(*buffers(pa.array([text]))), 5)
+    among, bounds = shingle_hashes(*word_hashes(*buffers(pa.array(["x y", text, None, "p q r s t u"]))), 5)
+    assert ends.tolist() == [0, max(n - 4, min(n, 1))] and alone.tolist() == among[bounds[1]:bounds[2]].tolist()
+
+
+def test_short_tables(spark):
+    one = corpus(spark, ["a b c"])
+    assert jaccard_join.similar_groups(one).first()[:] == (0, 1, 0)
+    assert [r.n_hit for r in decontaminate.find_leaks(one, corpus(spark, ["b"]), item_id="doc_id").collect()] == [1]
+
+
 def test_empty_table(spark):
     none = corpus(spark, [])
     assert quality_rules.judge(none).isEmpty() and jaccard_join.similar_groups(none).isEmpty() and mixing.mix_sources(none).isEmpty()
