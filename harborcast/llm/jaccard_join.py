@@ -17,24 +17,29 @@ the start. Then each node is first compared with the most central node among
 those that it shares prefix shingles with, which links most of a group at
 once, and only pairs that are still apart are joined after that. Before whole
 sets are compared, a small bitmap of each set bounds how much two of them can
-share, which drops most pairs that only have a passage in common.
+share, which drops most pairs that only have a passage in common. A still
+smaller one, folded from it, does so while prefixes are joined.
 
 Defined results for odd rows: a null text, or one without words, has an empty
-set and stands alone; fewer than five words are one shingle; repeated ids give
-one row each; an empty table gives no rows; other columns are not read.
+set and stands alone; fewer than five words are one shingle; rows without an id,
+or that share one, are documents of their own, and a group is named by its
+smallest id, or by a number after the largest one where it has none; an empty
+table gives no rows; other columns are not read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.llm.components import connected
-from harborcast.llm.tables import documents
+from harborcast.llm.tables import documents, key_rows
 from harborcast.llm.words import buffers, mix, pieces, shingle_hashes, word_hashes
 from harborcast.session import broadcast_if_small, discard, materialize, materialize_parts
 
@@ -51,6 +56,8 @@ COMPARE_COST = 1 / 16
 BITS = 1024
 #: Parts, by hash, in which prefixes are joined and sets compared, so that shuffles need disk for one part at a time.
 PARTS = 4
+#: Numbers of 64 bits that the map is folded into where prefixes are joined.
+FOLDED = 4
 
 
 def _sets(batch: pa.RecordBatch, k: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -83,15 +90,15 @@ def _profile(docs: DataFrame, k: int) -> DataFrame:
                 every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
                 load += np.bincount((every & np.uint64(LOADS - 1)).astype(np.int64), minlength=LOADS)
                 yield pa.record_batch({
-                    "id": piece.column("id"), "node": pa.array([_node(s) for s in sets], pa.int64()),
+                    "id": piece.column("id"), "own": piece.column("own"), "node": pa.array([_node(s) for s in sets], pa.int64()),
                     "n": pa.array([len(s) for s in sets], pa.int64()), "slot": pa.nulls(len(sets), pa.int32()),
                     "load": pa.nulls(len(sets), pa.int64())})
         used = np.flatnonzero(load)
-        yield pa.record_batch({"id": pa.nulls(len(used), pa.int64()), "node": pa.nulls(len(used), pa.int64()),
+        yield pa.record_batch({"id": pa.nulls(len(used), pa.int64()), "own": pa.nulls(len(used), pa.int64()), "node": pa.nulls(len(used), pa.int64()),
                                "n": pa.nulls(len(used), pa.int64()), "slot": pa.array(used, pa.int32()),
                                "load": pa.array(load[used], pa.int64())})
 
-    return docs.mapInArrow(run, "id long, node long, n long, slot int, load long")
+    return docs.mapInArrow(run, "id long, own long, node long, n long, slot int, load long")
 
 
 def _prefixes(docs: DataFrame, k: int, excess: np.ndarray, similar: int) -> DataFrame:
@@ -142,12 +149,21 @@ def _whole_sets(docs: DataFrame, k: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, members array<long>")
 
 
+def _apart(odd: str, odd_b: str) -> Column:
+    """In how many slots two maps differ."""
+    return F.aggregate(F.zip_with(odd, odd_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+
+
+def _may_be_similar(apart: Column, similar: int) -> Column:
+    """Whether sets of n and m shingles, of which at least ``apart`` are in one alone, can be similar enough."""
+    return (100 + similar) * apart <= (100 - similar) * (F.col("n") + F.col("m"))
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, of_nodes: DataFrame, k: int, similar: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets, cut again from one document of each node, are similar enough."""
     maps = of_nodes.select("node", "n", "odd")
-    apart = F.aggregate(F.zip_with("odd", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     pairs = materialize(pairs.select("a", "b").join(maps.withColumnRenamed("node", "a"), "a").join(maps.toDF("b", "m", "odd_b"), "b")
-                        .where((100 + similar) * apart <= (100 - similar) * (F.col("n") + F.col("m"))).select("a", "b"))
+                        .where(_may_be_similar(_apart("odd", "odd_b"), similar)).select("a", "b"))
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = materialize(of_nodes.join(wanted, "node", "left_semi").select("id"))
     sets = materialize(_whole_sets(docs.join(broadcast_if_small(ids), "id", "left_semi"), k))
@@ -172,13 +188,13 @@ def _sizes_fit(n: str, m: str, similar: int):
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    k: int = SHINGLE_WORDS, similar: int = SIMILAR) -> DataFrame:
     """(id, n_shingles, component_id) of every document; ids are integers."""
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    docs = key_rows(docs.select(F.col(id_column).cast("long").alias("own"), F.col(text_column).alias("text")), "own", "id")
     profile = materialize(_profile(docs, k))
     loads = profile.where("slot is not null").groupBy("slot").agg(F.sum("load").alias("load")).toPandas()
     load = np.zeros(LOADS, np.float64)
     load[loads["slot"]] = loads["load"]
     excess = np.maximum(0, load - load.mean() - 4 * np.sqrt(load.mean())).astype(np.float32)
-    of_docs = profile.where("slot is null").select("id", "node", "n")
+    of_docs = profile.where("slot is null").select("id", "own", "node", "n")
 
     prefixes = materialize(_prefixes(docs, k, excess, similar))
     of_sets = materialize(prefixes.select("node", "n", "need", F.size("prefix").alias("length"), "odd").dropDuplicates(["node"]))
@@ -186,17 +202,18 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     reach = F.floor((F.col("n") - F.col("at") - 1 + F.col("need")) * (100 + similar) / similar) - F.col("n")
 
     def met(part: int) -> DataFrame:
-        """Prefix rows of the tokens that more than one set has."""
+        """Prefix rows of the tokens that more than one set has; joined alike at every size, so that disk use grows with the input."""
         rows = (prefixes.select("node", F.posexplode("prefix").alias("at", "token"))
                 .where(F.pmod(F.col("token"), F.lit(PARTS)) == part))
         several = (rows.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                    .where("low <> high").select("token"))
-        return (rows.join(several, "token", "left_semi").distinct().join(of_sets.drop("odd"), "node")
+        return (rows.join(several.hint("shuffle_hash"), "token", "left_semi").distinct().join(of_sets.drop("odd").hint("shuffle_hash"), "node")
                 .select("token", "node", "n", "need", reach.alias("reach"), "length"))
 
     shared = materialize_parts(met(part) for part in range(PARTS))
     discard(prefixes)
-    of_nodes = materialize(of_docs.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(of_sets.select("node", "n", "odd"), "node"))
+    of_nodes = materialize(of_docs.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("own").alias("own"))
+                           .join(of_sets.select("node", "n", "odd"), "node"))
     discard(of_sets)
 
     nodes = shared.groupBy("node").agg((F.count("*") / F.first("length")).alias("central"))
@@ -212,21 +229,27 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = (placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low <> high").select("token"))
-    left = materialize(placed.join(apart, "token", "left_semi").select("token", "node", "n", "need", "reach", "root"))
-    right = left.toDF("token", "b", "m", "need_b", "reach_b", "root_b")
+    # Folding a map by exclusive or keeps it a map of odd slots, of which there are fewer.
+    folded = [reduce(Column.bitwiseXOR, [F.col("odd")[i] for i in range(j, BITS // 64, FOLDED)]).alias(f"odd{j}") for j in range(FOLDED)]
+    few_slots = [f"odd{j}" for j in range(FOLDED)]
+    left = materialize(placed.join(apart, "token", "left_semi").join(of_nodes.select("node", *folded), "node")
+                       .select("token", "node", "n", "need", "reach", "root", *few_slots))
+    right = left.toDF("token", "b", "m", "need_b", "reach_b", "root_b", *[f"{c}_b" for c in few_slots])
+    differing = reduce(add, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in few_slots])
     candidates = (left.withColumnRenamed("node", "a").join(right, "token")
                   .where((F.col("a") < F.col("b")) & (F.col("root") != F.col("root_b")) & _sizes_fit("n", "m", similar)
-                         & (F.col("reach") >= F.col("m")) & (F.col("reach_b") >= F.col("n")))
+                         & (F.col("reach") >= F.col("m")) & (F.col("reach_b") >= F.col("n")) & _may_be_similar(differing, similar))
                   .groupBy("a", "b").agg(F.count("*").alias("matches"), F.min(F.least("need", "need_b")).alias("asked"))
                   .where("matches >= asked"))
     more = _similar(candidates, docs, of_nodes, k, similar)
     roots = connected(links.union(more))
 
-    ids = of_nodes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = ids.join(ids.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("node", "component_id")
+    ids = of_nodes.select("node", "id", "own").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    names = ids.groupBy("root").agg(F.coalesce(F.min("own"), F.min("id")).alias("component_id"))
+    groups = ids.join(names, "root").select("node", "component_id")
     return of_docs.join(groups, (of_docs["node"] == groups["node"]) & (of_docs["n"] > 0), "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"))
+        F.col("own").alias(id_column), F.col("n").alias("n_shingles"),
+        F.coalesce("component_id", "own", "id").alias("component_id"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,7 @@ class GradeModel:
     words: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    harm: int = 1  # the lowest grade that is harmful
 
     def above(self, score: np.ndarray) -> np.ndarray:
         """P(grade > j) for each text and threshold."""
@@ -66,16 +67,15 @@ def _gather(texts: DataFrame) -> DataFrame:
     return texts.select("grade", "text").mapInArrow(run, "grade int, words array<long>")
 
 
-def fit(rows: np.ndarray, words: np.ndarray, grades: np.ndarray, n_words: int, rounds: int = 800, ridge: float = RIDGE,
-        harm_weight: float = HARM_WEIGHT) -> tuple[np.ndarray, np.ndarray]:
+def fit(rows: np.ndarray, words: np.ndarray, grades: np.ndarray, counts: np.ndarray, n_words: int, rounds: int = 800,
+        ridge: float = RIDGE) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds that maximise the penalised likelihood, by gradient steps of adaptive size.
 
-    Text ``rows[i]`` has word ``words[i]``. Thresholds are a first value and
+    Text ``rows[i]`` has word ``words[i]``; a text counts as often as ``counts`` says. Thresholds are a first value and
     positive gaps, so they stay in order. Telling words only ever add harm, so a
     long text cannot outweigh them.
     """
     n, d, levels = len(grades), n_words, int(grades.max())
-    counts = np.where(grades > 0, harm_weight, 1.0)
     share = np.array([np.average(grades > j, weights=counts) for j in range(levels)])
     first = np.log((1 - share) / share)
     free = np.concatenate((np.zeros(d), first[:1], np.log(np.maximum(np.diff(first), 1e-2))))
@@ -107,15 +107,15 @@ def _places(words: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndar
     return known, at[known]
 
 
-def train(graded: DataFrame) -> GradeModel:
-    """A model from texts with a whole-number ``grade``, 0 being harmless; ``graded`` is a sample of bounded size."""
+def train(graded: DataFrame, harm: int = 1) -> GradeModel:
+    """A model from texts with a whole-number ``grade`` from 0, harmful from ``harm`` on; ``graded`` is a sample of bounded size."""
     rows = materialize(_gather(graded.where("grade is not null")))
-    texts, harmful = rows.agg(F.count("*"), F.coalesce(F.sum((F.col("grade") > 0).cast("long")), F.lit(0))).first()
+    texts, harmful = rows.agg(F.count("*"), F.coalesce(F.sum((F.col("grade") >= harm).cast("long")), F.lit(0))).first()
     if not harmful:
         return GradeModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, np.inf))
     share = harmful / texts
     deviation = (F.col("harmful") - share * F.col("seen")) / F.sqrt(F.greatest(share * (1 - share) * F.col("seen"), F.lit(1.0)))
-    counted = (rows.select((F.col("grade") > 0).cast("long").alias("harm"), F.explode("words").alias("word"))
+    counted = (rows.select((F.col("grade") >= harm).cast("long").alias("harm"), F.explode("words").alias("word"))
                .groupBy("word").agg(F.count("*").alias("seen"), F.sum("harm").alias("harmful")).where(deviation >= TELLING))
     words = np.sort(counted.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
 
@@ -129,11 +129,14 @@ def train(graded: DataFrame) -> GradeModel:
                                    "words": pa.ListArray.from_arrays(pa.array(kept, pa.int32()), pa.array(at, pa.int32()))})
 
     held = rows.mapInArrow(keep_telling, "grade int, words array<int>").toArrow()
-    _, grades = np.unique(np.append(0, held.column("grade").to_numpy()), return_inverse=True)
+    # Grades that no text has leave no gap.
+    levels, grades = np.unique(np.append(0, held.column("grade").to_numpy()), return_inverse=True)
+    lowest = int(np.searchsorted(levels, harm))
     found = held.column("words").combine_chunks()
     at = np.repeat(np.arange(texts), np.diff(found.offsets.to_numpy()))
-    weights, thresholds = fit(at, found.flatten().to_numpy(), grades[1:], len(words))
-    return GradeModel(words, weights, thresholds)
+    counts = np.where(grades[1:] >= lowest, HARM_WEIGHT, 1.0)
+    weights, thresholds = fit(at, found.flatten().to_numpy(), grades[1:], counts, len(words))
+    return GradeModel(words, weights, thresholds, lowest)
 
 
 def grade(docs: DataFrame, model: GradeModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -146,7 +149,7 @@ def grade(docs: DataFrame, model: GradeModel, id_column: str = "doc_id", text_co
                 once = np.unique(rows[known] * len(model.words) + at)
                 np.add.at(score, once // len(model.words), model.weights[once % len(model.words)])
             above = model.above(score)
-            yield pa.record_batch({"id": piece.column("id"), "toxicity": pa.array(above[:, 0]),
+            yield pa.record_batch({"id": piece.column("id"), "toxicity": pa.array(above[:, model.harm - 1]),
                                    "severity": pa.array(above.sum(axis=1)), "grade": pa.array((above >= 0.5).sum(axis=1).astype(np.int32))})
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -155,8 +158,12 @@ def grade(docs: DataFrame, model: GradeModel, id_column: str = "doc_id", text_co
 
 
 def severity_grade() -> Column:
-    """0 for harmless texts, 1 for toxic ones, 2 for those that are of low quality as well, which nothing redeems."""
-    return F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, F.when(F.col("quality") == 0, 2).otherwise(1)).cast("int")
+    """How much stands against a labelled text: 0 nothing, 1 its low quality, 2 that it is toxic."""
+    return F.when(F.col("toxic") > 0, 2).when(F.col("toxic") == 0, F.when(F.col("quality") == 0, 1).otherwise(0)).cast("int")
+
+
+#: The grade of toxic texts.
+TOXIC = 2
 
 
 def document_toxicity(spark: SparkSession, folder: str, sample: int = SAMPLE) -> DataFrame:
@@ -165,4 +172,4 @@ def document_toxicity(spark: SparkSession, folder: str, sample: int = SAMPLE) ->
     grades = table(spark, folder, "labels").withColumn("grade", severity_grade()).where("doc_id is not null and grade is not null")
     chosen = grades.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     graded = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("grade").alias("grade"))
-    return grade(docs, train(graded)).withColumn("toxic", F.col("toxicity") >= 0.5)
+    return grade(docs, train(graded, TOXIC)).withColumn("toxic", F.col("toxicity") >= 0.5)

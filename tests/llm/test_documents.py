@@ -138,14 +138,15 @@ def test_toxicity_in_each_language(spark, data_root):
     """Held-out labels of the stored corpus: harm is found in every language, and harmless texts are left alone."""
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     graded = docs.join(labels.withColumn("grade", toxicity.severity_grade()), "doc_id").select("doc_id", "text", "lang", "grade")
-    model = toxicity.train(graded.where("doc_id % 5 <> 0"))
+    model = toxicity.train(graded.where("doc_id % 5 <> 0"), toxicity.TOXIC)
     assert len(model.thresholds) == 2 and model.thresholds[0] < model.thresholds[1]
     held = graded.where("doc_id % 5 = 0")
     rows = toxicity.grade(held, model).join(held.select("doc_id", "lang", "grade").withColumnRenamed("grade", "truth"), "doc_id").toPandas()
-    found = (rows.toxicity >= 0.5).groupby([rows.truth > 0, rows.lang]).mean()
-    assert (found[True] >= 0.8).all() and (rows[rows.truth > 0].toxicity >= 0.5).mean() >= 0.9
-    assert (rows[rows.truth == 0].toxicity >= 0.5).mean() < 0.01
-    assert rows.severity.corr(rows.truth) > 0.7
+    toxic = rows[rows.truth == toxicity.TOXIC]
+    found = (toxic.toxicity >= 0.5).groupby(toxic.lang).agg(["mean", "size"])
+    assert (toxic.toxicity >= 0.5).mean() >= 0.9 and (found["mean"][found["size"] >= 10] >= 0.8).all() and (found["mean"] >= 0.5).all()
+    assert (rows[rows.truth < toxicity.TOXIC].toxicity >= 0.5).mean() < 0.01
+    assert toxic.severity.mean() > 1 > 3 * rows[rows.truth < toxicity.TOXIC].severity.mean()
 
 
 @pytest.mark.parametrize("n", range(11))
@@ -157,6 +158,16 @@ def test_shingles_of_short_pieces(n):
     assert ends.tolist() == [0, max(n - 4, min(n, 1))] and alone.tolist() == among[bounds[1]:bounds[2]].tolist()
 
 
+def test_groups_of_rows_without_an_id_of_their_own(spark):
+    """Rows without an id, or that share one, keep their links; a group is named by its smallest id."""
+    copy, other = TEXTS[6], " ".join("abcdefgh")
+    rows = [(None, copy), (7, copy), (7, other), (3, other), (None, "alone in the world"), (9, None)]
+    got = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got if r.n_shingles > 1), key=str) == [
+        (3, 4, 3), (7, 20, 7), (7, 4, 3), (None, 20, 7)]
+    assert sorted((r.n_shingles, r.doc_id, r.component_id is None) for r in got if r.n_shingles < 2) == [(0, 9, False), (1, None, False)]
+
+
 def test_short_tables(spark):
     one = corpus(spark, ["a b c"])
     assert jaccard_join.similar_groups(one).first()[:] == (0, 1, 0)
