@@ -15,9 +15,10 @@ shuffles otherwise. Shingles are compared by 64-bit hashes, a window by those of
 all its words.
 
 Defined results for odd rows: a null or empty text has no words and is clean,
-on either side; equal ids in the benchmark are one item, and an item without an
-id marks words but is not listed; an empty benchmark leaves all documents
-clean; other columns are not read.
+on either side; documents without an id, or that share one, are judged by
+themselves; equal ids in the benchmark are one item, and an item without an id
+marks words but is not listed; an empty benchmark leaves all documents clean;
+other columns are not read.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from harborcast.llm.tables import documents, table
+from harborcast.llm.tables import documents, key_rows, table
 from harborcast.llm.words import PUNCTUATION, buffers, pieces, shingle_hashes, word_hashes
 from harborcast.session import materialize
 
@@ -37,7 +38,9 @@ SHINGLE_WORDS = 5
 
 
 def _shingles(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """(id, n_words, k, shingles) of each text for every ``k`` of ``lengths``, in text order."""
+    """(id, other columns, n_words, k, shingles) of each text for every ``k`` of ``lengths``, in text order."""
+    kept = [c for c in texts.columns if c != "text"]
+
     def run(batches):
         for batch in batches:
             for piece in pieces(batch, "text"):
@@ -48,11 +51,12 @@ def _shingles(texts: DataFrame, lengths: list[int]) -> DataFrame:
                     short = np.repeat(counts < k, np.diff(places))
                     places = np.concatenate(([0], np.cumsum(~short)))[places] if short.any() else places
                     yield pa.record_batch({
-                        "id": piece.column("id"), "n_words": pa.array(counts, pa.int64()),
+                        **{c: piece.column(c) for c in kept}, "n_words": pa.array(counts, pa.int64()),
                         "k": pa.array(np.full(len(counts), k, np.int32)),
                         "shingles": pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(shingles[~short].view(np.int64)))})
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, n_words long, k int, shingles array<long>")
+    names = ", ".join(f"{name} {kind}" for name, kind in texts.select(*kept).dtypes)
+    return texts.mapInArrow(run, f"{names}, n_words long, k int, shingles array<long>")
 
 
 def _windows(items: DataFrame, window: int, k: int) -> DataFrame:
@@ -71,7 +75,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     """(id, n_words, n_hit, items) of every document: words inside benchmark windows, and the items found."""
     if window > 2 * k:
         raise ValueError("two shingles must cover a window")
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text_column).alias("text"))
+    texts = key_rows(docs.select(F.col(doc_id).cast("long").alias("own"), F.col(text_column).alias("text")), "own", "id")
     windows = materialize(_windows(items.select(F.col(item_id).cast("string").alias("id"), F.col(text_column).alias("text")), window, k))
     distinct = windows.select("w", "size", "k", "parts").dropDuplicates(["w"])
     placed = distinct.select("w", "size", "k", F.posexplode("parts").alias("offset", "shingle"))
@@ -79,12 +83,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     lengths = sorted(r["k"] for r in wanted.select("k").distinct().collect()) or [k]
 
     cut = _shingles(texts, lengths)
-    found = cut.select("id", "n_words", "k", F.posexplode_outer("shingles").alias("at", "shingle"))
+    found = cut.select("id", "own", "n_words", "k", F.posexplode_outer("shingles").alias("at", "shingle"))
     # Every document keeps its row of the first position, which carries its number of words.
     first = (F.col("k") == lengths[0]) & (F.coalesce("at", F.lit(0)) == 0)
     marked = wanted.withColumn("wanted", F.lit(True))
     found = materialize(found.join(marked, ["k", "shingle"], "left").where(first | F.col("wanted"))
-                        .select("id", "n_words", "k", "at", "shingle", "wanted", first.alias("first")))
+                        .select("id", "own", "n_words", "k", "at", "shingle", "wanted", first.alias("first")))
     hits = found.where("wanted").select("id", "n_words", "k", "at", "shingle")
 
     counts = hits.groupBy("k", "shingle").count()
@@ -110,8 +114,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
              .groupBy("id").agg(F.sum("fresh").alias("n_hit")))
     named = leaks.select("id", "w").distinct().join(windows.select("w", "item").distinct(), "w") \
         .groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    return (found.where("first").select("id", "n_words").join(words.join(named, "id"), "id", "left")
-            .select(F.col("id").alias(doc_id), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return (found.where("first").select("id", "own", "n_words").join(words.join(named, "id"), "id", "left")
+            .select(F.col("own").alias(doc_id), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 

@@ -54,7 +54,9 @@ def _repeated_words(words: Column) -> Column:
         placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def positions(s: Column) -> Column:
-            same = lambda j, k: F.get(s, j)["h"] == F.get(s, k)["h"]
+            def same(j: Column, k: Column) -> Column:
+                return F.get(s, j)["h"] == F.get(s, k)["h"]
+
             return F.sort_array(F.transform(
                 F.filter(s, lambda x, j: F.coalesce(same(j, j - 1), F.lit(False)) | F.coalesce(same(j, j + 1), F.lit(False))),
                 lambda x: x["i"]))

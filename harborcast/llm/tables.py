@@ -47,3 +47,12 @@ def key_rows(docs: DataFrame, id_column: str = "doc_id", key: str = "row_key") -
                          .withColumn(key, F.when(F.col("first"), F.col(key)).otherwise(number)).select(*docs.columns, key))
     discard(listed)
     return keyed.join(known, same, "left_anti").union(others)
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, a ``row_key`` of each row's own, and the whole row in ``row``.
+
+    Whatever other columns are called, they lie inside ``row``, where no operator's
+    own columns can clash with them.
+    """
+    return key_rows(docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")))

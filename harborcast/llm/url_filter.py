@@ -9,7 +9,7 @@ stored string is the one asked for.
 
 Defined results for odd rows: a null URL, or one without ``://``, has an empty
 host and path and gets the default verdict; of equal rules, one that blocks
-wins; repeated rows are judged alike; an empty table gives no rows.
+wins; repeated rows are judged alike; hosts may be of any length; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -94,7 +94,9 @@ def _opened(name: str) -> DigestArray:
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], id_column: str = "page_id", url_column: str = "url",
                default: str = "allow") -> DataFrame:
     """(id, host, path, rule, verdict) of every URL; the longest rule that fits decides."""
+    rules = list(rules)
     name = build_filter(pages.sparkSession, rules)
+    longest = max((rule.index("/") for rule, _ in rules), default=0)
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     url = F.coalesce(F.col(url_column), F.lit(""))
     split = pages.select(F.col(id_column).alias("id"),
@@ -106,9 +108,10 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], id_column: st
         for batch in batches:
             asked, owner = [], []
             for i, (host, path) in enumerate(zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())):
-                labels = host.split(".") if host else []
-                for k in range(len(labels)):
-                    suffix = ".".join(labels[k:])
+                # Only as much of a host's end counts as the longest rule has.
+                end = host[-longest - 1:]
+                ends = [end[k + 1:] for k, c in enumerate(end) if c == "."] + [host] * (0 < len(host) <= longest)
+                for suffix in ends:
                     for size in listed.lengths:
                         if size <= len(path):
                             asked.append(suffix + path[:size])

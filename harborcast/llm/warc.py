@@ -14,12 +14,14 @@ Equal payloads are stored once: the page with the smallest id is the response,
 and the others are revisits that refer to it.
 
 Defined results for odd rows: a null or empty payload is an empty response; a
-null URL leaves its header out; line breaks in a URL are percent-encoded; an
-empty table writes no archive and reads as no records.
+null URL leaves its header out; line breaks in a URL are percent-encoded; a
+repeated row is stored each time, as a response where it is the one that others
+refer to; an empty table writes no archive and reads as no records.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 import zlib
@@ -113,12 +115,27 @@ def _parsed(content: bytes) -> tuple[dict[str, str], bytes, int]:
     size = int(headers["content-length"])
     if rest[size:size + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
-    block, stated = rest[:size], headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") != "revisit" and stated.startswith("sha256:") and hashlib.sha256(block).hexdigest() != stated[7:]:
+    block = rest[:size]
+    if headers.get("warc-type") != "revisit" and not _digest_fits(headers.get("warc-payload-digest", ""), payload(headers, block)):
         raise ValueError("wrong digest")
     return headers, block, len(head) + size + 8
 
 
+def payload(headers: dict[str, str], block: bytes) -> bytes:
+    """What a record's block carries: for a stored HTTP message, what follows its own headers."""
+    http = headers.get("content-type", "").lower().startswith("application/http")
+    return block.partition(b"\r\n\r\n")[2] if http else block
+
+
+def _digest_fits(stated: str, data: bytes) -> bool:
+    """Whether a digest such as ``sha1:<base 32>`` or ``sha256:<hexadecimal>`` is that of ``data``; unknown kinds are not checked."""
+    kind, _, value = stated.partition(":")
+    if kind.lower() not in ("md5", "sha1", "sha256"):
+        return True
+    digest = hashlib.new(kind.lower(), data, usedforsecurity=False)
+    return value.lower() == digest.hexdigest() or value.upper().rstrip("=") == base64.b32encode(digest.digest()).decode().rstrip("=")
+
+
 def read_record(source, size: int, at: int) -> tuple[int, dict[str, str], bytes]:
     """End, headers and block of the valid record at ``at``; raises ValueError with what is wrong."""
     start = source.read_at(len(VERSION), at)
@@ -205,12 +222,15 @@ def read_archives(archives: DataFrame, span: int = RANGE) -> DataFrame:
                 with system.open_input_file(place) as source:
                     for offset, length, problem, headers, block in salvage(source, size, start, start + span):
                         h = headers or {}
-                        named = lambda k: h[k].removeprefix("<urn:page:").removesuffix(">") if k in h else None
+                        record_id, refers_to = (h[k].removeprefix("<urn:page:").removesuffix(">") if k in h else None
+                                                for k in ("warc-record-id", "warc-refers-to"))
                         revisit = h.get("warc-type") == "revisit"
+                        content = payload(h, block or b"")
+                        digest = h.get("warc-payload-digest", "").removeprefix("sha256:") or None if revisit else hashlib.sha256(content).hexdigest()
                         rows.append(dict(zip(names, (
-                            path, offset, length, problem, h.get("warc-type"), named("warc-record-id"), h.get("warc-target-uri"),
-                            named("warc-refers-to"), None if problem else h["warc-payload-digest"][7:] if revisit else hashlib.sha256(block).hexdigest(),
-                            None if problem or revisit else len(block), None if revisit else block))))
+                            path, offset, length, problem, h.get("warc-type"), record_id, h.get("warc-target-uri"),
+                            refers_to, None if problem else digest,
+                            None if problem or revisit else len(content), None if problem or revisit else content))))
                         held += len(block or b"")
                         if held > 8 * BLOCK or len(rows) >= 5000:
                             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -242,8 +262,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     read = materialize(read_archives(archives).where("problem is null").select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to")))
-    referred = read.where("refers_to is not null").select("refers_to").distinct()
-    sizes = materialize(read.join(referred.withColumnRenamed("refers_to", "page_id"), "page_id", "left_semi")
-                        .select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("first_bytes")))
-    return read.join(broadcast_if_small(sizes), "refers_to", "left").select(
+    referred = read.where("refers_to is not null").select(F.col("refers_to").alias("page_id"), "payload_digest").distinct()
+    # Distinct, as a page that is stored several times answers for its revisits once.
+    sizes = materialize(read.join(referred, ["page_id", "payload_digest"], "left_semi")
+                        .select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("first_bytes")).distinct())
+    return read.join(broadcast_if_small(sizes), ["refers_to", "payload_digest"], "left").select(
         "page_id", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")

@@ -168,6 +168,31 @@ def test_groups_of_rows_without_an_id_of_their_own(spark):
     assert sorted((r.n_shingles, r.doc_id, r.component_id is None) for r in got if r.n_shingles < 2) == [(0, 9, False), (1, None, False)]
 
 
+def test_leaks_in_random_texts(spark):
+    """Whole results against a plain search, for texts that share an id or have none."""
+    draw = Random(3)
+
+    def some(n: int) -> str:
+        return " ".join(draw.choices("abc", k=n))
+
+    items = [(f"i{i % 25}", some(draw.choice([0, 1, 3, 6, 9, 10, 11, 14]))) for i in range(30)]
+    docs = [(draw.choice([None, 1, 2, i]), some(draw.choice([0, 2, 9, 10, 12, 200]))) for i in range(60)]
+    want = []
+    for i, text in docs:
+        w, hit, found = text.split(), set(), set()
+        for name, item in items:
+            x = item.split()
+            size = min(len(x), 10)
+            windows = {tuple(x[k:k + size]) for k in range(len(x) - size + 1)} if x else set()
+            for at in range(len(w) - size + 1):
+                if tuple(w[at:at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    found.add(name)
+        want.append((i, len(w), len(hit), sorted(found)))
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    assert sorted((tuple(r) for r in got.collect()), key=str) == sorted(want, key=str)
+
+
 def test_short_tables(spark):
     one = corpus(spark, ["a b c"])
     assert jaccard_join.similar_groups(one).first()[:] == (0, 1, 0)

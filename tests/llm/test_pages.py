@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import zlib
@@ -50,6 +51,55 @@ def test_archives_round_trip(spark, workdir):
     assert got == {i: ("response", None, (html or "").encode()) for i, _, html in pages if i != 4}
 
 
+def test_archived_pages(spark, workdir):
+    """Final columns against a plain restatement, with repeated rows and payloads of either side of the limit."""
+    draw = random.Random(8)
+    texts = [None, "", "short", "x" * 99, "x" * 100, "é" * 50, "y" * 5000]
+    pages = [(i, f"u{i}", draw.choice(texts)) for i in range(60)] + [(0, "u", "z" * 200)] * 2 + [(70, "u", "z" * 200)] * 2
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{workdir}/pages.parquet")
+    first, want = {}, []
+    for i, _, html in sorted(pages, key=lambda p: p[0]):
+        data = (html or "").encode()
+        source = first.setdefault(data, i) if len(data) >= 100 else i
+        want.append((i, len(data), hashlib.sha256(data).hexdigest(), "response" if source == i else "revisit", None if source == i else source))
+    got = [tuple(r) for r in warc.archived_pages(spark, workdir).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_ordinary_archives(spark, workdir):
+    """Records as crawlers write them: HTTP headers before the payload, digests of other kinds or none."""
+    http, body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n", b"<p>made up</p>"
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+    def record(kind, block, **more):
+        lines = [f"{k.replace('_', '-')}: {v}" for k, v in {"WARC_Type": kind, "Content_Type": "application/http; msgtype=response", **more}.items()]
+        return ("\r\n".join(["WARC/1.0", *lines, f"Content-Length: {len(block)}"]) + "\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    data = b"".join([record("response", http + body, WARC_Payload_Digest="sha256:" + hashlib.sha256(body).hexdigest()),
+                     record("response", http + body, WARC_Payload_Digest=f"sha1:{sha1}"), record("revisit", http),
+                     record("revisit", http, WARC_Payload_Digest=f"sha1:{sha1}"), record("response", http + body, WARC_Payload_Digest="sha1:AAAA")])
+    with open(f"{workdir}/a.warc", "wb") as f:
+        f.write(data)
+    rows = warc.read_archives(spark.createDataFrame([(f"{workdir}/a.warc", len(data))], "path string, bytes long")).orderBy("offset").collect()
+    digest = hashlib.sha256(body).hexdigest()
+    assert [(r.problem, r.record_type, r.payload_digest, r.payload) for r in rows] == [
+        (None, "response", digest, body), (None, "response", digest, body), (None, "revisit", None, None),
+        (None, "revisit", f"sha1:{sha1}", None), ("wrong digest", None, None, None)]
+
+
+def test_url_rules_on_random_hosts(spark):
+    draw = random.Random(2)
+    urls = ["x://" + ".".join(draw.choices(["example", "org", "com", "a", ""], k=draw.randrange(1, 5))) + draw.choice(["", "/", "/es/", "/en/12", "/de/x?y"])
+            for _ in range(300)] + ["http://" + "a." * 60_000 + "com/de/"]
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(
+        spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_filter.RULES).collect()}
+    for i, url in enumerate(urls):
+        host, slash, path = url.split("://")[1].partition("?")[0].partition("/")
+        fits = [(rule, verdict) for rule, verdict in url_filter.RULES
+                if f".{host}".endswith("." + rule.partition("/")[0]) and (slash + path).startswith("/" + rule.partition("/")[2])]
+        assert got[i] == max(fits, key=lambda r: len(r[0]), default=(None, "allow"))
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.org/es/1?x", "http://example.org/e", "https://notexample.org/es/", "a.com/de/", None, "x://b.com/de/#f"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

@@ -43,3 +43,14 @@ def test_leaks_are_found_in_each_row(spark, workdir):
 def test_mixing_takes_each_row_by_itself(spark):
     rows = [(1, OWN[0])] * 4 + [(None, OWN[1])] * 2 + [(2, OWN[2])]
     assert left(corpus_pipeline.mix_to_weights(spark, table_of(spark, rows), "")) == Counter(rows)
+
+
+def test_other_columns_keep_their_values(spark, workdir):
+    """Columns named like those that the operators use inside, beside repeated and missing ids."""
+    names = ["row_key", "content", "part", "first", "copies", "copy", "place", "before", "row", "a.b", "id", "n", "own", "node"]
+    rows = [(i, t, "web", *[f"{t}-{name}" for name in names]) for i, t in ((1, OWN[0]), (1, OWN[1]), (None, OWN[2]))]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    spark.createDataFrame([("x", "nowhere")], "item_id string, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.drop_benchmark_leaks, corpus_pipeline.mix_to_weights):
+        left = stage(spark, docs, workdir)
+        assert left.columns == docs.columns and Counter(map(tuple, left.collect())) == Counter(rows)
