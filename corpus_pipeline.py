@@ -18,7 +18,7 @@ from harborcast.llm.jaccard_join import similar_groups
 from harborcast.llm.mixing import mix_sources
 from harborcast.llm.quality_rules import keep_good
 from harborcast.llm.sharding import assign_shards, shard_names
-from harborcast.llm.tables import documents, key_rows, table
+from harborcast.llm.tables import documents, table, whole_rows
 from harborcast.session import materialize
 
 
@@ -29,24 +29,24 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest key, of each group of near copies."""
-    keyed = key_rows(docs)
+    keyed = whole_rows(docs)
     kept = similar_groups(keyed, "row_key").where("component_id = row_key").select("row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    keyed = key_rows(docs)
+    keyed = whole_rows(docs)
     leaked = find_leaks(keyed, table(spark, folder, "benchmark"), "row_key").where("n_hit > 0").select("row_key")
-    return keyed.join(leaked, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(leaked, "row_key", "left_anti").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them."""
-    keyed = key_rows(docs)
+    keyed = whole_rows(docs)
     copies = mix_sources(keyed, id_column="row_key").where("copies > 0").select("row_key", "copies")
-    repeated = keyed.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(docs.columns)
+    repeated = F.explode(F.array_repeat("row", F.col("copies").cast("int")))
+    return keyed.join(copies, "row_key").select(repeated.alias("row")).select("row.*")
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
