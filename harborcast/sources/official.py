@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators.common import keyed_join
+from harborcast.sources.sinks import complete_version, current_version, new_version, read_bucketed, write_bucketed
 
 OFFICIAL_MEASURES = ("cif_usd", "fob_usd", "net_kg", "records")
+#: Buckets of the stored table, which is never cut anew.
+BUCKETS = 64
 
 
 def merge_latest_vintage(official: DataFrame) -> DataFrame:
@@ -55,22 +58,43 @@ def revision_diff(official: DataFrame) -> DataFrame:
             .select("office", "month", "variable", "old_value", "new_value", "difference", "pct", "revised"))
 
 
-def upsert_vintage(spark, stored_path: str, vintage_rows: DataFrame) -> str:
-    """Merge one or more published vintages into the stored table keyed by (office, month).
+def _key() -> Column:
+    """Office and month as one text that is never null, so that equal keys meet in one bucket."""
+    return F.to_json(F.struct("office", "month"))
 
-    The stored table keeps, per key, every vintage's figures as received
-    (one row per office, month and vintage); the merged view is rebuilt from
-    them, so a late, repeated or out-of-order vintage lands correctly. The
-    new version becomes visible whole, so a stop mid-way leaves the
-    previous version intact and a rerun with the same input changes nothing.
+
+def vintage_join(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each key's row after ``incoming`` has arrived; both sides hold merged vintages with their ``key``.
+
+    A figure counts as revised once any two of its vintages differ, so that the
+    stored row says all that is needed about those before it.
+    """
+    m = list(OFFICIAL_MEASURES)
+    new = incoming.select("key", F.struct("office", "month", "vintage", *m).alias("new"), F.col("revised").alias("new_revised"))
+    both = stored.select("key", F.struct("office", "month", "vintage", *m).alias("old"), "revised").join(new, "key", "full")
+    later = F.col("old").isNull() | (F.col("new.vintage") >= F.col("old.vintage"))
+    differs = (F.col("new.vintage") != F.col("old.vintage")) & F.exists(
+        F.array(*[~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in m]), lambda d: d)
+    flags = [F.coalesce(c, F.lit(False)) for c in (F.col("revised"), F.col("new_revised"), differs)]
+    row = F.when(later, F.col("new")).otherwise(F.col("old"))
+    return both.select("key", row.alias("row"), (flags[0] | flags[1] | flags[2]).alias("revised")).select("key", "row.*", "revised")
+
+
+def upsert_vintage(spark: SparkSession, stored_path: str, vintage_rows: DataFrame, buckets: int = BUCKETS) -> str:
+    """Merge one or more published vintages into the stored table of the latest figures.
+
+    The table is stored in buckets by office and month, and joined as it lies: a
+    new vintage shuffles its own rows only. Late, repeated and out-of-order
+    vintages land correctly. The new version becomes visible whole, so a stop
+    mid-way leaves the previous one intact and a rerun with the same input
+    changes nothing.
     """
-    from harborcast.sources.sinks import current_version, publish_table, read_published
-
-    cols = ["vintage", "adua", "month", *OFFICIAL_MEASURES]
-    incoming = vintage_rows.select(*cols)
-    history = f"{stored_path.rstrip('/')}/vintages"
-    if current_version(spark, history):
-        incoming = read_published(spark, history).select(*cols).unionByName(incoming)
-    publish_table(incoming.dropDuplicates(["adua", "month", "vintage"]), history)
-    merged = merge_latest_vintage(read_published(spark, history))
-    return publish_table(merged, f"{stored_path.rstrip('/')}/latest")
+    path = f"{stored_path.rstrip('/')}/latest"
+    merged = merge_latest_vintage(vintage_rows).withColumn("key", _key())
+    current = current_version(spark, path)
+    if current:
+        merged = vintage_join(read_bucketed(spark, f"{current}/table", ["key"], buckets), merged)
+    version = new_version(spark, path)
+    write_bucketed(merged, f"{version}/table", ["key"], buckets)
+    complete_version(spark, version)
+    return path

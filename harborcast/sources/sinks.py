@@ -81,3 +81,25 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         raise FileNotFoundError(f"no complete version at {path}")
     reader = spark.read.option("header", "true").option("inferSchema", "true") if fmt == "csv" else spark.read
     return reader.format(fmt).load(f"{version}/table")
+
+
+def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> str:
+    """Write ``df`` to the unused folder ``path`` as Parquet, cut into ``buckets`` by ``keys`` and sorted in each."""
+    name = f"bucketed_{uuid.uuid4().hex}"
+    # One task for each bucket, so that each becomes one file.
+    (df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name))
+    df.sparkSession.sql(f"DROP TABLE {name}")
+    return path
+
+
+def read_bucketed(spark: SparkSession, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Read what ``write_bucketed`` wrote, with its buckets known to Spark, so that joins by ``keys`` need not shuffle it.
+
+    The catalog entry that tells Spark of them is the session's own; the files stay if it goes.
+    """
+    name = f"bucketed_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
+    by = ", ".join(f"`{k}`" for k in keys)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS LOCATION '{location}'")
+    return spark.table(name)

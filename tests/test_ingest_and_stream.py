@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from harborcast.plans import customs
-from harborcast.sources import ingest
+from harborcast.sources import ingest, official
 from harborcast.sources import declarations as decl
 from harborcast.streaming import monthly_totals as mt
-from harborcast.sources.sinks import current_version, new_version, publish_table, read_published, write_table
+from harborcast.sources.sinks import (current_version, new_version, publish_table, read_bucketed, read_published, write_bucketed,
+                                      write_table)
 
 MONTHS = ["enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre", "octubre",
           "noviembre", "diciembre"]
@@ -130,6 +131,20 @@ def test_vintage_upsert_equals_the_merge_of_all_vintages(spark, small, workdir):
     assert (got["revised"].to_numpy() == want["revised"].to_numpy()).all()
 
 
+def test_a_new_vintage_leaves_stored_rows_where_they_are(spark, small, workdir):
+    rows = spark.read.parquet(os.path.join(small, "official_totals.parquet"))
+    merged = official.merge_latest_vintage(rows).withColumn("key", official._key())
+    stored = read_bucketed(spark, write_bucketed(merged, os.path.join(workdir, "a"), ["key"], 16), ["key"], 16)
+    incoming = spark.read.parquet(write_bucketed(merged, os.path.join(workdir, "b"), ["key"], 2))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = official.vintage_join(stored, incoming)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    assert joined.exceptAll(merged.select(joined.columns)).isEmpty() and joined.count() == merged.count()
+
+
 def test_trusted_declarations_are_published_by_reference_year(spark, tiny, workdir):
     trusted = decl.harmonize_declarations(spark.read.parquet(os.path.join(tiny, "declarations.parquet")))
     path = os.path.join(workdir, "trusted")
