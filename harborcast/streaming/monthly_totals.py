@@ -27,6 +27,8 @@ from harborcast.sources import declarations as decl
 
 PARTIAL_KEYS = ["office", "month", "archive", "month_no"]
 VERSION_PREFIX = "v="
+#: Versions that a run of the stream leaves behind.
+KEPT = 3
 
 
 def partial_totals(raw: DataFrame) -> DataFrame:
@@ -65,10 +67,15 @@ def version_path(sink: str, batch_id: int) -> str:
 
 
 class UpsertBatch:
-    """foreachBatch sink: replace the changed groups in the latest committed version."""
+    """foreachBatch sink: replace the changed groups in the latest committed version.
+
+    Of the versions that this run of the stream wrote, the last ``KEPT`` stay: the
+    newest, and those before it that a reader may still have open.
+    """
 
     def __init__(self, sink: str):
         self.sink = sink.rstrip("/")
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -79,7 +86,13 @@ class UpsertBatch:
             merged = kept.unionByName(batch)
         else:
             merged = batch
-        merged.write.mode("overwrite").parquet(version_path(self.sink, batch_id))
+        path = version_path(self.sink, batch_id)
+        merged.write.mode("overwrite").parquet(path)
+        self.written = [p for p in self.written if p != path] + [path]
+        for old in self.written[:-KEPT]:
+            fs, place = _fs(spark, old)
+            fs.delete(place, True)
+        self.written = self.written[-KEPT:]
 
 
 def start_monthly_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,

@@ -115,6 +115,18 @@ def test_stream_restart_equals_batch(spark, tiny, workdir):
     assert got["cif_usd"].to_numpy() == pytest.approx(want["cif_usd"].to_numpy(), rel=1e-9)
 
 
+def test_old_versions_of_totals_go(spark, workdir):
+    sink = os.path.join(workdir, "totals")
+    upsert = mt.UpsertBatch(sink)
+    rows = [("1", None, "a", i, *[float(i)] * len(mt.CUSTOMS_MEASURES), 1) for i in range(5)]
+    columns = ", ".join(["office string", "month date", "archive string", "month_no int", *[f"{m} double" for m in mt.CUSTOMS_MEASURES], "n_records long"])
+    for i, row in enumerate(rows):
+        upsert(spark.createDataFrame([row], columns), i)
+        upsert(spark.createDataFrame([row], columns), i)
+    assert mt.committed_versions(spark, sink) == [2, 3, 4]
+    assert spark.read.parquet(mt.version_path(sink, 4)).count() == 5
+
+
 def test_vintage_upsert_equals_the_merge_of_all_vintages(spark, small, workdir):
     from harborcast.sources import official
 
