@@ -143,7 +143,8 @@ def hard(rows, least=80):
 @pytest.mark.parametrize("blocks", [1, 4])
 def test_hard_negatives(spark, monkeypatch, blocks):
     monkeypatch.setattr(hard_negatives, "SMALL_BLOCK", 1000 // blocks)
-    monkeypatch.setattr(hard_negatives, "DEPTH", 4)
+    monkeypatch.setattr(hard_negatives, "FIRST", 4)
+    monkeypatch.setattr(hard_negatives, "GROUP", 7)
     draw = Random(blocks)
     rows = [(i, draw.randrange(3), [draw.gauss(i % 5 == d, 0.4) for d in range(6)]) for i in range(400)]
     rows += [(i, 0, [0.25, -0.5, 0.0]) for i in range(400, 460)] + [(i, 1, rows[i - 460][2]) for i in range(460, 500)]
@@ -154,3 +155,23 @@ def test_hard_negatives(spark, monkeypatch, blocks):
     got = sorted(tuple(r) for r in hard_negatives.mine_negatives(table, F.col("id") % 10 == 0).collect())
     assert got == hard(rows) and len(got) > 200
     assert hard_negatives.mine_negatives(table.limit(0), F.col("id") % 10 == 0).count() == 0
+
+
+@pytest.mark.parametrize("largest", [200, 1 << 16, 1 << 28])
+def test_groups_of_anchors_are_scored_at_once(largest):
+    """Exact in single and double precision and in whole numbers; equal scores, as copies have, go by id."""
+    draw = np.random.default_rng(largest)
+    units = draw.integers(-largest, largest, (3000, 3))
+    units[1000:2000] = units[7]
+    ids, labels = draw.permutation(3000), np.arange(3000) % 4
+    lists = hard_negatives.Lists(ids, labels, units)
+    score = units[:200] @ units.T
+    most = np.stack([np.sort(score, axis=1)[:, -40], np.full(200, hard_negatives.ANY[1])], axis=1)
+    least = np.stack([most[:, 0] // 2, np.full(200, hard_negatives.ANY[0])], axis=1)
+    window, found, value = lists.search(ids[:200], labels[:200], units[:200], least, most, 5, False)
+    want = []
+    for a in range(200):
+        order = [i for i in np.lexsort((ids, -score[a])) if labels[i] != labels[a]]
+        for g in range(2):
+            want += [(2 * a + g, ids[i], score[a, i]) for i in [i for i in order if least[a, g] <= score[a, i] <= most[a, g]][:5]]
+    assert list(zip(window, found, value)) == want
