@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from harborcast.functions import columns as C
 from harborcast.operators.common import keyed_join
 from harborcast.operators.order_stats import exact_percentiles
-from harborcast.session import discard, materialize
+from harborcast.session import broadcast_if_small, materialize
 
 # Code values that mean "unknown" once trimmed (case matters).
 UNKNOWN_MARKERS = ("", "0", "00", "000", "999", "ZZ", "NA")
+# Most digests of repeated rows that are broadcast.
+MOST_SHARED = 1_000_000
 
 
 def _stack(rows: list[Column]) -> Column:
@@ -36,6 +38,23 @@ def stage_funnel(stages: Sequence[tuple[str, DataFrame | int]]) -> DataFrame:
             .withColumn("loss_pct", F.when(prev != 0, F.bround(100.0 * (prev - F.col("rows")) / prev, 4))))
 
 
+def without_copies(stored: DataFrame) -> tuple[DataFrame, int]:
+    """One row of each set of equal rows of a stored table, and how many rows that leaves out; nulls are equal.
+
+    Equal rows share a digest. Only digests are shuffled, and only the rows that
+    share one are compared whole, unless there are too many of these.
+    """
+    marked = stored.withColumn("_digest", row_digest(stored.columns))
+    shared = materialize(marked.groupBy("_digest").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1))
+    if shared.count() > MOST_SHARED:
+        distinct = materialize(stored.dropDuplicates())
+        return distinct, stored.count() - distinct.count()
+    digests = F.broadcast(shared.select("_digest"))
+    distinct = materialize(marked.join(digests, "_digest", "left_semi").drop("_digest").dropDuplicates())
+    alone = marked.join(digests, "_digest", "left_anti").drop("_digest")
+    return alone.unionByName(distinct), (shared.agg(F.sum("_rows")).first()[0] or 0) - distinct.count()
+
+
 def exclusion_ledger(df: DataFrame, rules: Sequence[tuple[str, Column | None]]) -> tuple[DataFrame, DataFrame]:
     """Apply ordered exclusion rules; return (ledger, survivors).
 
@@ -57,16 +76,12 @@ def exclusion_ledger(df: DataFrame, rules: Sequence[tuple[str, Column | None]])
     seen = Observation()
     tagged = df.withColumn("_rule", first).observe(
         seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col("_rule") == i).alias(f"rule{i}") for i, _ in checks])
-    passed = materialize(tagged.filter(F.col("_rule").isNull()).drop("_rule"))
-    survivors = passed
+    survivors = materialize(tagged.filter(F.col("_rule").isNull()).drop("_rule"))
     counts = seen.get
     removed = {i: counts[f"rule{i}"] for i, _ in checks}
     for i in range(len(rules)):
         if i not in removed:
-            survivors = materialize(passed.dropDuplicates())
-            removed[i] = passed.count() - survivors.count()
-            discard(passed)
-            passed = survivors
+            survivors, removed[i] = without_copies(survivors)
     rows, left = [], counts["rows"]
     for i, (name, _) in enumerate(rules):
         rows.append((i + 1, name, left, removed[i], left - removed[i]))
@@ -113,38 +128,51 @@ def schema_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 
 def row_digest(columns: Sequence[str]) -> Column:
     """128 bits that two rows share only if they agree in all ``columns``, nulls included."""
-    nulls = F.concat(*[F.when(F.col(f"`{c}`").isNull(), "0").otherwise("1") for c in columns])
-    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *[F.col(f"`{c}`") for c in columns]).alias(f"h{seed}") for seed in (0, 1)])
+    values = [F.col(f"`{c}`") for c in columns]
+    return F.struct(*[F.xxhash64(F.lit(seed), *[v.isNull() for v in values], *values).alias(f"h{seed}") for seed in (0, 1)])
 
 
-def duplicate_audit(layers: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
+def repeated_keys(layers: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
+    """The digest of each key that several rows of a layer have, with the layer's number and that of the rows; stored."""
+    digests = None
+    for i, (_, df, key) in enumerate(layers):
+        part = df.select(F.lit(i).alias("_layer"), row_digest(key).alias("_key"))
+        digests = part if digests is None else digests.unionByName(part)
+    return materialize(digests.groupBy("_layer", "_key").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1))
+
+
+def _with_key(df: DataFrame, key: Sequence[str], digests: DataFrame) -> DataFrame:
+    """Rows whose key has one of the ``digests``."""
+    return df.withColumn("_key", row_digest(key)).join(broadcast_if_small(digests.select("_key")), "_key", "left_semi").drop("_key")
+
+
+def duplicate_audit(layers: Sequence[tuple[str, DataFrame, Sequence[str]]], repeated: DataFrame | None = None) -> DataFrame:
     """Per layer: rows, surplus exact copies and surplus business-key copies, key % (6 dp); nulls are equal.
 
-    Rows become a digest of the whole row and one of the key. All digests of all
-    layers are counted in one shuffle, equal ones combined before it, so a row or
-    key that is repeated many times costs no more than another.
+    Digests of all keys are counted in one shuffle, equal ones combined before
+    it, so a key that is repeated many times costs no more than another. Copies
+    of a row have its key too: only rows with a repeated key are compared whole.
+    ``repeated`` is what ``repeated_keys`` gives, where that is known already.
     """
-    spark = layers[0][1].sparkSession
-    digests = None
+    repeated = repeated_keys(layers) if repeated is None else repeated
+    spark = repeated.sparkSession
+    none = F.lit(0).cast("long")
+    surplus = F.sum(F.col("_rows") - 1)
+    found = repeated.groupBy("_layer").agg(none.alias("rows"), none.alias("exact_surplus"), surplus.alias("key_surplus"))
     for i, (_, df, key) in enumerate(layers):
-        both = F.array(*[F.struct(F.lit(of).alias("_of"), row_digest(columns).alias("_d")) for of, columns in enumerate((df.columns, key))])
-        part = df.select(F.lit(i).alias("_layer"), F.explode(both).alias("_x")).select("_layer", "_x.*")
-        digests = part if digests is None else digests.unionByName(part)
-    surplus = (digests.groupBy("_layer", "_of", "_d").agg(F.count(F.lit(1)).alias("_c"))
-               .groupBy("_layer").agg(F.sum(F.when(F.col("_of") == 0, F.col("_c"))).alias("rows"),
-                                      *[F.sum(F.when(F.col("_of") == of, F.col("_c") - 1)).alias(name)
-                                        for of, name in enumerate(("exact_surplus", "key_surplus"))]))
+        copies = (_with_key(df, key, repeated.filter(F.col("_layer") == i)).select(row_digest(df.columns).alias("_d"))
+                  .groupBy("_d").agg(F.count(F.lit(1)).alias("_rows")))
+        found = (found.union(df.agg(F.lit(i), F.count(F.lit(1)), none, none))
+                 .union(copies.agg(F.lit(i), none, F.coalesce(surplus, none), none)))
     names = spark.createDataFrame([(i, name) for i, (name, _, _) in enumerate(layers)], "_layer int, layer string")
-    none = F.lit(0).cast("long")
-    return names.join(surplus, "_layer", "left").select(
-        "layer", *[F.coalesce(c, none).alias(c) for c in ("rows", "exact_surplus", "key_surplus")]).withColumn(
+    sums = found.groupBy("_layer").agg(*[F.sum(c).alias(c) for c in ("rows", "exact_surplus", "key_surplus")])
+    return names.join(sums, "_layer").drop("_layer").withColumn(
         "key_pct", F.when(F.col("rows") > 0, F.bround(100.0 * F.col("key_surplus") / F.col("rows"), 6)).otherwise(F.lit(0.0)))
 
 
-def repeated_key_samples(df: DataFrame, key: Sequence[str], n: int = 5) -> DataFrame:
-    """Up to ``n`` rows whose business key repeats (a bounded sample for review)."""
-    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1).drop("_c").limit(n)
-    return keyed_join(df, repeated, list(key), "left_semi").limit(n)
+def repeated_key_samples(df: DataFrame, key: Sequence[str], repeated: DataFrame, n: int = 5) -> DataFrame:
+    """Up to ``n`` rows whose business key repeats (a bounded sample for review), given the layer's ``repeated_keys``."""
+    return _with_key(df, key, repeated.orderBy("_key").limit(n)).limit(n)
 
 
 def code_format_audit(df: DataFrame, widths: dict[str, int]) -> DataFrame:

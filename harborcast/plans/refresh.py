@@ -30,7 +30,7 @@ def run_refresh(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Build every layer as one new version under ``out``, visible at once when all is done; returns table name -> path."""
     out = new_version(spark, out)
     raw = read_table(spark, folder, "declarations")
-    trusted = _publish(customs.trusted(spark, folder).withColumn("year", F.year("month")), out,
+    trusted = _publish(decl.harmonize_whole(raw).withColumn("year", F.year("month")), out,
                        "trusted/declarations", ["year"]).drop("year")
     panel = _publish(series.monthly_series(customs.with_office_key(trusted), keys=["office"]), out,
                      "trusted/customs_series")
@@ -44,9 +44,10 @@ def run_refresh(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
         ("port_series", flows, ["zone", "month"]),
         ("customs_series", panel, ["office", "month"]),
     ]
-    _publish(qa.duplicate_audit(layers), out, "audit/duplicate_audit")
-    for layer, df, key in layers:
-        _publish(qa.repeated_key_samples(df, key, 5), out, f"audit/repeated_keys/{layer}")
+    repeated = qa.repeated_keys(layers)
+    _publish(qa.duplicate_audit(layers, repeated), out, "audit/duplicate_audit")
+    for i, (layer, df, key) in enumerate(layers):
+        _publish(qa.repeated_key_samples(df, key, repeated.filter(F.col("_layer") == i), 5), out, f"audit/repeated_keys/{layer}")
     office_rows = trusted.filter(decl.office_key("office") == customs.MAIN_OFFICE)
     ledger, survivors = qa.exclusion_ledger(office_rows, quality_plan.analysis_rules())
     _publish(ledger, out, "audit/exclusion_ledger")

@@ -70,6 +70,37 @@ def test_duplicates_tell_nulls_apart(spark):
     assert got == {"all": (6, 2, 3), "none": (0, 0, 0)}
 
 
+def test_months_are_read_from_file_names_not_records(spark):
+    files = [("impo_2020.zip", "Enero.csv"), ("impo_2020_b.zip", "enero.csv"), ("impo_2020_b.zip", "Marzo.csv"), ("impo_2020.zip", "x.csv"), ("impo_2020_b.zip", "x.csv")]
+    found = declarations.second_deliveries(spark.createDataFrame(files * 3, "archive string, member string"))
+    assert [tuple(r) for r in found.collect()] == [("impo_2020_b.zip", "enero.csv")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "enero" in plan and not [line for line in plan.splitlines() if "Filter" in line and "enero" in line]
+
+
+def test_whole_tables_are_typed_alike(spark, small):
+    raw = spark.read.parquet(os.path.join(small, "declarations.parquet"))
+    texts = [None, "", ' "7" ', "1.797693e+308", "1.234,5", "-3.5", "12d", "NaN", "x", "0412", "1213"]
+    odd = raw.limit(len(texts)).drop("fech", "adua", "naban", "pnk", "vacid").crossJoin(
+        spark.createDataFrame([(t,) * 5 for t in texts], "fech string, adua string, naban string, pnk string, vacid string"))
+    for table in (raw, odd):
+        one, steps = declarations.harmonize_declarations(table), declarations.harmonize_whole(table)
+        assert one.dtypes == steps.dtypes and one.count() == steps.count() > 0
+        assert one.exceptAll(steps).count() == 0
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_only_rows_that_share_a_key_are_compared_whole(spark, monkeypatch, most):
+    monkeypatch.setattr(quality, "MOST_SHARED", most)
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (3, "a"), (None, "a")], "k int, v string")
+    repeated = quality.repeated_keys([("rows", df, ["k"])])
+    assert sorted(r["_rows"] for r in repeated.collect()) == [2, 3]
+    assert {r.k for r in quality.repeated_key_samples(df, ["k"], repeated).collect()} == {1, 2}
+    assert quality.repeated_key_samples(df, ["k"], repeated, 2).count() == 2
+    distinct, removed = quality.without_copies(df)
+    assert removed == 2 and sorted(map(tuple, distinct.collect()), key=str) == sorted({tuple(r) for r in df.collect()}, key=str)
+
+
 def test_profile_counts_distinct_values(spark):
     rows = [(1, 0.0, "a"), (1, -0.0, None), (None, math.nan, "a"), (3, math.nan, "")]
     df = spark.createDataFrame(rows, "`a.b` int, v double, t string")
