integrated_refresh: write declarations by year without sorting them

Symptom: Publishing the trusted declarations spills to disk: 1,318 MB over 26.3 million declarations (0.9 GB) on 6 cores with a 5.4 GB heap. It is the only step of the refresh that spills.
Evidence: Spark sorts all rows of a task by year before it writes a table partitioned by year. The sort held up to 654 MB in a task there.
Fix: Rows go straight to the open file of their year. A task with more than 32 partitions sorts only the rows that are left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1448 -> 1332 s, shuffle 1.34 -> 1.34 GB, spill 0.19 -> 0.00 GB, read 8.55 -> 8.55 GB, longest task 52 -> 38 s, peak JVM execution memory of a task 940 -> 369 MB; at 6 GB of input CPU 7869 -> 7194 s, shuffle 46.77 -> 46.73 GB, spill 10.02 -> 0.00 GB, read 51.23 -> 51.30 GB, longest task 61 -> 44 s, peak JVM execution memory of a task 940 -> 437 MB; with hot keys, at 1 GB of input CPU 1402 -> 1307 s, shuffle 1.34 -> 1.34 GB, spill 0.19 -> 0.00 GB, read 8.55 -> 8.54 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 940 -> 369 MB.

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 FORMATS = ("parquet", "csv", "json")
 COMPLETE = "_COMPLETE"
+#: Spark's setting for how many files of a partitioned table a task keeps open; 0 has it sort its rows by partition.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+#: More partitions than rows of one task usually fall into; Spark sorts the rows that are left where there are more.
+MOST_OPEN = 32
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,16 +55,26 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to the unused folder ``path`` as Parquet, UTF-8 CSV with a header, or JSON lines."""
+    """Write ``df`` to the unused folder ``path`` as Parquet, UTF-8 CSV with a header, or JSON lines.
+
+    Rows go straight to the file of their partition, so a task holds encoded
+    pages of its files instead of all its rows, sorted by partition.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported table format {fmt!r}; use one of {FORMATS}")
+    spark = df.sparkSession
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer.option("header", "true").option("encoding", "UTF-8").csv(path)
-    else:
-        writer.format(fmt).save(path)
+    before = spark.conf.get(OPEN_FILES, "0")
+    spark.conf.set(OPEN_FILES, str(MOST_OPEN))
+    try:
+        if fmt == "csv":
+            writer.option("header", "true").option("encoding", "UTF-8").csv(path)
+        else:
+            writer.format(fmt).save(path)
+    finally:
+        spark.conf.set(OPEN_FILES, before)
     return path
 
 

@@ -157,6 +157,17 @@ def test_a_new_vintage_leaves_stored_rows_where_they_are(spark, small, workdir):
     assert joined.exceptAll(merged.select(joined.columns)).isEmpty() and joined.count() == merged.count()
 
 
+def test_partitioned_tables_are_written_without_sorting_their_rows(spark, workdir):
+    path = os.path.join(workdir, "parts")
+    rows = spark.range(500).select("id", F.when(F.col("id") % 50 > 0, F.col("id") % 50).alias("part"))
+    write_table(rows, path, partition_by=["part"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    got = spark.read.parquet(path)
+    assert got.count() == 500 and got.exceptAll(rows.select("id", F.col("part").cast("int"))).isEmpty()
+
+
 def test_trusted_declarations_are_published_by_reference_year(spark, tiny, workdir):
     trusted = decl.harmonize_declarations(spark.read.parquet(os.path.join(tiny, "declarations.parquet")))
     path = os.path.join(workdir, "trusted")
