op5_jaccard_join: let the bitmap of a set grow with the set

Symptom: Shuffled data grows faster than the corpus: 720 MB over 0.10 GB of documents, 5,296 MB over 0.51 GB, a power of 1.24.
Evidence: About half of it is whole shingle sets, sent once for each pair to compare. A bitmap of 1,024 slots is full for a set of a few thousand shingles, so it dropped no pair of long documents that share a passage.
Fix: Bitmaps have at least two slots for each shingle. Of two sizes, the larger one is folded to the smaller before they are compared, so the bound stays exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1070 -> 927 s, shuffle 7.40 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 18.83 -> 9.76 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 9576 -> 5234 s, shuffle 211.54 -> 53.17 GB, spill 0.00 -> 0.00 GB, read 192.20 -> 97.56 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 0.6 GB of input CPU 752 -> 770 s, shuffle 1.40 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -17,8 +17,9 @@ the start. Then each node is first compared with the most central node among
 those that it shares prefix shingles with, which links most of a group at
 once, and only pairs that are still apart are joined after that. Before whole
 sets are compared, a small bitmap of each set bounds how much two of them can
-share, which drops most pairs that only have a passage in common. A still
-smaller one, folded from it, does so while prefixes are joined.
+share, which drops most pairs that only have a passage in common. It grows with
+the set, as a full one would bound nothing. A still smaller one, folded from it,
+does so while prefixes are joined.
 
 Defined results for odd rows: a null text, or one without words, has an empty
 set and stands alone; fewer than five words are one shingle; rows without an id,
@@ -52,7 +53,7 @@ LOADS = 1 << 18
 MOST_MATCHES = 8
 #: Cost of comparing two sets, for each of their shingles, in joined prefix rows.
 COMPARE_COST = 1 / 16
-#: Bits of the map that holds, for each hash slot, whether a set has an odd number of shingles there.
+#: Fewest bits of the map that holds, for each hash slot, whether a set has an odd number of shingles there.
 BITS = 1024
 #: Parts, by hash, in which prefixes are joined and sets compared, so that shuffles need disk for one part at a time.
 PARTS = 8
@@ -76,8 +77,12 @@ def _node(s: np.ndarray) -> int:
 
 
 def _odd_slots(s: np.ndarray) -> np.ndarray:
-    """Where the maps of two sets differ, exactly one of the sets has some shingle: a bound on what they don't share."""
-    odd = np.bincount((s & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
+    """Where the maps of two sets differ, exactly one of the sets has some shingle: a bound on what they don't share.
+
+    A map has at least two slots for each shingle; their number is a power of two, so that maps can be folded.
+    """
+    slots = max(BITS, 1 << (2 * len(s) - 1).bit_length())
+    odd = np.bincount((s & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -149,9 +154,18 @@ def _whole_sets(docs: DataFrame, k: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, members array<long>")
 
 
+def _folded(odd: str, length: Column) -> Column:
+    """A map laid over itself until it has ``length`` numbers: by exclusive or, it stays a map of odd slots."""
+    none = F.array_repeat(F.lit(0).cast("long"), length)
+    starts = F.sequence(F.lit(1), F.size(odd), length)
+    return F.aggregate(starts, none, lambda laid, start: F.zip_with(laid, F.slice(odd, start, length), Column.bitwiseXOR))
+
+
 def _apart(odd: str, odd_b: str) -> Column:
-    """In how many slots two maps differ."""
-    return F.aggregate(F.zip_with(odd, odd_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    """In how many slots two maps differ, the larger one folded to the size of the other."""
+    length = F.least(F.size(odd), F.size(odd_b))
+    return F.aggregate(F.zip_with(_folded(odd, length), _folded(odd_b, length), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda x, y: x + y)
 
 
 def _may_be_similar(apart: Column, similar: int) -> Column:
@@ -229,10 +243,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = (placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low <> high").select("token"))
-    # Folding a map by exclusive or keeps it a map of odd slots, of which there are fewer.
-    folded = [reduce(Column.bitwiseXOR, [F.col("odd")[i] for i in range(j, BITS // 64, FOLDED)]).alias(f"odd{j}") for j in range(FOLDED)]
     few_slots = [f"odd{j}" for j in range(FOLDED)]
-    left = materialize(placed.join(apart, "token", "left_semi").join(of_nodes.select("node", *folded), "node")
+    folded = of_nodes.select("node", _folded("odd", F.lit(FOLDED)).alias("few")).select(
+        "node", *[F.col("few")[j].alias(c) for j, c in enumerate(few_slots)])
+    left = materialize(placed.join(apart, "token", "left_semi").join(folded, "node")
                        .select("token", "node", "n", "need", "reach", "root", *few_slots))
     right = left.toDF("token", "b", "m", "need_b", "reach_b", "root_b", *[f"{c}_b" for c in few_slots])
     differing = reduce(add, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in few_slots])

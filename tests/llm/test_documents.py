@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -31,6 +32,16 @@ def test_quality_measures(spark):
         assert r.base_failed == (len(w) < 20 or 100 * len(repeated) > 30 * len(w)) and not (r.base_failed and r.kept)
 
 
+def test_maps_of_large_sets_tell_them_apart(spark):
+    numbers = np.random.default_rng(7).integers(0, 1 << 62, 6900, dtype=np.uint64)
+    for a, b in ((numbers[:4000], numbers[2500:6800]), (numbers[:4000], numbers[3000:]), (numbers[:500], numbers[400:2500])):
+        maps = spark.createDataFrame([(jaccard_join._odd_slots(a).tolist(), jaccard_join._odd_slots(b).tolist(), len(a), len(b))],
+                                     "odd array<long>, odd_b array<long>, n int, m int")
+        apart = jaccard_join._apart("odd", "odd_b")
+        found, similar = maps.select(apart, jaccard_join._may_be_similar(apart, 75)).first()
+        assert found <= len(np.setxor1d(a, b)) and not similar
+
+
 def test_similar_groups(spark):
     sets = [frozenset(tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))) if (w := words(t)) else frozenset() for t in TEXTS]
     group = list(range(len(TEXTS)))
