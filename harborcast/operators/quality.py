@@ -132,13 +132,21 @@ def row_digest(columns: Sequence[str]) -> Column:
     return F.struct(*[F.xxhash64(F.lit(seed), *[v.isNull() for v in values], *values).alias(f"h{seed}") for seed in (0, 1)])
 
 
-def repeated_keys(layers: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
-    """The digest of each key that several rows of a layer have, with the layer's number and that of the rows; stored."""
+def repeated_keys(layers: Sequence[tuple[str, DataFrame, Sequence[str]]], seen: Observation | None = None) -> DataFrame:
+    """The digest of each key that several rows of a layer have, with the layer's number and that of the rows; stored.
+
+    ``seen`` gets the number of all rows of each layer, as ``rows0`` and so on.
+    They are summed after the shuffle, in the tasks that write the keys, so they
+    need no pass of their own and a task that is run again counts once.
+    """
     digests = None
     for i, (_, df, key) in enumerate(layers):
         part = df.select(F.lit(i).alias("_layer"), row_digest(key).alias("_key"))
         digests = part if digests is None else digests.unionByName(part)
-    return materialize(digests.groupBy("_layer", "_key").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1))
+    counts = digests.groupBy("_layer", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+    if seen is not None:
+        counts = counts.observe(seen, *[F.sum(F.when(F.col("_layer") == i, F.col("_rows"))).alias(f"rows{i}") for i in range(len(layers))])
+    return materialize(counts.filter(F.col("_rows") > 1))
 
 
 def _with_key(df: DataFrame, key: Sequence[str], digests: DataFrame) -> DataFrame:
@@ -146,28 +154,32 @@ def _with_key(df: DataFrame, key: Sequence[str], digests: DataFrame) -> DataFram
     return df.withColumn("_key", row_digest(key)).join(broadcast_if_small(digests.select("_key")), "_key", "left_semi").drop("_key")
 
 
-def duplicate_audit(layers: Sequence[tuple[str, DataFrame, Sequence[str]]], repeated: DataFrame | None = None) -> DataFrame:
+def duplicate_audit(layers: Sequence[tuple[str, DataFrame, Sequence[str]]], repeated: DataFrame | None = None,
+                    seen: Observation | None = None) -> DataFrame:
     """Per layer: rows, surplus exact copies and surplus business-key copies, key % (6 dp); nulls are equal.
 
     Digests of all keys are counted in one shuffle, equal ones combined before
     it, so a key that is repeated many times costs no more than another. Copies
-    of a row have its key too: only rows with a repeated key are compared whole.
-    ``repeated`` is what ``repeated_keys`` gives, where that is known already.
+    of a row have its key too: only rows with a repeated key are compared whole,
+    and layers without such keys are not read again. ``repeated`` and ``seen``
+    are what ``repeated_keys`` gives, where that is known already.
     """
-    repeated = repeated_keys(layers) if repeated is None else repeated
-    spark = repeated.sparkSession
-    none = F.lit(0).cast("long")
+    if repeated is None:
+        seen = Observation()
+        repeated = repeated_keys(layers, seen)
+    rows = [df.count() if seen is None else seen.get[f"rows{i}"] or 0 for i, (_, df, _) in enumerate(layers)]
     surplus = F.sum(F.col("_rows") - 1)
-    found = repeated.groupBy("_layer").agg(none.alias("rows"), none.alias("exact_surplus"), surplus.alias("key_surplus"))
+    of_keys = dict(repeated.groupBy("_layer").agg(surplus).collect())
+    counted = repeated.sparkSession.createDataFrame(
+        [(i, name, rows[i], of_keys.get(i, 0)) for i, (name, _, _) in enumerate(layers)], "_layer int, layer string, rows long, key_surplus long")
+    copies = repeated.select("_layer", F.col("_key").alias("_row")).limit(0)
     for i, (_, df, key) in enumerate(layers):
-        copies = (_with_key(df, key, repeated.filter(F.col("_layer") == i)).select(row_digest(df.columns).alias("_d"))
-                  .groupBy("_d").agg(F.count(F.lit(1)).alias("_rows")))
-        found = (found.union(df.agg(F.lit(i), F.count(F.lit(1)), none, none))
-                 .union(copies.agg(F.lit(i), none, F.coalesce(surplus, none), none)))
-    names = spark.createDataFrame([(i, name) for i, (name, _, _) in enumerate(layers)], "_layer int, layer string")
-    sums = found.groupBy("_layer").agg(*[F.sum(c).alias(c) for c in ("rows", "exact_surplus", "key_surplus")])
-    return names.join(sums, "_layer").drop("_layer").withColumn(
-        "key_pct", F.when(F.col("rows") > 0, F.bround(100.0 * F.col("key_surplus") / F.col("rows"), 6)).otherwise(F.lit(0.0)))
+        if i in of_keys:
+            copies = copies.union(_with_key(df, key, repeated.filter(F.col("_layer") == i)).select(F.lit(i), row_digest(df.columns)))
+    exact = copies.groupBy("_layer", "_row").agg(F.count(F.lit(1)).alias("_rows")).groupBy("_layer").agg(surplus.alias("exact_surplus"))
+    return counted.join(exact, "_layer", "left").select(
+        "layer", "rows", F.coalesce("exact_surplus", F.lit(0).cast("long")).alias("exact_surplus"), "key_surplus",
+        F.when(F.col("rows") > 0, F.bround(100.0 * F.col("key_surplus") / F.col("rows"), 6)).otherwise(F.lit(0.0)).alias("key_pct"))
 
 
 def repeated_key_samples(df: DataFrame, key: Sequence[str], repeated: DataFrame, n: int = 5) -> DataFrame:

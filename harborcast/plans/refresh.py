@@ -8,7 +8,7 @@ rerun on unchanged inputs rewrites every table with the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators import integrate as integ
@@ -44,8 +44,9 @@ def run_refresh(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
         ("port_series", flows, ["zone", "month"]),
         ("customs_series", panel, ["office", "month"]),
     ]
-    repeated = qa.repeated_keys(layers)
-    _publish(qa.duplicate_audit(layers, repeated), out, "audit/duplicate_audit")
+    seen = Observation()
+    repeated = qa.repeated_keys(layers, seen)
+    _publish(qa.duplicate_audit(layers, repeated, seen), out, "audit/duplicate_audit")
     for i, (layer, df, key) in enumerate(layers):
         _publish(qa.repeated_key_samples(df, key, repeated.filter(F.col("_layer") == i), 5), out, f"audit/repeated_keys/{layer}")
     office_rows = trusted.filter(decl.office_key("office") == customs.MAIN_OFFICE)

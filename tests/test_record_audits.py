@@ -70,6 +70,20 @@ def test_duplicates_tell_nulls_apart(spark):
     assert got == {"all": (6, 2, 3), "none": (0, 0, 0)}
 
 
+def test_duplicates_are_found_with_few_reads(spark, workdir):
+    rows = spark.range(60).select((F.col("id") % 50).alias("k"), F.lit("a").alias("v"))
+    rows.write.parquet(os.path.join(workdir, "some"))
+    rows.distinct().write.parquet(os.path.join(workdir, "no"))
+    some, no = (spark.read.parquet(os.path.join(workdir, name)) for name in ("some", "no"))
+    found = quality.duplicate_audit([("some", some, ["k"]), ("no", no, ["k"]), ("none", no.limit(0), ["k"])])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [k#") == 1
+    got = {r.layer: (r.rows, r.exact_surplus, r.key_surplus) for r in found.collect()}
+    assert got == {"some": (60, 10, 10), "no": (50, 0, 0), "none": (0, 0, 0)}
+    nothing = quality.duplicate_audit([("none", no.filter("k < 0"), ["k"])])
+    assert [tuple(r) for r in nothing.collect()] == [("none", 0, 0, 0, 0.0)]
+
+
 def test_months_are_read_from_file_names_not_records(spark):
     files = [("impo_2020.zip", "Enero.csv"), ("impo_2020_b.zip", "enero.csv"), ("impo_2020_b.zip", "Marzo.csv"), ("impo_2020.zip", "x.csv"), ("impo_2020_b.zip", "x.csv")]
     found = declarations.second_deliveries(spark.createDataFrame(files * 3, "archive string, member string"))
